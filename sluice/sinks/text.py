@@ -87,4 +87,5 @@ def read_bucketed_text(spark: SparkSession, root: str, prefix: str = "example-",
           .option("pathGlobFilter", f"{prefix}*{suffix}")
           .schema("value string").text(root))
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
-    return df.select(F.url_decode(folder).alias("bucket"), "value")
+    return df.select(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("bucket"),
+                     "value")

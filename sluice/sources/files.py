@@ -17,16 +17,17 @@ def read_text_folder(spark: SparkSession, root: str, glob: str | None = None) ->
 
     ``file`` is the path relative to ``root``; ``line_no`` starts at 1.
     """
-    reader = (spark.read.schema("value string").option("wholetext", "true")
-              .option("recursiveFileLookup", "true"))
+    reader = spark.read.schema("value string").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.text(root)
+    df = reader.text(root, wholetext=True)
     base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = fs.makeQualified(base).toUri().toString().rstrip("/") + "/"
-    path = F.url_decode(F.col("_metadata.file_path"))
-    rel = F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+    prefix = fs.makeQualified(base).toUri().getPath().rstrip("/") + "/"
+    # '+' is literal in a path URI; keep it from decoding to a space
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    # the URI may be written file:/x or file:///x; compare from the path part
+    rel = F.substring_index(path, prefix, -1)
     lines = df.select(rel.alias("file"), F.posexplode(F.split(F.col("value"), "\n", -1))
                       .alias("pos", "value"))
     return lines.select("file", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
