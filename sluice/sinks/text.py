@@ -52,7 +52,7 @@ def write_bucketed_text(df: DataFrame, root: str, staging: str, *, bucket: str =
     """
     spark = df.sparkSession
     cap = rows_per_file(df, value, max_bytes)
-    (df.select(bucket, value).write.mode("errorifexists")
+    (df.select(bucket, value).write.mode("errorifexists").option("lineSep", "\n")
        .option("maxRecordsPerFile", cap).partitionBy(bucket).text(staging))
     fs, jvm = _fs(spark, staging)
     run = uuid.uuid4().hex[:12]
@@ -85,7 +85,7 @@ def read_bucketed_text(spark: SparkSession, root: str, prefix: str = "example-",
     """Lines of the part files under ``root/<bucket>/``: ``bucket, value``."""
     df = (spark.read.option("recursiveFileLookup", "true")
           .option("pathGlobFilter", f"{prefix}*{suffix}")
-          .schema("value string").text(root))
+          .schema("value string").text(root, lineSep="\n"))
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
     return df.select(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("bucket"),
                      "value")
