@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.plans.common import parsed_lines, readings
+from sluice.functions.parsing import parse_sensor_lines
+from sluice.plans.common import distinct_lines, parsed_lines, readings
 from sluice.session import new_run_dir
 from sluice.sinks.text import hour_bucket, read_bucketed_text, reading_line, write_bucketed_text
 from sluice.sources.tables import stream_table
@@ -35,6 +36,12 @@ def quarantined_lines(spark: SparkSession, landed: str) -> DataFrame:
     return q.select("seq", "value", "reason")
 
 
+def quarantined_sensor_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor lines that do not parse (one per distinct seq): seq, value, reason."""
+    _, bad = parse_sensor_lines(distinct_lines(spark, root), keep=["seq"])
+    return bad
+
+
 def hourly_reading_files(spark: SparkSession, root: str) -> DataFrame:
     """Readings written as ``id,ts,vc`` lines into hourly folders, read back."""
     run = new_run_dir(spark, "hourly_reading_files")

@@ -86,6 +86,16 @@ def interval_join_late_rows(spark: SparkSession, root: str) -> DataFrame:
     return interval_join_with_late(spark, root)[0]
 
 
+def interval_join_late_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Left late output: readings behind the joint watermark."""
+    return interval_join_with_late(spark, root)[1]
+
+
+def interval_join_late_markers(spark: SparkSession, root: str) -> DataFrame:
+    """Right late output: markers behind the joint watermark."""
+    return interval_join_with_late(spark, root)[2]
+
+
 # -- reference SQL (DuckDB) ----------------------------------------------------
 
 WINDOW_JOIN_MARKERS_SQL = f"""
@@ -115,3 +125,19 @@ SELECT l.id, l.seq AS left_seq, r.seq AS right_seq, l.ts AS left_ts, r.ts AS rig
 FROM (SELECT * FROM k WHERE side = 0) l JOIN (SELECT * FROM k WHERE side = 1) r
   ON l.id = r.id AND r.ts BETWEEN l.ts - {BOUND_MS} AND l.ts + {BOUND_MS}
 """
+
+_JOINT_LATE = """
+WITH u AS (
+  SELECT 0 AS side, seq, id, ts, arrival_ts, NULL::INTEGER AS payload FROM readings
+  UNION ALL SELECT 1, seq, id, ts, arrival_ts, payload FROM markers),
+w AS (
+  SELECT *, max(CASE WHEN side = 0 THEN ts END) OVER o AS lm,
+            max(CASE WHEN side = 1 THEN ts END) OVER o AS rm
+  FROM u WINDOW o AS (ORDER BY arrival_ts, side, seq
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT *, least(lm, rm) - 1 AS wm FROM w
+WHERE lm IS NOT NULL AND rm IS NOT NULL AND ts < least(lm, rm) - 1
+"""
+
+INTERVAL_JOIN_LATE_READINGS_SQL = f"SELECT seq, id, ts, wm FROM ({_JOINT_LATE}) WHERE side = 0"
+INTERVAL_JOIN_LATE_MARKERS_SQL = f"SELECT seq, id, ts, payload, wm FROM ({_JOINT_LATE}) WHERE side = 1"

@@ -349,3 +349,12 @@ SELECT seq, id, e AS event_ms,
          - {DELAY_MS + 1} AS watermark_ms
 FROM ({PARSED_LINES_SQL})
 """
+
+SENSOR_WINDOW_TOO_LATE_SQL = f"""
+WITH p AS ({PARSED_LINES_SQL})
+SELECT seq, id, ts, vc FROM (
+  SELECT *, max(e) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+              - {DELAY_MS + 1} AS w,
+         e - (((e % {WINDOW_MS}) + {WINDOW_MS}) % {WINDOW_MS}) AS ws FROM p)
+WHERE w >= ws + {WINDOW_MS} - 1 + {LATENESS_MS}
+"""
