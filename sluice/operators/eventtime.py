@@ -81,14 +81,15 @@ def window_bounds(start_ms: str = "window_start_ms", end_ms: str = "window_end_m
 
 def event_time_windows(df: DataFrame, *, order: Sequence[str | Column], event_ms: str,
                        delay_ms: int, size_ms: int, keys: Sequence[str],
-                       aggs: Sequence[Column]) -> DataFrame:
+                       aggs: Sequence[Column],
+                       blocks: tuple[int, int] | None = None) -> DataFrame:
     """Per key and tumbling window, aggregate the rows kept by the watermark.
 
     Rows arriving after their window closed (``wm_before >= end - 1``) are
     dropped; end of input closes every window.  Returns ``keys``,
     ``window_start_ms``, ``window_end_ms`` and ``aggs``.
     """
-    marked = with_watermark_columns(df, order, event_ms, delay_ms, after=None)
+    marked = with_watermark_columns(df, order, event_ms, delay_ms, after=None, blocks=blocks)
     windowed = with_tumbling_window(marked, event_ms, size_ms)
     kept = drop_closed_windows(windowed, "wm_before", "window_end_ms")
     return kept.groupBy(*keys, "window_start_ms", "window_end_ms").agg(*aggs)

@@ -26,7 +26,8 @@ from sluice.operators.scan import neighbor, prefix_scan
 
 
 def event_time_timer_firings(df: DataFrame, *, key: str, order: str, event_ms: str,
-                             timer_ms, delay_ms: int) -> DataFrame:
+                             timer_ms, delay_ms: int,
+                             blocks: tuple[int, int] | None = None) -> DataFrame:
     """Firings of event-time timers registered by every row.
 
     Each row registers ``timer_ms`` (a Column over the row) for its key.
@@ -38,7 +39,7 @@ def event_time_timer_firings(df: DataFrame, *, key: str, order: str, event_ms: s
     ``fired_seq``.
     """
     marked = with_watermark_columns(df.select(key, order, event_ms), [order], event_ms,
-                                    delay_ms, before="_wb", after="_wa")
+                                    delay_ms, before="_wb", after="_wa", blocks=blocks)
     regs = df.select(F.col(key).alias("_key"), F.col(order).alias("_reg_seq"),
                      timer_ms.alias("_value"), F.lit(1).alias("_type"),
                      F.lit(None).cast("bigint").alias("_point_seq"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import parse_sensor_lines
-from sluice.sources.tables import read_table
+from sluice.session import new_run_dir
+from sluice.sources.tables import read_table, stream_table
+from sluice.streaming.jobs import ACCEPTED, ingest_sensor_lines_stream
 
 # The reference jobs stamp sensor lines with event time ts + 1000 ms.
 LINE_EVENT_OFFSET_MS = 1000
@@ -28,5 +30,25 @@ def parsed_lines(spark: SparkSession, root: str) -> DataFrame:
     return good
 
 
+def run_sensor_line_ingest(spark: SparkSession, root: str) -> str:
+    """Run the checkpointed line ingest over the stored feed; returns the landed folder.
+
+    The ingest de-duplicates and parses the feed incrementally and lands
+    readings (``status=accepted``) plus a quarantine (``status=quarantine``).
+    """
+    run = new_run_dir(spark, "ingest_sensor_lines")
+    q = ingest_sensor_lines_stream(stream_table(spark, root, "sensor_lines"),
+                                   f"{run}/landed", f"{run}/checkpoint")
+    q.awaitTermination()
+    return f"{run}/landed"
+
+
+def streamed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted sensor lines read by the line ingest: seq, feed, arrival_ts, id, ts, vc."""
+    landed = spark.read.parquet(run_sensor_line_ingest(spark, root))
+    return landed.where(F.col("status") == ACCEPTED).select(
+        "seq", "feed", "arrival_ts", "id", "ts", "vc")
+
+
 def with_line_event_ms(df: DataFrame, offset_ms: int = LINE_EVENT_OFFSET_MS) -> DataFrame:
     return df.withColumn("event_ms", F.col("ts") + F.lit(offset_ms))

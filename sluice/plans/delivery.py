@@ -6,24 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import parse_sensor_lines
-from sluice.plans.common import distinct_lines, parsed_lines, readings
+from sluice.plans.common import (
+    distinct_lines, readings, run_sensor_line_ingest, streamed_lines)
 from sluice.session import new_run_dir
 from sluice.sinks.text import hour_bucket, read_bucketed_text, reading_line, write_bucketed_text
-from sluice.sources.tables import stream_table
-from sluice.streaming.jobs import ACCEPTED, QUARANTINE, ingest_sensor_lines_stream
+from sluice.streaming.jobs import ACCEPTED, QUARANTINE
 
 INGEST_COLS = ["seq", "feed", "arrival_ts", "id", "ts", "vc"]
 
 
-def run_sensor_line_ingest(spark: SparkSession, root: str) -> str:
-    """Run the line ingest over the stored feed; returns the landed folder."""
-    run = new_run_dir(spark, "ingest_sensor_lines")
-    q = ingest_sensor_lines_stream(stream_table(spark, root, "sensor_lines"),
-                                   f"{run}/landed", f"{run}/checkpoint")
-    q.awaitTermination()
-    return f"{run}/landed"
-
-
 def ingest_sensor_lines(spark: SparkSession, root: str) -> DataFrame:
     """Readings landed by the line ingest (one per distinct parsed seq)."""
     landed = spark.read.parquet(run_sensor_line_ingest(spark, root))
@@ -62,7 +53,7 @@ def jdbc_export_readings(spark: SparkSession, root: str) -> DataFrame:
     :func:`sluice.streaming.jobs.jdbc_append_stream` performs the append
     against a database; this job returns the rows it delivers.
     """
-    return jdbc_rows(parsed_lines(spark, root))
+    return jdbc_rows(streamed_lines(spark, root))
 
 
 # -- reference SQL (DuckDB) ----------------------------------------------------

@@ -18,7 +18,9 @@ from sluice.operators.eventtime import (
     ACCEPTED_LATE, ON_TIME, TOO_LATE, drop_closed_windows, event_time_windows,
     lateness_class, tick_progress, window_bounds, with_tumbling_window,
     with_watermark_columns)
-from sluice.plans.common import parsed_lines, readings, with_line_event_ms
+from sluice.operators.scan import block_plan
+from sluice.plans.common import readings, streamed_lines, with_line_event_ms
+from sluice.sources.tables import read_table
 
 WINDOW_MS = 10_000
 DELAY_MS = 3_000
@@ -116,8 +118,20 @@ def disorder_by_feed(spark: SparkSession, root: str, delay_ms: int = DELAY_MS) -
 # -- jobs over raw sensor lines ------------------------------------------------
 
 def line_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed, de-duplicated sensor lines with ``event_ms = ts + 1000``."""
-    return with_line_event_ms(parsed_lines(spark, root))
+    """Sensor lines read by the stream ingest, with ``event_ms = ts + 1000``."""
+    return with_line_event_ms(streamed_lines(spark, root))
+
+
+def line_blocks(spark: SparkSession, root: str, lines: DataFrame | None) -> tuple[int, int] | None:
+    """Scan blocks sized on the raw line table's ``seq``.
+
+    Parsed, de-duplicated lines are a subset of the raw lines, so blocks
+    sized on the raw column are valid and cost one pass over one column
+    instead of repeating the de-duplication shuffle.
+    """
+    if lines is not None:
+        return None
+    return block_plan(read_table(spark, root, "sensor_lines"), "seq")
 
 
 def sensor_window_counts(spark: SparkSession, root: str, size_ms: int = WINDOW_MS,
@@ -126,11 +140,13 @@ def sensor_window_counts(spark: SparkSession, root: str, size_ms: int = WINDOW_M
     src = lines if lines is not None else line_readings(spark, root)
     out = event_time_windows(src.select("seq", "id", "event_ms"), order=["seq"],
                              event_ms="event_ms", delay_ms=delay_ms, size_ms=size_ms,
-                             keys=["id"], aggs=[F.count(F.lit(1)).alias("n")])
+                             keys=["id"], aggs=[F.count(F.lit(1)).alias("n")],
+                             blocks=line_blocks(spark, root, lines))
     return out.select("id", *window_bounds(), "n")
 
 
-def window_firings(src: DataFrame, *, size_ms: int, delay_ms: int, lateness_ms: int):
+def window_firings(src: DataFrame, *, size_ms: int, delay_ms: int, lateness_ms: int,
+                   blocks: tuple[int, int] | None = None):
     """Window firings with allowed lateness, and the too-late rows.
 
     A window with on-time rows fires once (firing 0) with their count; its
@@ -138,7 +154,7 @@ def window_firings(src: DataFrame, *, size_ms: int, delay_ms: int, lateness_ms:
     grown by k.  Returns ``(firings, too_late_rows)``.
     """
     m = with_tumbling_window(
-        with_watermark_columns(src, ["seq"], "event_ms", delay_ms, after=None),
+        with_watermark_columns(src, ["seq"], "event_ms", delay_ms, after=None, blocks=blocks),
         "event_ms", size_ms)
     m = m.withColumn("class", lateness_class("wm_before", "window_end_ms", lateness_ms))
     win = ["id", "window_start_ms", "window_end_ms"]
@@ -163,7 +179,8 @@ def sensor_window_counts_lateness(spark: SparkSession, root: str, size_ms: int =
     """Window counts that re-fire on accepted late rows (too-late rows diverted)."""
     src = lines if lines is not None else line_readings(spark, root)
     firings, _ = window_firings(src.select("seq", "id", "ts", "vc", "event_ms"),
-                                size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms)
+                                size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms,
+                                blocks=line_blocks(spark, root, lines))
     return firings.select("id", *window_bounds(), F.col("firing").cast("int"), "n")
 
 
@@ -173,7 +190,8 @@ def sensor_window_too_late(spark: SparkSession, root: str, size_ms: int = WINDOW
     """Side output of :func:`sensor_window_counts_lateness`: seq, id, ts, vc."""
     src = lines if lines is not None else line_readings(spark, root)
     _, too_late = window_firings(src.select("seq", "id", "ts", "vc", "event_ms"),
-                                 size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms)
+                                 size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms,
+                                 blocks=line_blocks(spark, root, lines))
     return too_late.select("seq", "id", "ts", "vc")
 
 
@@ -203,7 +221,8 @@ def keyed_process_context(spark: SparkSession, root: str, delay_ms: int = DELAY_
     """Key, event time and the watermark in force for every parsed line."""
     src = (lines if lines is not None else line_readings(spark, root)).select(
         "seq", "id", "event_ms")
-    m = with_watermark_columns(src, ["seq"], "event_ms", delay_ms, after=None)
+    m = with_watermark_columns(src, ["seq"], "event_ms", delay_ms, after=None,
+                               blocks=line_blocks(spark, root, lines))
     return m.select("seq", "id", "event_ms", F.col("wm_before").alias("watermark_ms"))
 
 

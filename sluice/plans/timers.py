@@ -9,7 +9,7 @@ from sluice.functions.timefmt import millis_to_ts, window_start_ms
 from sluice.operators.eventtime import drop_closed_windows, with_tumbling_window, with_watermark_columns
 from sluice.operators.timers import event_time_timer_firings, idle_spans, processing_timer_firings
 from sluice.plans.common import readings
-from sluice.plans.lateness import DELAY_MS, PARSED_LINES_SQL, line_readings
+from sluice.plans.lateness import DELAY_MS, PARSED_LINES_SQL, line_blocks, line_readings
 from sluice.plans.transforms import parsed_numbers
 
 TIMER_OFFSET_MS = 5_000
@@ -25,7 +25,7 @@ def keyed_event_timers(spark: SparkSession, root: str, offset_ms: int = TIMER_OF
         "seq", "id", "event_ms")
     return event_time_timer_firings(src, key="id", order="seq", event_ms="event_ms",
                                     timer_ms=F.col("event_ms") + F.lit(offset_ms),
-                                    delay_ms=delay_ms)
+                                    delay_ms=delay_ms, blocks=line_blocks(spark, root, lines))
 
 
 def sensor_silence_alerts(spark: SparkSession, root: str,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.windows import gap_sessions, time_windows
-from sluice.plans.common import parsed_lines, readings
+from sluice.plans.common import readings, streamed_lines
 from sluice.plans.lateness import PARSED_LINES_SQL
 
 GAP_MS = 10_000
@@ -49,14 +49,14 @@ def session_windows_event_time(spark: SparkSession, root: str,
 
 def processing_window_reduce(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor and 10 s arrival window: last-arrived ts and the vc sum."""
-    p = parsed_lines(spark, root).select("seq", "id", "arrival_ts", "ts", "vc")
+    p = streamed_lines(spark, root).select("seq", "id", "arrival_ts", "ts", "vc")
     return time_windows(p, ["id"], "arrival_ts", "10 seconds", [
         F.max_by("ts", "seq").alias("ts"), F.sum(F.col("vc").cast("bigint")).alias("vc_sum")])
 
 
 def processing_window_aggregate(spark: SparkSession, root: str) -> DataFrame:
     """Per sensor and 10 s arrival window: the vc sum rendered as text."""
-    p = parsed_lines(spark, root).select("id", "arrival_ts", "vc")
+    p = streamed_lines(spark, root).select("id", "arrival_ts", "vc")
     return time_windows(p, ["id"], "arrival_ts", "10 seconds", [
         F.sum(F.col("vc").cast("bigint")).cast("string").alias("result")])
 
