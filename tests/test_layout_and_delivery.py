@@ -90,3 +90,27 @@ def test_running_word_count_resumes_without_loss_or_repeats(spark):
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("seq", "pos", "word", "n").collect())
     assert got == [(1, 0, "a", 1), (1, 1, "b", 1), (1, 2, "a", 2), (2, 0, "", 1),
                    (3, 0, "b", 2), (4, 0, "a", 3)]
+
+
+def test_idle_feed_window_counts_brute_force(spark, data_dir):
+    from sluice.plans.timers import idle_feed_window_counts
+    folder = f"{data_dir}/odd"
+    got = sorted((r.key, int(r.window_start.timestamp() * 1000), r.n)
+                 for r in idle_feed_window_counts(spark, folder).collect())
+    raw = pd.read_parquet(f"{folder}/number_lines.parquet").sort_values("seq")
+    mx, counts = None, {}
+    for v in raw["value"]:
+        s = v if isinstance(v, str) else None
+        ok = s is not None and s.lstrip("+-").isascii() and s.lstrip("+-").isdigit() \
+            and len(s) - len(s.lstrip("+-")) <= 1 and -2**31 <= int(s) < 2**31
+        if not ok:
+            continue
+        n = int(s)
+        e = n * 1000
+        start = e - (e % 10000)
+        w = None if mx is None else mx - 1
+        if w is None or w < start + 10000 - 1:
+            key = n % 2 if n >= 0 else -((-n) % 2)
+            counts[(key, start)] = counts.get((key, start), 0) + 1
+        mx = e if mx is None else max(mx, e)
+    assert got == sorted((k, s, c) for (k, s), c in counts.items())
