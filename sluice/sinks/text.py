@@ -89,3 +89,21 @@ def read_bucketed_text(spark: SparkSession, root: str, prefix: str = "example-",
     folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
     return df.select(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("bucket"),
                      "value")
+
+
+def hourly_text_stream(lines: DataFrame, root: str, checkpoint: str, *, bucket: str = "bucket",
+                       value: str = "value", prefix: str = "example-", suffix: str = ".log",
+                       roll_seconds: int = 10, max_bytes: int = ONE_MIB):
+    """Stream lines into ``root/<bucket>/`` part files, a new file every 10 s or 1 MiB.
+
+    Each micro-batch (one per ``roll_seconds``) is written with
+    :func:`write_bucketed_text` into a staging folder named after the batch
+    id, then moved into place, so a batch's files appear together.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        staging = f"{checkpoint}/staging/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+        write_bucketed_text(batch, root, staging, bucket=bucket, value=value, prefix=prefix,
+                            suffix=suffix, max_bytes=max_bytes)
+
+    return (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(processingTime=f"{roll_seconds} seconds").start())

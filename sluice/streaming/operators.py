@@ -299,3 +299,51 @@ def merged_feed_watermark(feeds: Sequence[DataFrame], time_col: str, delay: str)
     for f in feeds[1:]:
         out = out.unionByName(f)
     return out.withWatermark(time_col, delay)
+
+
+# -- late rows as a side output ----------------------------------------------------
+
+LATE_OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+                         T.StructField("event_ms", T.LongType()), T.StructField("wm_before", T.LongType()),
+                         T.StructField("window_start_ms", T.LongType()),
+                         T.StructField("class", T.StringType())])
+
+
+def lateness_tag_stream(events: DataFrame, *, key: str, time_col: str, size_ms: int,
+                        delay_ms: int, lateness_ms: int) -> DataFrame:
+    """Tag every row ``on_time``, ``accepted_late`` or ``too_late`` as it arrives.
+
+    The first stage of a two-stage late-data pipeline: Spark drops rows
+    behind the watermark before a windowed aggregate sees them, so this
+    stage (a keyed operator without timeouts, which does receive them)
+    classifies each row against the watermark of its micro-batch and its
+    window, and the caller routes the classes to separate outputs (for
+    example a sink partitioned by ``class``).  A second query aggregates
+    the accepted rows.  Rows need ``seq``, ``key`` and ``time_col``.
+    """
+    _use_rocksdb(events)
+
+    def tag(k, batches, state: GroupState):
+        wm_spark = state.getCurrentWatermarkMs()
+        # Spark's watermark is max - delay; the per-row rule uses max - delay - 1,
+        # and before the first advance there is none
+        wm = None if wm_spark <= 0 else wm_spark - 1
+        for pdf in batches:
+            col = pdf[time_col]
+            ms = col.astype("datetime64[ms]").astype("int64") if str(col.dtype).startswith("datetime64") \
+                else col.astype("int64")
+            start = ms - (ms % size_ms)
+            close = start + size_ms - 1
+            if wm is None:
+                cls = pd.Series("on_time", index=pdf.index)
+            else:
+                cls = pd.Series(np.where(wm < close, "on_time",
+                                         np.where(wm < close + lateness_ms, "accepted_late", "too_late")),
+                                index=pdf.index)
+            yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "id": k[0], "event_ms": ms,
+                                "wm_before": wm, "window_start_ms": start, "class": cls})
+
+    return (events.withWatermark(time_col, f"{delay_ms} milliseconds")
+            .select("seq", F.col(key).alias("id"), time_col).groupBy("id")
+            .applyInPandasWithState(tag, LATE_OUT, T.StructType([T.StructField("x", T.IntegerType())]),
+                                    "append", GroupStateTimeout.NoTimeout))

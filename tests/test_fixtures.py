@@ -162,3 +162,12 @@ def test_partition_by_value(spark):
     placed = with_partition_column(layout_by_value(nums, 2, F.col("value"), out="target"))
     for value, target, part in placed.collect():
         assert target == part == value % 2
+
+
+def test_generated_inputs(spark):
+    from sluice.sources.generated import from_elements, sequence
+    src = from_elements(spark, [1, 3, 4, 3, 1], "value int")
+    assert rows(src) == [(0, 1), (1, 3), (2, 4), (3, 3), (4, 1)]
+    gen = sequence(spark, 100, lambda i: F.concat(F.lit("number:"), i.cast("string")))
+    vals = {r.value for r in gen.collect()}
+    assert len(vals) == 100 and "number:0" in vals and "number:99" in vals

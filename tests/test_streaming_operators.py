@@ -99,3 +99,20 @@ def test_event_time_timers_fire_once_per_pending_timer(spark):
     # the last row moves the watermark to 97 s: every timer but its own has fired, once
     assert got == [("s1", 6000), ("s1", 7000), ("s1", 13000), ("s1", 14000),
                    ("s2", 8000), ("s2", 13001)]
+
+
+def test_lateness_tags_match_the_per_row_rule(spark):
+    from sluice.streaming.operators import lateness_tag_stream
+    rows = [(0, 1000), (1, 9000), (2, 12999), (3, 5000), (4, 13000), (5, 6000), (6, 14999),
+            (7, 7000), (8, 15000), (9, 8000), (10, 11000), (11, 23000)]
+    cuts = [0, 3, 5, 7, 9, 11, 12]
+    frames = [pd.DataFrame({"seq": [r[0] for r in rows[a:b]], "id": "s1",
+                            "ms": [100000 + r[1] for r in rows[a:b]]}) for a, b in zip(cuts, cuts[1:])]
+    src = _stream(spark, _feed(frames), "seq long, id string, ms long").select(
+        "seq", "id", F.timestamp_millis("ms").alias("t"))
+    out = _run(lateness_tag_stream(src, key="id", time_col="t", size_ms=10000, delay_ms=3000,
+                                   lateness_ms=2000))
+    got = {r.seq: r["class"] for r in out.collect()}
+    assert got == {0: "on_time", 1: "on_time", 2: "on_time", 3: "on_time", 4: "on_time",
+                   5: "accepted_late", 6: "on_time", 7: "accepted_late", 8: "on_time",
+                   9: "too_late", 10: "on_time", 11: "on_time"}
