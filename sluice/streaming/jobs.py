@@ -77,21 +77,31 @@ def ingest_sensor_lines_stream(lines: DataFrame, out_path: str, checkpoint: str,
     return _trigger(w, trigger).start(out_path)
 
 
-def kafka_readings_stream(records: DataFrame, out_path: str, checkpoint: str, *,
-                          topic: str = "ws", trigger: dict | None = None) -> StreamingQuery:
-    """Land a Kafka topic of ``id,ts,vc`` values as readings plus a quarantine."""
-    r = records.where(F.col("topic") == F.lit(topic)).dropDuplicates(
-        ["topic", "partition", "offset"])
+def tag_kafka_readings(records: DataFrame) -> DataFrame:
+    """Kafka records with parsed ``id, ts, vc``, a ``status`` and a reject ``reason``.
+
+    A record is accepted when its value is valid UTF-8 and parses as an
+    ``id,ts,vc`` line; null (tombstone), undecodable and unparsable values
+    go to the quarantine.
+    """
     text = decode_utf8("value")
     f = sensor_line_fields(text)
     ok = F.coalesce(valid_utf8("value"), F.lit(False)) & f["ok"]
     reason = (F.when(F.col("value").isNull(), F.lit("null value"))
               .when(~valid_utf8("value"), F.lit("invalid UTF-8"))
               .otherwise(reject_reason(text)))
-    tagged = r.select("partition", "offset", "timestamp", text.alias("value"),
-                      f["id"].alias("id"), f["ts"].alias("ts"), f["vc"].alias("vc"),
-                      F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINE)).alias("status"),
-                      F.when(~ok, reason).alias("reason"))
+    return records.select("partition", "offset", "timestamp", text.alias("value"),
+                          f["id"].alias("id"), f["ts"].alias("ts"), f["vc"].alias("vc"),
+                          F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINE)).alias("status"),
+                          F.when(~ok, reason).alias("reason"))
+
+
+def kafka_readings_stream(records: DataFrame, out_path: str, checkpoint: str, *,
+                          topic: str = "ws", trigger: dict | None = None) -> StreamingQuery:
+    """Land a Kafka topic of ``id,ts,vc`` values as readings plus a quarantine."""
+    r = records.where(F.col("topic") == F.lit(topic)).dropDuplicates(
+        ["topic", "partition", "offset"])
+    tagged = tag_kafka_readings(r)
     w = (tagged.writeStream.format("parquet").partitionBy("status")
          .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(w, trigger).start(out_path)

@@ -171,3 +171,31 @@ def test_generated_inputs(spark):
     gen = sequence(spark, 100, lambda i: F.concat(F.lit("number:"), i.cast("string")))
     vals = {r.value for r in gen.collect()}
     assert len(vals) == 100 and "number:0" in vals and "number:99" in vals
+
+
+def test_lifecycle_map_opens_and_closes_once_per_task(spark):
+    import os
+    import tempfile
+
+    from sluice.operators.lifecycle import TaskMapper, map_with_lifecycle
+
+    marks = tempfile.mkdtemp(prefix="lifecycle-", dir="/tmp")
+
+    class Recording(TaskMapper):
+        def open(self, task_index):
+            self.path = os.path.join(marks, f"task-{task_index}")
+            with open(self.path, "a") as fh:
+                fh.write("open\n")
+
+        def map(self, batch):
+            return batch.assign(value=batch["value"] + 1)
+
+        def close(self):
+            with open(self.path, "a") as fh:
+                fh.write("close\n")
+
+    df = spark.createDataFrame([(i,) for i in range(1, 5)], "value long").repartition(3)
+    out = map_with_lifecycle(df, Recording(), "value long")
+    assert sorted(r.value for r in out.collect()) == [2, 3, 4, 5]
+    logs = [open(os.path.join(marks, f)).read() for f in os.listdir(marks)]
+    assert len(logs) == 3 and all(log == "open\nclose\n" for log in logs)

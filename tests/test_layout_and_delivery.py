@@ -114,3 +114,15 @@ def test_idle_feed_window_counts_brute_force(spark, data_dir):
             counts[(key, start)] = counts.get((key, start), 0) + 1
         mx = e if mx is None else max(mx, e)
     assert got == sorted((k, s, c) for (k, s), c in counts.items())
+
+
+def test_kafka_landing_and_quarantine_split_every_record(spark, data_dir):
+    from sluice.plans.kafka import kafka_ingest_readings, kafka_quarantined_records
+    folder = f"{data_dir}/odd"
+    good = kafka_ingest_readings(spark, folder).select("partition", "offset")
+    bad = kafka_quarantined_records(spark, folder)
+    raw = pd.read_parquet(f"{folder}/kafka_records.parquet")
+    ws = raw[raw["topic"] == "ws"].drop_duplicates(["partition", "offset"])
+    assert good.count() + bad.count() == len(ws)
+    assert good.join(bad, ["partition", "offset"]).count() == 0
+    assert bad.where(F.col("reason").isNull()).count() == 0
