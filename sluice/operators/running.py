@@ -21,9 +21,9 @@ def _col(c: str | Column) -> Column:
 
 
 def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                  out: str = "n") -> DataFrame:
+                  out: str = "n", blocks: tuple[int, int] | None = None) -> DataFrame:
     """Number of the key's rows at or before each row (1 for the first)."""
-    return prefix_scan(df, keys, order, {out: ("count", F.lit(1))})
+    return prefix_scan(df, keys, order, {out: ("count", F.lit(1))}, blocks=blocks)
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],

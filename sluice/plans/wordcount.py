@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.parsing import java_space_tokens
 from sluice.operators.running import running_count
+from sluice.operators.scan import block_plan
 from sluice.sources.tables import read_table
 
 
@@ -32,15 +33,26 @@ def word_count_batch(spark: SparkSession, root: str) -> DataFrame:
     return t.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def running_word_counts(tok: DataFrame) -> DataFrame:
+# Lines per scan block: a line holds a dozen tokens on average, so blocks
+# sized on lines stay near a million tokens.
+LINES_PER_BLOCK = 1 << 16
+
+
+def running_word_counts(tok: DataFrame, blocks: tuple[int, int] | None = None) -> DataFrame:
     """Running count of each word in (seq, pos) order."""
-    return running_count(tok, ["word"], ["seq", "pos"], out="n").select(
+    return running_count(tok, ["word"], ["seq", "pos"], out="n", blocks=blocks).select(
         "seq", "pos", "word", "n")
 
 
 def word_count_running(spark: SparkSession, root: str) -> DataFrame:
-    """The running count of its word at every token, in reading order."""
-    return running_word_counts(tokenize_lines(spark, root))
+    """The running count of its word at every token, in reading order.
+
+    Scan blocks are sized on the lines' ``seq`` (one pass over one column)
+    rather than on the tokens, which would tokenise every line twice.
+    """
+    lines = read_table(spark, root, "text_lines")
+    blocks = block_plan(lines, "seq", rows_per_block=LINES_PER_BLOCK)
+    return running_word_counts(tokenize_lines(spark, root), blocks)
 
 
 # -- reference SQL (DuckDB) ----------------------------------------------------

@@ -126,3 +126,30 @@ def test_kafka_landing_and_quarantine_split_every_record(spark, data_dir):
     assert good.count() + bad.count() == len(ws)
     assert good.join(bad, ["partition", "offset"]).count() == 0
     assert bad.where(F.col("reason").isNull()).count() == 0
+
+
+def test_line_ingest_resumes_and_drops_copies_across_restarts(spark):
+    from sluice.sources.tables import SENSOR_LINES
+    from sluice.streaming.jobs import ingest_sensor_lines_stream
+    root = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    feed = f"{root}/feed"
+    os.makedirs(feed)
+    t = pd.Timestamp("2026-03-02 00:00:00", tz="UTC")
+    # made-up feed lines for the test; seq 2 is captured twice, in both files
+    one = pd.DataFrame({"seq": [1, 2, 3], "feed": [0, 0, 1], "arrival_ts": [t] * 3,
+                        "value": ["s1,1,10", "s2,2,20", "bad line"]})
+    two = pd.DataFrame({"seq": [2, 4], "feed": [0, 1], "arrival_ts": [t] * 2,
+                        "value": ["s2,2,20", "s1,4,+5"]})
+    one.astype({"feed": "int32", "arrival_ts": "datetime64[us, UTC]"}).to_parquet(f"{feed}/a.parquet", index=False)
+
+    def run():
+        stream = spark.readStream.schema(SENSOR_LINES).parquet(feed)
+        ingest_sensor_lines_stream(stream, f"{root}/out", f"{root}/ckpt").awaitTermination()
+
+    run()
+    two.astype({"feed": "int32", "arrival_ts": "datetime64[us, UTC]"}).to_parquet(f"{feed}/b.parquet", index=False)
+    run()
+    run()
+    landed = spark.read.parquet(f"{root}/out")
+    got = sorted((r.seq, r.status) for r in landed.select("seq", "status").collect())
+    assert got == [(1, "accepted"), (2, "accepted"), (3, "quarantine"), (4, "accepted")]
