@@ -43,7 +43,9 @@ def event_time_timer_firings(df: DataFrame, *, key: str, order: str, event_ms: s
     regs = df.select(F.col(key).alias("_key"), F.col(order).alias("_reg_seq"),
                      timer_ms.alias("_value"), F.lit(1).alias("_type"),
                      F.lit(None).cast("bigint").alias("_point_seq"))
-    points = marked.select(F.lit(None).cast(dict(df.dtypes)[key]).alias("_key"),
+    # only rows that raise the watermark can be the first to reach a timer
+    advances = marked.where(F.col("_wb").isNull() | (F.col("_wa") > F.col("_wb")))
+    points = advances.select(F.lit(None).cast(dict(df.dtypes)[key]).alias("_key"),
                            F.lit(None).cast("bigint").alias("_reg_seq"),
                            F.col("_wa").alias("_value"), F.lit(0).alias("_type"),
                            F.col(order).cast("bigint").alias("_point_seq"))
