@@ -97,13 +97,23 @@ def hourly_text_stream(lines: DataFrame, root: str, checkpoint: str, *, bucket:
     """Stream lines into ``root/<bucket>/`` part files, a new file every 10 s or 1 MiB.
 
     Each micro-batch (one per ``roll_seconds``) is written with
-    :func:`write_bucketed_text` into a staging folder named after the batch
-    id, then moved into place, so a batch's files appear together.
+    :func:`write_bucketed_text` into a staging folder of its own, then moved
+    into place, and a marker records the batch as done; a replayed batch
+    with a marker is skipped.  A failure in the middle of the moves can
+    leave that batch's moved files in place when it is replayed, so the sink
+    is at-least-once for that window and exactly-once otherwise.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        marker = f"{checkpoint}/committed/batch-{batch_id}"
+        fs, jvm = _fs(spark, marker)
+        done = jvm.org.apache.hadoop.fs.Path(marker)
+        if fs.exists(done):
+            return
         staging = f"{checkpoint}/staging/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
         write_bucketed_text(batch, root, staging, bucket=bucket, value=value, prefix=prefix,
                             suffix=suffix, max_bytes=max_bytes)
+        fs.create(done, True).close()
 
     return (lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(processingTime=f"{roll_seconds} seconds").start())

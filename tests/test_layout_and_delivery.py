@@ -153,3 +153,18 @@ def test_line_ingest_resumes_and_drops_copies_across_restarts(spark):
     landed = spark.read.parquet(f"{root}/out")
     got = sorted((r.seq, r.status) for r in landed.select("seq", "status").collect())
     assert got == [(1, "accepted"), (2, "accepted"), (3, "quarantine"), (4, "accepted")]
+
+
+def test_hourly_text_stream_writes_each_line_once(spark):
+    from sluice.sinks.text import hourly_text_stream
+    root = tempfile.mkdtemp(prefix="hourly-stream-", dir="/tmp")
+    feed = f"{root}/feed"
+    os.makedirs(feed)
+    pd.DataFrame({"bucket": ["2026-03-02 00", "2026-03-02 01"], "value": ["s1,1,2", "s2,3,4"]}) \
+        .to_parquet(f"{feed}/a.parquet", index=False)
+    stream = spark.readStream.schema("bucket string, value string").parquet(feed)
+    q = hourly_text_stream(stream, f"{root}/out", f"{root}/ckpt", roll_seconds=1)
+    q.processAllAvailable()
+    q.stop()
+    back = sorted(tuple(r) for r in read_bucketed_text(spark, f"{root}/out").collect())
+    assert back == [("2026-03-02 00", "s1,1,2"), ("2026-03-02 01", "s2,3,4")]
