@@ -56,9 +56,15 @@ def block_plan(df: DataFrame, on: str | Column, *,
                  F.count(c).alias("n")).first()
     if row is None or row["lo"] is None:
         return 0, 1
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
+    return blocks_for_range(df.sparkSession, int(row["lo"]), int(row["hi"]), int(row["n"]),
+                            rows_per_block=rows_per_block, max_blocks=max_blocks)
+
+
+def blocks_for_range(spark, lo: int, hi: int, n: int, *, rows_per_block: int = ROWS_PER_BLOCK,
+                     max_blocks: int = MAX_BLOCKS) -> tuple[int, int]:
+    """``(low, width)`` of blocks covering ``[lo, hi]`` for about ``n`` rows."""
     span = hi - lo + 1
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     blocks = max(n // rows_per_block, 4 * cores, 1)
     blocks = max(1, min(blocks, max_blocks, span))
     width = -(-span // blocks)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.eventtime import with_watermark_columns
-from sluice.operators.scan import neighbor, prefix_scan
+from sluice.operators.scan import blocks_for_range, neighbor, prefix_scan
 
 
 def event_time_timer_firings(df: DataFrame, *, key: str, order: str, event_ms: str,
@@ -50,10 +50,21 @@ def event_time_timer_firings(df: DataFrame, *, key: str, order: str, event_ms: s
                            F.col("_wa").alias("_value"), F.lit(0).alias("_type"),
                            F.col(order).cast("bigint").alias("_point_seq"))
     both = regs.unionByName(points).withColumn("_neg", -F.col("_value"))
+    # The values lie between the smallest and largest timer or watermark;
+    # size the blocks from the input, without running the watermark scan.
+    lag = delay_ms + 1
+    st = df.agg(F.min(timer_ms), F.max(timer_ms), F.min(event_ms), F.max(event_ms),
+                F.count(F.lit(1))).first()
+    if st[4] == 0:
+        value_blocks = (0, 1)
+    else:
+        lo_v = min(int(st[0]), int(st[2]) - lag)
+        hi_v = max(int(st[1]), int(st[3]) - lag)
+        value_blocks = blocks_for_range(df.sparkSession, -hi_v, -lo_v, 2 * int(st[4]))
     # Descending value, points before registrations on ties: the minimum
     # point seq seen so far is the first row whose watermark >= the timer.
     scanned = prefix_scan(both, [], ["_neg", "_type", "_point_seq", "_reg_seq"],
-                          {"_first": ("min", F.col("_point_seq"))})
+                          {"_first": ("min", F.col("_point_seq"))}, blocks=value_blocks)
     fired = (scanned.where(F.col("_type") == 1)
              .select(F.col("_key").alias(key), F.col("_value").alias("timer_ms"),
                      F.when(F.col("_first").isNotNull(),
