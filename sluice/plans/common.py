@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sluice.functions.parsing import parse_sensor_lines
 from sluice.session import new_run_dir
 from sluice.sources.tables import read_table, stream_table
-from sluice.streaming.jobs import ACCEPTED, ingest_sensor_lines_stream
+from sluice.streaming.jobs import ACCEPTED, LANDED_LINES_SCHEMA, ingest_sensor_lines_stream
 
 # The reference jobs stamp sensor lines with event time ts + 1000 ms.
 LINE_EVENT_OFFSET_MS = 1000
@@ -43,9 +43,14 @@ def run_sensor_line_ingest(spark: SparkSession, root: str) -> str:
     return f"{run}/landed"
 
 
+def read_landed_lines(spark: SparkSession, landed: str) -> DataFrame:
+    """The output of the line ingest, accepted and quarantined rows."""
+    return spark.read.schema(LANDED_LINES_SCHEMA).parquet(landed)
+
+
 def streamed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Accepted sensor lines read by the line ingest: seq, feed, arrival_ts, id, ts, vc."""
-    landed = spark.read.parquet(run_sensor_line_ingest(spark, root))
+    landed = read_landed_lines(spark, run_sensor_line_ingest(spark, root))
     return landed.where(F.col("status") == ACCEPTED).select(
         "seq", "feed", "arrival_ts", "id", "ts", "vc")
 

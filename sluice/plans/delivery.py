@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions.parsing import parse_sensor_lines
 from sluice.plans.common import (
-    distinct_lines, readings, run_sensor_line_ingest, streamed_lines)
+    distinct_lines, read_landed_lines, readings, run_sensor_line_ingest, streamed_lines)
 from sluice.session import new_run_dir
 from sluice.sinks.text import hour_bucket, read_bucketed_text, reading_line, write_bucketed_text
 from sluice.streaming.jobs import ACCEPTED, QUARANTINE
@@ -17,13 +17,13 @@ INGEST_COLS = ["seq", "feed", "arrival_ts", "id", "ts", "vc"]
 
 def ingest_sensor_lines(spark: SparkSession, root: str) -> DataFrame:
     """Readings landed by the line ingest (one per distinct parsed seq)."""
-    landed = spark.read.parquet(run_sensor_line_ingest(spark, root))
+    landed = read_landed_lines(spark, run_sensor_line_ingest(spark, root))
     return landed.where(F.col("status") == ACCEPTED).select(*INGEST_COLS)
 
 
 def quarantined_lines(spark: SparkSession, landed: str) -> DataFrame:
     """Rejected lines of a landed ingest: seq, value and reason."""
-    q = spark.read.parquet(landed).where(F.col("status") == QUARANTINE)
+    q = read_landed_lines(spark, landed).where(F.col("status") == QUARANTINE)
     return q.select("seq", "value", "reason")
 
 

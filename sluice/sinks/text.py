@@ -55,6 +55,7 @@ def write_bucketed_text(df: DataFrame, root: str, staging: str, *, bucket: str =
     (df.select(bucket, value).write.mode("errorifexists").option("lineSep", "\n")
        .option("maxRecordsPerFile", cap).partitionBy(bucket).text(staging))
     fs, jvm = _fs(spark, staging)
+    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(root))
     run = uuid.uuid4().hex[:12]
     moved = []
     it = fs.listFiles(jvm.org.apache.hadoop.fs.Path(staging), True)

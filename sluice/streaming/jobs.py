@@ -33,6 +33,15 @@ from sluice.functions.timefmt import HOUR_BUCKET_PATTERN, utc_text
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
+# Schemas of what the landing jobs write, for reading it back (also when a
+# run landed nothing).
+LANDED_LINES_SCHEMA = ("seq bigint, feed int, arrival_ts timestamp, value string, id string, "
+                       "ts bigint, vc int, reason string, status string")
+LANDED_KAFKA_SCHEMA = ("partition int, offset bigint, timestamp timestamp, value string, "
+                       "id string, ts bigint, vc int, reason string, status string")
+MESSAGE_LOG_SCHEMA = ("topic string, key binary, value binary, "
+                      "headers array<struct<key:string,value:binary>>, record_id string")
+
 
 def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
