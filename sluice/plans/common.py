@@ -10,7 +10,7 @@ from sluice.session import new_run_dir
 from sluice.sources.tables import read_table, stream_table
 from sluice.streaming.jobs import ACCEPTED, LANDED_LINES_SCHEMA, ingest_sensor_lines_stream
 
-# The reference jobs stamp sensor lines with event time ts + 1000 ms.
+# Sensor lines are stamped with event time ts + 1000 ms (a fixed offset of the feed).
 LINE_EVENT_OFFSET_MS = 1000
 
 

@@ -56,7 +56,7 @@ def jdbc_export_readings(spark: SparkSession, root: str) -> DataFrame:
     return jdbc_rows(streamed_lines(spark, root))
 
 
-# -- reference SQL (DuckDB) ----------------------------------------------------
+# -- the results stated in SQL (DuckDB), compared with the jobs in tests --------
 
 HOURLY_READING_FILES_SQL = """
 SELECT strftime(arrival_ts, '%Y-%m-%d %H') AS bucket,

@@ -96,7 +96,7 @@ def interval_join_late_markers(spark: SparkSession, root: str) -> DataFrame:
     return interval_join_with_late(spark, root)[2]
 
 
-# -- reference SQL (DuckDB) ----------------------------------------------------
+# -- the results stated in SQL (DuckDB), compared with the jobs in tests --------
 
 WINDOW_JOIN_MARKERS_SQL = f"""
 SELECT l.id, make_timestamp((l.ts - l.ts % {JOIN_WINDOW_MS}) * 1000) AS window_start,

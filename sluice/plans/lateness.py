@@ -226,7 +226,7 @@ def keyed_process_context(spark: SparkSession, root: str, delay_ms: int = DELAY_
     return m.select("seq", "id", "event_ms", F.col("wm_before").alias("watermark_ms"))
 
 
-# -- reference SQL (DuckDB) ----------------------------------------------------
+# -- the results stated in SQL (DuckDB), compared with the jobs in tests --------
 
 _WM_READINGS = """
   SELECT *, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

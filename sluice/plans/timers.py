@@ -63,7 +63,7 @@ def idle_feed_window_counts(spark: SparkSession, root: str, size_ms: int = WINDO
                       millis_to_ts("window_end_ms").alias("window_end"), "n")
 
 
-# -- reference SQL (DuckDB) ----------------------------------------------------
+# -- the results stated in SQL (DuckDB), compared with the jobs in tests --------
 
 SENSOR_SILENCE_ALERTS_SQL = f"""
 SELECT id, seq AS last_seq, arrival_ts + INTERVAL {SILENCE_MS} MILLISECOND AS alert_ts FROM (

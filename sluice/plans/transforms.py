@@ -125,7 +125,7 @@ def partition_by_number(spark: SparkSession, root: str, n: int = 2) -> DataFrame
     return with_partition_column(placed).select("seq", "value", "partition")
 
 
-# -- reference SQL (DuckDB) ----------------------------------------------------
+# -- the results stated in SQL (DuckDB), compared with the jobs in tests --------
 
 _PARSED_NUMBERS = """
   SELECT seq, TRY_CAST(value AS INTEGER) AS value FROM number_lines

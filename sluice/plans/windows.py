@@ -61,7 +61,7 @@ def processing_window_aggregate(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.col("vc").cast("bigint")).cast("string").alias("result")])
 
 
-# -- reference SQL (DuckDB) ----------------------------------------------------
+# -- the results stated in SQL (DuckDB), compared with the jobs in tests --------
 
 _US10 = 10_000_000
 _US2 = 2_000_000

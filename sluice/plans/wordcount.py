@@ -55,7 +55,7 @@ def word_count_running(spark: SparkSession, root: str) -> DataFrame:
     return running_word_counts(tokenize_lines(spark, root), blocks)
 
 
-# -- reference SQL (DuckDB) ----------------------------------------------------
+# -- the results stated in SQL (DuckDB), compared with the jobs in tests --------
 
 # Java's split on " ": an empty line is one empty token, trailing empty
 # tokens are dropped, so an all-space line has none.

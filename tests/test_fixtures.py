@@ -14,12 +14,12 @@ from sluice.plans.lateness import sensor_window_counts, window_firings
 from sluice.plans.wordcount import running_word_counts, tokens
 from tests.conftest import rows
 
-F3 = [(0, "s1", 1, 1), (1, "s1", 234, 211), (2, "s2", 2, 2), (3, "s2", 1, 21), (4, "s3", 3, 3)]
+REPEATED_KEYS = [(0, "s1", 1, 1), (1, "s1", 234, 211), (2, "s2", 2, 2), (3, "s2", 1, 21), (4, "s3", 3, 3)]
 READING = "seq long, id string, ts long, vc int"
 
 
 def test_running_sum_max_and_max_by(spark):
-    df = spark.createDataFrame(F3 + [(5, "s1", 999, 211)], READING)
+    df = spark.createDataFrame(REPEATED_KEYS + [(5, "s1", 999, 211)], READING)
     s = with_first_row(df, ["id"], "seq", ["ts"], aggs={"vc_sum": ("sum", F.col("vc").cast("bigint"))})
     assert rows(s, "seq", "first_ts", "vc_sum")[:5] == [(0, 1, 1), (1, 1, 212), (2, 2, 2), (3, 2, 23), (4, 3, 3)]
     m = running_max(df, ["id"], ["seq"], "vc", out="vc_max")
@@ -48,24 +48,24 @@ def test_word_counts_on_four_lines(spark):
                                              ("hello", 3), ("abc", 1), ("hello", 4), ("spdb", 1)]
 
 
-F8 = [(0, 1000), (1, 9000), (2, 12999), (3, 5000), (4, 13000), (5, 6000), (6, 14999),
+OUT_OF_ORDER = [(0, 1000), (1, 9000), (2, 12999), (3, 5000), (4, 13000), (5, 6000), (6, 14999),
       (7, 7000), (8, 15000), (9, 8000), (10, 11000), (11, 23000)]
 
 
-def _f8(spark):
-    return spark.createDataFrame([(s, "s1", e, 1, e) for s, e in F8],
+def _out_of_order(spark):
+    return spark.createDataFrame([(s, "s1", e, 1, e) for s, e in OUT_OF_ORDER],
                                  "seq long, id string, ts long, vc int, event_ms long")
 
 
 def test_allowed_lateness_firings(spark):
-    firings, too_late = window_firings(_f8(spark), size_ms=10000, delay_ms=3000, lateness_ms=2000)
+    firings, too_late = window_firings(_out_of_order(spark), size_ms=10000, delay_ms=3000, lateness_ms=2000)
     got = rows(firings, "window_start_ms", "firing", "n")
     assert got == [(0, 0, 3), (0, 1, 4), (0, 2, 5), (10000, 0, 5), (20000, 0, 1)]
     assert [r[0] for r in rows(too_late, "seq")] == [9]
 
 
 def test_bounded_disorder_drops_closed_windows(spark):
-    out = sensor_window_counts(spark, "unused", lines=_f8(spark))
+    out = sensor_window_counts(spark, "unused", lines=_out_of_order(spark))
     got = rows(out.select(F.unix_millis("window_start").alias("s"), "n"))
     assert got == [(0, 3), (10000, 5), (20000, 1)]
 
@@ -119,20 +119,20 @@ def test_processing_timers_with_delete(spark):
     assert [r[0] for r in rows(fired, "seq")] == [1, 2, 3]
 
 
-F5_LEFT = [("a", 1), ("a", 2), ("b", 3), ("c", 4), ("d", 5), ("e", 4), ("f", 0)]
-F5_RIGHT = [("a", 1, 1), ("a", 11, 2), ("b", 6, 3), ("c", 9, 4), ("d", 7, 5), ("e", 5, 6), ("f", 4, 7)]
+JOIN_LEFT = [("a", 1), ("a", 2), ("b", 3), ("c", 4), ("d", 5), ("e", 4), ("f", 0)]
+JOIN_RIGHT = [("a", 1, 1), ("a", 11, 2), ("b", 6, 3), ("c", 9, 4), ("d", 7, 5), ("e", 5, 6), ("f", 4, 7)]
 
 
-def _f5(spark):
-    left = spark.createDataFrame([(k, i, s * 1000) for i, (k, s) in enumerate(F5_LEFT)],
+def _join_sides(spark):
+    left = spark.createDataFrame([(k, i, s * 1000) for i, (k, s) in enumerate(JOIN_LEFT)],
                                  "id string, lseq long, lts long")
-    right = spark.createDataFrame([(k, i, s * 1000, p) for i, (k, s, p) in enumerate(F5_RIGHT)],
+    right = spark.createDataFrame([(k, i, s * 1000, p) for i, (k, s, p) in enumerate(JOIN_RIGHT)],
                                   "id string, rseq long, rts long, payload int")
     return left, right
 
 
 def test_window_and_interval_join(spark):
-    left, right = _f5(spark)
+    left, right = _join_sides(spark)
     wj = rows(window_join(left, right, ["id"], "lts", "rts", 5000), "id", "lts", "rts")
     assert wj == [("a", 1000, 1000), ("a", 2000, 1000), ("d", 5000, 7000), ("f", 0, 4000)]
     ij = rows(interval_join(left, right, ["id"], "lts", "rts", -2000, 2000), "id", "lts", "rts")
