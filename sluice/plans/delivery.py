@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sluice.functions.parsing import parse_sensor_lines
 from sluice.plans.common import (
     distinct_lines, read_landed_lines, readings, run_sensor_line_ingest, streamed_lines)
+from sluice.plans.lateness import PARSED_LINES_SQL
 from sluice.session import new_run_dir
 from sluice.sinks.text import hour_bucket, read_bucketed_text, reading_line, write_bucketed_text
 from sluice.streaming.jobs import ACCEPTED, QUARANTINE
@@ -64,15 +65,5 @@ SELECT strftime(arrival_ts, '%Y-%m-%d %H') AS bucket,
 FROM readings
 """
 
-_PARSED = """
-  SELECT seq, feed, arrival_ts, f[1] AS id, TRY_CAST(f[2] AS BIGINT) AS ts,
-         TRY_CAST(f[3] AS INTEGER) AS vc
-  FROM (SELECT DISTINCT ON (seq) seq, feed, arrival_ts, string_split(value, ',') AS f
-        FROM sensor_lines)
-  WHERE len(f) >= 3
-    AND regexp_full_match(f[2], '[+-]?[0-9]+') AND regexp_full_match(f[3], '[+-]?[0-9]+')
-    AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL
-"""
-
-INGEST_SENSOR_LINES_SQL = f"SELECT seq, feed, arrival_ts, id, ts, vc FROM ({_PARSED})"
-JDBC_EXPORT_READINGS_SQL = f"SELECT id, ts, vc FROM ({_PARSED})"
+INGEST_SENSOR_LINES_SQL = f"SELECT seq, feed, arrival_ts, id, ts, vc FROM ({PARSED_LINES_SQL})"
+JDBC_EXPORT_READINGS_SQL = f"SELECT id, ts, vc FROM ({PARSED_LINES_SQL})"
