@@ -70,7 +70,8 @@ def lateness_class(wm: str | Column, window_end_ms: str | Column,
 
 def drop_closed_windows(df: DataFrame, wm: str, window_end_ms: str) -> DataFrame:
     """Keep rows whose window was still open when they arrived."""
-    return df.where(lateness_class(wm, window_end_ms) == ON_TIME)
+    w = F.col(wm)
+    return df.where(w.isNull() | (w < F.col(window_end_ms) - F.lit(1)))
 
 
 def window_bounds(start_ms: str = "window_start_ms", end_ms: str = "window_end_ms"):
