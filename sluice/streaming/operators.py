@@ -347,3 +347,43 @@ def lateness_tag_stream(events: DataFrame, *, key: str, time_col: str, size_ms:
             .select("seq", F.col(key).alias("id"), time_col).groupBy("id")
             .applyInPandasWithState(tag, LATE_OUT, T.StructType([T.StructField("x", T.IntegerType())]),
                                     "append", GroupStateTimeout.NoTimeout))
+
+
+ROW_LATE_OUT = T.StructType([T.StructField("side", T.StringType()), T.StructField("seq", T.LongType()),
+                             T.StructField("id", T.StringType()), T.StructField("event_ms", T.LongType()),
+                             T.StructField("wm_before", T.LongType()), T.StructField("late", T.BooleanType())])
+
+
+def joint_late_rows_stream(sides: dict[str, DataFrame], *, key: str, time_col: str,
+                           delay_ms: int = 0) -> DataFrame:
+    """Tag rows of several streams that are behind their joint watermark.
+
+    Each side keeps its own watermark (``max - delay``); Spark combines
+    them by taking the smallest, which is the joint watermark a two-input
+    join uses.  A row is late when its own time is behind it (in the
+    per-row form, ``max - delay - 1``).  The tagged rows feed per-side late
+    outputs and, filtered to on-time rows, a second query that joins them.
+    Each side needs ``seq``, ``key`` and ``time_col``.
+    """
+    _use_rocksdb(next(iter(sides.values())))
+    parts = [df.withWatermark(time_col, f"{delay_ms} milliseconds")
+             .select(F.lit(name).alias("side"), "seq", F.col(key).alias("id"), time_col)
+             for name, df in sides.items()]
+    merged = parts[0]
+    for p in parts[1:]:
+        merged = merged.unionByName(p)
+
+    def tag(k, batches, state: GroupState):
+        wm_spark = state.getCurrentWatermarkMs()
+        wm = None if wm_spark <= 0 else wm_spark - 1
+        for pdf in batches:
+            col = pdf[time_col]
+            ms = col.astype("datetime64[ms]").astype("int64") if str(col.dtype).startswith("datetime64") \
+                else col.astype("int64")
+            late = pd.Series(False, index=pdf.index) if wm is None else (ms < wm)
+            yield pd.DataFrame({"side": pdf["side"], "seq": pdf["seq"].astype("int64"), "id": k[0],
+                                "event_ms": ms, "wm_before": wm, "late": late})
+
+    return merged.groupBy("id").applyInPandasWithState(
+        tag, ROW_LATE_OUT, T.StructType([T.StructField("x", T.IntegerType())]), "append",
+        GroupStateTimeout.NoTimeout)

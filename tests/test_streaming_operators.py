@@ -116,3 +116,21 @@ def test_lateness_tags_match_the_per_row_rule(spark):
     assert got == {0: "on_time", 1: "on_time", 2: "on_time", 3: "on_time", 4: "on_time",
                    5: "accepted_late", 6: "on_time", 7: "accepted_late", 8: "on_time",
                    9: "too_late", 10: "on_time", 11: "on_time"}
+
+
+def test_joint_watermark_late_rows(spark):
+    from sluice.streaming.operators import joint_late_rows_stream
+    base = 100000  # Spark's watermark starts at the epoch, so times are moved 100 s later
+    left = [pd.DataFrame({"seq": range(6), "id": list("abcdz")[:1] + list("abcdz"),
+                          "ms": [base + s * 1000 for s in [1, 2, 3, 4, 5, 20]]})]
+    right = [pd.DataFrame({"seq": [0, 1], "id": ["a", "a"], "ms": [base + 1000, base + 11000]}),
+             pd.DataFrame({"seq": [2, 3, 4], "id": ["b", "c", "d"],
+                           "ms": [base + 6000, base + 9000, base + 7000]})]
+    ls = _stream(spark, _feed(left), "seq long, id string, ms long").select(
+        "seq", "id", F.timestamp_millis("ms").alias("t"))
+    rs = _stream(spark, _feed(right), "seq long, id string, ms long").select(
+        "seq", "id", F.timestamp_millis("ms").alias("t"))
+    out = _run(joint_late_rows_stream({"left": ls, "right": rs}, key="id", time_col="t"))
+    late = sorted((r.side, r.seq) for r in out.collect() if r.late)
+    assert late == [("right", 2), ("right", 3), ("right", 4)]
+    assert out.count() == 11
