@@ -199,3 +199,16 @@ def test_lifecycle_map_opens_and_closes_once_per_task(spark):
     assert sorted(r.value for r in out.collect()) == [2, 3, 4, 5]
     logs = [open(os.path.join(marks, f)).read() for f in os.listdir(marks)]
     assert len(logs) == 3 and all(log == "open\nclose\n" for log in logs)
+
+
+def test_window_aggregate_with_a_custom_accumulator(spark):
+    import pandas as pd
+
+    @F.pandas_udf("string")
+    def sum_as_text(v: pd.Series) -> str:
+        return str(int(v.fillna(0).sum()))
+
+    df = spark.createDataFrame([(0, "s1", 9, 1), (1, "s1", 2, 5), (2, "s2", 20000, 7)], READING)
+    timed = df.select("id", "vc", F.timestamp_millis("ts").alias("t"))
+    out = time_windows(timed, ["id"], "t", "10 seconds", [sum_as_text("vc").alias("result")])
+    assert rows(out, "id", "result") == [("s1", "6"), ("s2", "7")]
