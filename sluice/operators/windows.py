@@ -2,8 +2,8 @@
 
 Tumbling and sliding windows use Spark's ``F.window``; the grouping runs as
 a partial aggregate before the shuffle, so a hot key only sends one partial
-row per window and task.  Sessions are cut with the blocked neighbour and
-prefix scans, which keep a hot key spread over many tasks (Spark's own
+row per window and task.  Sessions are cut in one pass over the rows and stitched across blocks with
+the blocked scans, which keep a hot key spread over many tasks (Spark's own
 ``session_window`` sorts each key in one task).
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.scan import _numeric, block_plan, neighbor, prefix_scan
@@ -31,31 +31,56 @@ def time_windows(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
                       *[c for c in out.columns if c not in (*keys, "w")])
 
 
+_PARTIAL = {"count": F.count, "sum": F.sum, "max": F.max, "min": F.min}
+_MERGE = {"count": F.sum, "sum": F.sum, "max": F.max, "min": F.min}
+
+
 def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, tie: str,
-                 gap_ms: int, aggs: Sequence[Column]) -> DataFrame:
+                 gap_ms: int, aggs: dict[str, tuple[str, Column]]) -> DataFrame:
     """Per key, sessions of rows separated by more than ``gap_ms``.
 
     ``time_col`` is a timestamp or epoch-ms column; rows exactly ``gap_ms``
-    apart share a session.  Returns ``keys``, ``session_start_us`` and
-    ``session_last_us`` (epoch microseconds of the first and last row) and
-    ``aggs``.
+    apart share a session.  ``aggs`` maps output names to ``(kind, expr)``
+    with kind ``count``, ``sum``, ``max`` or ``min``.  Returns ``keys``,
+    ``session_start_us`` and ``session_last_us`` (epoch microseconds of the
+    first and last row) and the aggregates.
+
+    One pass over the rows: within each ``(key, block)`` of the time axis a
+    window finds the gaps, and rows are summed into session *pieces* (a
+    block's rows before its first gap form its head piece).  The piece table,
+    one row per piece, is checkpointed to ``spark.checkpoint.dir``; the
+    pieces are then stitched across blocks (a head piece continues the
+    previous piece unless the gap before it is too long) with the blocked
+    scans, and merged into sessions.
     """
+    keys = list(keys)
     dtype = dict(df.dtypes)[time_col]
     if dtype.startswith("timestamp"):
         t_us = _numeric(F.col(time_col), dtype)
     else:
         t_us = F.col(time_col).cast("bigint") * F.lit(1000)
-    d = df.withColumn("_t_us", t_us)
-    order = ["_t_us", tie]
-    blocks = block_plan(d, F.col("_t_us"))
-    prev = neighbor(d, keys, order, ["_t_us"], direction=-1, blocks=blocks)
-    starts = prev.withColumn(
-        "_start", F.col("prev__t_us").isNull()
-        | (F.col("_t_us") - F.col("prev__t_us") > F.lit(gap_ms * 1000)))
-    marked = prefix_scan(starts, keys, order,
-                         {"_session_us": ("max", F.when(F.col("_start"), F.col("_t_us")))},
-                         blocks=blocks)
-    out = marked.groupBy(*keys, "_session_us").agg(F.max("_t_us").alias("_last_us"), *aggs)
-    rest = [c for c in out.columns if c not in (*keys, "_session_us", "_last_us")]
-    return out.select(*keys, F.col("_session_us").alias("session_start_us"),
-                      F.col("_last_us").alias("session_last_us"), *rest)
+    names = list(aggs)
+    d = df.select(*keys, tie, t_us.alias("_t"),
+                  *[aggs[n][1].alias(f"_v{i}") for i, n in enumerate(names)])
+    blocks = block_plan(d, F.col("_t"))
+    lo, width = blocks
+    d = d.withColumn("_b", F.floor((F.col("_t") - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    gap_us = F.lit(gap_ms * 1000)
+    w = Window.partitionBy(*keys, "_b").orderBy("_t", tie)
+    prev = F.lag("_t").over(w)
+    body = d.withColumn("_prev", prev)
+    starts = F.when(F.col("_prev").isNotNull() & (F.col("_t") - F.col("_prev") > gap_us), F.col("_t"))
+    body = body.withColumn("_piece", F.max(starts).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    pieces = body.groupBy(*keys, "_b", "_piece").agg(
+        F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+        *[_PARTIAL[aggs[n][0]](f"_v{i}").alias(f"_p{i}") for i, n in enumerate(names)])
+    pieces = pieces.checkpoint(eager=True)
+    linked = neighbor(pieces, keys, ["_first"], ["_last"], direction=-1, blocks=blocks)
+    opens = F.col("prev__last").isNull() | (F.col("_first") - F.col("prev__last") > gap_us)
+    marked = prefix_scan(linked, keys, ["_first"],
+                         {"_session": ("max", F.when(opens, F.col("_first")))}, blocks=blocks)
+    out = marked.groupBy(*keys, "_session").agg(
+        F.max("_last").alias("session_last_us"),
+        *[_MERGE[aggs[n][0]](f"_p{i}").alias(n) for i, n in enumerate(names)])
+    return out.select(*keys, F.col("_session").alias("session_start_us"), "session_last_us", *names)

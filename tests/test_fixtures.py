@@ -79,7 +79,7 @@ def test_window_shapes(spark):
     sl = time_windows(one, [], "t", "10 seconds", [F.count(F.lit(1)).alias("n")], slide="2 seconds")
     assert [r[0] for r in rows(sl.select(F.unix_millis("window_start")))] == [-8000, -6000, -4000, -2000, 0]
     ses = spark.createDataFrame([(0, "k", 0, 1), (1, "k", 10000, 1), (2, "k", 20001, 1)], READING)
-    s = gap_sessions(ses, ["id"], "ts", "seq", 10000, [F.count(F.lit(1)).alias("n")])
+    s = gap_sessions(ses, ["id"], "ts", "seq", 10000, {"n": ("count", F.lit(1))})
     assert rows(s, "session_start_us", "session_last_us", "n") == [(0, 10000000, 2), (20001000, 20001000, 1)]
 
 
