@@ -52,7 +52,10 @@ def write_bucketed_text(df: DataFrame, root: str, staging: str, *, bucket: str =
     """
     spark = df.sparkSession
     cap = rows_per_file(df, value, max_bytes)
-    (df.select(bucket, value).write.mode("errorifexists").option("lineSep", "\n")
+    # rebalance by bucket: AQE gathers each hour into few tasks (splitting
+    # large hours), so an hour is a few files rather than one per input task
+    (df.select(bucket, value).hint("rebalance", bucket)
+       .write.mode("errorifexists").option("lineSep", "\n")
        .option("maxRecordsPerFile", cap).partitionBy(bucket).text(staging))
     fs, jvm = _fs(spark, staging)
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(root))
