@@ -387,3 +387,38 @@ def joint_late_rows_stream(sides: dict[str, DataFrame], *, key: str, time_col: s
     return merged.groupBy("id").applyInPandasWithState(
         tag, ROW_LATE_OUT, T.StructType([T.StructField("x", T.IntegerType())]), "append",
         GroupStateTimeout.NoTimeout)
+
+
+def keyed_fold_stream(events: DataFrame, key: str, order: str, step, state_schema: str,
+                      out_schema: str, init) -> DataFrame:
+    """Fold each key's rows in ``order`` with a user function, across micro-batches.
+
+    ``step(acc, row) -> (acc, out_row_or_None)`` is called for every row of
+    the key in order; ``init(row)`` seeds the accumulator from the key's
+    first row.  The accumulator is a tuple matching ``state_schema`` and is
+    kept in keyed state; emitted rows are tuples matching ``out_schema``.
+    This is the general reduce of the stream API; prefer the column forms
+    (running sums, maxima, arg-max) when they express the fold, since those
+    stay parallel within a hot key.
+    """
+    _use_rocksdb(events)
+    out_type = T.StructType.fromDDL(out_schema)
+    state_type = T.StructType.fromDDL(state_schema)
+    names = [f.name for f in out_type.fields]
+
+    def run(k, batches, state: GroupState):
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        acc = state.get if state.exists else None
+        out = []
+        for rec in rows.to_dict("records"):
+            if acc is None:
+                acc, emitted = init(rec)
+            else:
+                acc, emitted = step(acc, rec)
+            if emitted is not None:
+                out.append(emitted)
+        state.update(tuple(acc))
+        yield pd.DataFrame(out, columns=names)
+
+    return events.groupBy(key).applyInPandasWithState(
+        run, out_type, state_type, "append", GroupStateTimeout.NoTimeout)

@@ -134,3 +134,24 @@ def test_joint_watermark_late_rows(spark):
     late = sorted((r.side, r.seq) for r in out.collect() if r.late)
     assert late == [("right", 2), ("right", 3), ("right", 4)]
     assert out.count() == 11
+
+
+def test_keyed_fold_keeps_the_newest_ts_and_sums(spark):
+    from sluice.streaming.operators import keyed_fold_stream
+    frames = [pd.DataFrame({"seq": [0, 1, 2], "id": ["s1", "s1", "s2"], "ts": [1, 234, 2],
+                            "vc": [1, 211, 2]}),
+              pd.DataFrame({"seq": [3, 4], "id": ["s2", "s3"], "ts": [24, 3], "vc": [21, 3]})]
+    src = _stream(spark, _feed(frames), "seq long, id string, ts long, vc long")
+
+    def init(r):
+        acc = (r["ts"], r["vc"])
+        return acc, (r["seq"], r["id"], acc[0], acc[1])
+
+    def step(acc, r):
+        acc = (r["ts"], acc[1] + r["vc"])
+        return acc, (r["seq"], r["id"], acc[0], acc[1])
+
+    out = _run(keyed_fold_stream(src, "id", "seq", step, "ts long, vc long",
+                                 "seq long, id string, ts long, vc long", init))
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (0, "s1", 1, 1), (1, "s1", 234, 212), (2, "s2", 2, 2), (3, "s2", 24, 23), (4, "s3", 3, 3)]
