@@ -167,18 +167,29 @@ def export_lines_stream(lines: DataFrame, checkpoint: str, *, topic: str = "ws",
 
 def jdbc_append_stream(readings: DataFrame, url: str, table: str, checkpoint: str, *,
                        properties: dict | None = None, batch_rows: int = 100,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       max_retries: int = 3, trigger: dict | None = None) -> StreamingQuery:
     """Append each micro-batch of ``id, ts, vc`` to a JDBC table.
 
-    Rows go in JDBC batches of ``batch_rows``; the 3 s trigger bounds how
-    long a row waits; a failed batch is retried by Spark's task retries
-    (``spark.task.maxFailures``) and the micro-batch is re-run on restart.
+    Rows go in JDBC batches of ``batch_rows`` and the 3 s trigger bounds how
+    long a row waits.  A batch whose write fails is retried up to
+    ``max_retries`` times before the query fails; a failed query resumes
+    from its checkpoint at the same micro-batch.  Appends are at-least-once:
+    a retry after a partial write can repeat rows.  A missing table is
+    created as ``(id VARCHAR(255), ts BIGINT, vc INT)``.
     """
     props = dict(properties or {})
     props.setdefault("batchsize", str(batch_rows))
+    props.setdefault("createTableColumnTypes", "id VARCHAR(255)")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("id", "ts", "vc").write.jdbc(url, table, mode="append", properties=props)
+        rows = batch.select("id", "ts", "vc")
+        for attempt in range(max_retries + 1):
+            try:
+                rows.write.jdbc(url, table, mode="append", properties=props)
+                return
+            except Exception:
+                if attempt == max_retries:
+                    raise
 
     w = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger or {"processingTime": "3 seconds"}).start()
