@@ -212,3 +212,15 @@ def test_window_aggregate_with_a_custom_accumulator(spark):
     timed = df.select("id", "vc", F.timestamp_millis("ts").alias("t"))
     out = time_windows(timed, ["id"], "t", "10 seconds", [sum_as_text("vc").alias("result")])
     assert rows(out, "id", "result") == [("s1", "6"), ("s2", "7")]
+
+
+def test_command_line_runs_a_job(spark, data_dir):
+    import tempfile
+
+    from sluice.__main__ import main
+    from sluice.jobs import JOB_NAMES, job
+
+    assert all(callable(job(n)) for n in JOB_NAMES)
+    out = tempfile.mkdtemp(prefix="cli-", dir="/tmp") + "/result"
+    main(["word_count_batch", f"{data_dir}/sf0.001", out])
+    assert spark.read.parquet(out).count() == job("word_count_batch")(spark, f"{data_dir}/sf0.001").count()
