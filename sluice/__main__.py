@@ -1,6 +1,6 @@
 """Run one job and write its result.
 
-    spark-submit --py-files sluice.zip -m sluice JOB TABLES_DIR OUT [--format parquet]
+    spark-submit --py-files sluice.zip sluice/__main__.py JOB TABLES_DIR OUT [--format parquet]
     python -m sluice JOB TABLES_DIR OUT
 
 The session comes from the environment (spark-submit, spark-defaults); the
