@@ -1,7 +1,6 @@
 """Streaming operators fed file by file, compared with the known results."""
 import os
 import tempfile
-import time
 import uuid
 
 import pandas as pd
