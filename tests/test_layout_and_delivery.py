@@ -168,3 +168,23 @@ def test_hourly_text_stream_writes_each_line_once(spark):
     q.stop()
     back = sorted(tuple(r) for r in read_bucketed_text(spark, f"{root}/out").collect())
     assert back == [("2026-03-02 00", "s1,1,2"), ("2026-03-02 01", "s2,3,4")]
+
+
+def test_jdbc_append_fails_after_its_retries_without_a_database(spark):
+    # no database is started: an unknown JDBC URL makes every attempt fail
+    from pyspark.errors import StreamingQueryException
+
+    from sluice.streaming.jobs import jdbc_append_stream
+    root = tempfile.mkdtemp(prefix="jdbc-", dir="/tmp")
+    feed = f"{root}/feed"
+    os.makedirs(feed)
+    pd.DataFrame({"id": ["s1"], "ts": [1], "vc": [2]}).to_parquet(f"{feed}/a.parquet", index=False)
+    stream = spark.readStream.schema("id string, ts long, vc long").parquet(feed)
+    q = jdbc_append_stream(stream, "jdbc:nosuchdb:nowhere", "ws", f"{root}/ckpt",
+                           trigger={"availableNow": True})
+    try:
+        q.awaitTermination()
+        failed = False
+    except StreamingQueryException:
+        failed = True
+    assert failed
