@@ -422,3 +422,19 @@ def keyed_fold_stream(events: DataFrame, key: str, order: str, step, state_schem
 
     return events.groupBy(key).applyInPandasWithState(
         run, out_type, state_type, "append", GroupStateTimeout.NoTimeout)
+
+
+def processing_time_window_stream(events: DataFrame, keys: Sequence[str], size: str,
+                                  aggs: Sequence[Column], slide: str | None = None) -> DataFrame:
+    """Windows of processing time: rows are stamped when their micro-batch runs.
+
+    The stamp is one value per micro-batch (``current_timestamp``); a
+    zero-delay watermark on it closes each window once the clock has passed
+    it, so ``append`` mode emits every window once.
+    """
+    stamped = events.withColumn("proc_time", F.current_timestamp())
+    w = F.window("proc_time", size, slide) if slide else F.window("proc_time", size)
+    out = stamped.withWatermark("proc_time", "0 seconds").groupBy(*keys, w.alias("w")).agg(*aggs)
+    return out.select(*keys, F.col("w.start").alias("window_start"),
+                      F.col("w.end").alias("window_end"),
+                      *[c for c in out.columns if c not in (*keys, "w")])

@@ -154,3 +154,20 @@ def test_keyed_fold_keeps_the_newest_ts_and_sums(spark):
                                  "seq long, id string, ts long, vc long", init))
     assert sorted(tuple(r) for r in out.collect()) == [
         (0, "s1", 1, 1), (1, "s1", 234, 212), (2, "s2", 2, 2), (3, "s2", 24, 23), (4, "s3", 3, 3)]
+
+
+def test_processing_time_windows_count_every_row(spark):
+    from sluice.streaming.operators import processing_time_window_stream
+    frames = [pd.DataFrame({"id": ["a", "b", "a"], "vc": [1, 2, 3]}),
+              pd.DataFrame({"id": ["a"], "vc": [4]})]
+    src = _stream(spark, _feed(frames), "id string, vc long")
+    out = _run(processing_time_window_stream(src, ["id"], "10 seconds",
+                                             [F.count(F.lit(1)).alias("n"), F.sum("vc").alias("s")]),
+               mode="update")
+    totals = {}
+    for r in out.collect():  # update mode: keep each window's latest (largest) result
+        totals[(r.id, r.window_start)] = max(totals.get((r.id, r.window_start), (0, 0)), (r.n, r.s))
+    per_id = {}
+    for (k, _), (n, s) in totals.items():
+        per_id[k] = (per_id.get(k, (0, 0))[0] + n, per_id.get(k, (0, 0))[1] + s)
+    assert per_id == {"a": (3, 8), "b": (1, 2)}
