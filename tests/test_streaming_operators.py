@@ -171,3 +171,22 @@ def test_processing_time_windows_count_every_row(spark):
     for (k, _), (n, s) in totals.items():
         per_id[k] = (per_id.get(k, (0, 0))[0] + n, per_id.get(k, (0, 0))[1] + s)
     assert per_id == {"a": (3, 8), "b": (1, 2)}
+
+
+def test_rate_sequence_emits_each_index_once(spark):
+    import time as clock
+
+    from sluice.sources.generated import rate_sequence
+    src = rate_sequence(spark, 10, 20, lambda i: F.concat(F.lit("number:"), i.cast("string")))
+    name = "rate" + uuid.uuid4().hex[:8]
+    q = (src.writeStream.format("memory").queryName(name).outputMode("append")
+         .trigger(processingTime="200 milliseconds").start())
+    try:
+        deadline = clock.time() + 60
+        while clock.time() < deadline and spark.table(name).count() < 10:
+            clock.sleep(0.5)
+        clock.sleep(1)
+    finally:
+        q.stop()
+    values = sorted(r.value for r in spark.table(name).collect())
+    assert values == sorted(f"number:{i}" for i in range(10))
