@@ -188,3 +188,41 @@ def test_jdbc_append_fails_after_its_retries_without_a_database(spark):
     except StreamingQueryException:
         failed = True
     assert failed
+
+
+def test_kafka_archive_resumes_without_loss_or_repeats(spark):
+    from sluice.plans.kafka import ARCHIVE_SCHEMA
+    from sluice.sources.tables import KAFKA_RECORDS
+    from sluice.streaming.jobs import archive_records_stream
+    root = tempfile.mkdtemp(prefix="archive-", dir="/tmp")
+    feed = f"{root}/feed"
+    os.makedirs(feed)
+    t0 = pd.Timestamp("2026-03-02 00:59:59", tz="UTC")
+    t1 = pd.Timestamp("2026-03-02 01:00:00", tz="UTC")
+
+    # made-up records for the test; offset 1 of partition 0 is read twice
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
+
+    def records(offsets, stamps, path):
+        n = len(offsets)
+        table = pa.table({"key": [None] * n, "value": [b"s1,1,2"] * n, "topic": ["ws"] * n,
+                          "partition": [0] * n, "offset": offsets, "timestamp": stamps,
+                          "timestampType": [0] * n}, schema=schema)
+        pq.write_table(table, path)
+
+    records([0, 1], [t0, t1], f"{feed}/a.parquet")
+
+    def run():
+        stream = spark.readStream.schema(KAFKA_RECORDS).parquet(feed)
+        archive_records_stream(stream, f"{root}/archive", f"{root}/ckpt").awaitTermination()
+
+    run()
+    records([1, 2], [t1, t1], f"{feed}/b.parquet")
+    run()
+    back = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{root}/archive")
+    got = sorted((r.offset, r.bucket) for r in back.collect())
+    assert got == [(0, "2026-03-02 00"), (1, "2026-03-02 01"), (2, "2026-03-02 01")]
