@@ -19,7 +19,10 @@ from sluice.operators.eventtime import (
     lateness_class, tick_progress, window_bounds, with_tumbling_window,
     with_watermark_columns)
 from sluice.operators.scan import block_plan
-from sluice.plans.common import readings, streamed_lines, with_line_event_ms
+from sluice.plans.common import readings, run_sensor_line_ingest, streamed_lines, with_line_event_ms
+from sluice.session import new_run_dir
+from sluice.streaming.jobs import ACCEPTED, LANDED_LINES_SCHEMA
+from sluice.streaming.windows import read_window_counts, window_counts_batches
 from sluice.sources.tables import read_table
 
 WINDOW_MS = 10_000
@@ -136,8 +139,17 @@ def line_blocks(spark: SparkSession, root: str, lines: DataFrame | None) -> tupl
 
 def sensor_window_counts(spark: SparkSession, root: str, size_ms: int = WINDOW_MS,
                          delay_ms: int = DELAY_MS, lines: DataFrame | None = None) -> DataFrame:
-    """Readings per sensor and event-time window; rows of closed windows dropped."""
-    src = lines if lines is not None else line_readings(spark, root)
+    """Readings per sensor and event-time window; rows of closed windows dropped.
+
+    Without ``lines`` the job runs as two streams: the line ingest lands
+    parsed readings, and the exact windowed count reads them as a stream
+    (``sluice.streaming.windows``); windows still open at the end of the
+    input are flushed.  With ``lines`` (a table) it computes the same
+    result directly.
+    """
+    if lines is None:
+        return streamed_window_counts(spark, root, size_ms, delay_ms)
+    src = lines
     out = event_time_windows(src.select("seq", "id", "event_ms"), order=["seq"],
                              event_ms="event_ms", delay_ms=delay_ms, size_ms=size_ms,
                              keys=["id"], aggs=[F.count(F.lit(1)).alias("n")],
@@ -145,6 +157,19 @@ def sensor_window_counts(spark: SparkSession, root: str, size_ms: int = WINDOW_M
     return out.select("id", *window_bounds(), "n")
 
 
+def streamed_window_counts(spark: SparkSession, root: str, size_ms: int = WINDOW_MS,
+                           delay_ms: int = DELAY_MS) -> DataFrame:
+    """The windowed count of sensor lines run end to end as streams."""
+    landed = run_sensor_line_ingest(spark, root)
+    run = new_run_dir(spark, "sensor_window_counts")
+    stream = (spark.readStream.schema(LANDED_LINES_SCHEMA).parquet(landed)
+              .where(F.col("status") == ACCEPTED).select("seq", "id", "ts"))
+    q = window_counts_batches(with_line_event_ms(stream), f"{run}/out", f"{run}/state",
+                              f"{run}/checkpoint", size_ms=size_ms, delay_ms=delay_ms)
+    q.awaitTermination()
+    return read_window_counts(spark, f"{run}/out", f"{run}/state", size_ms)
+
+
 def window_firings(src: DataFrame, *, size_ms: int, delay_ms: int, lateness_ms: int,
                    blocks: tuple[int, int] | None = None):
     """Window firings with allowed lateness, and the too-late rows.

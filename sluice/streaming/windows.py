@@ -1,0 +1,116 @@
+"""Exact event-time window counts over a stream, micro-batch by micro-batch.
+
+Spark's own streaming windows advance the watermark between micro-batches;
+this job applies the per-row rule of the stored-table jobs instead, so its
+output equals theirs:
+
+* each row's watermark is the largest event time of all earlier rows (in
+  ``seq`` order, across micro-batches) minus ``delay + 1``: within a batch
+  from the blocked prefix scan, carried in from earlier batches as one
+  number;
+* a row whose window already closed (``wm >= end - 1``) is dropped;
+* after each batch, windows whose end has been reached by the watermark are
+  emitted once; the others are kept in a snapshot of open windows.
+
+Everything is published per batch id through a staging folder and a rename
+that only happens once, so a replayed batch changes nothing.  At the end of
+a bounded input, :func:`flush_open_windows` emits what is still open.
+Rows must reach the stream in ``seq`` order across micro-batches (a landed,
+de-duplicated feed read as a stream keeps that order by file).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from sluice.operators.eventtime import with_tumbling_window, with_watermark_columns
+from sluice.streaming.publish import exists, latest_batch, publish_once
+
+OPEN_SCHEMA = "id string, window_start_ms bigint, n bigint"
+PROGRESS_SCHEMA = "max_event_ms bigint"
+
+
+def _window_rows(df: DataFrame, size_ms: int) -> DataFrame:
+    return df.select("id", F.timestamp_millis("window_start_ms").alias("window_start"),
+                     F.timestamp_millis(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
+                     "n")
+
+
+def window_counts_batches(readings: DataFrame, out_path: str, state_path: str, checkpoint: str, *,
+                          event_ms: str = "event_ms", size_ms: int = 10_000, delay_ms: int = 3_000,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Count rows per ``id`` and tumbling window with the per-row watermark rule.
+
+    ``readings`` is a stream with ``seq``, ``id`` and ``event_ms``.  Closed
+    windows go to ``<out_path>/batch_id=N`` as ``id, window_start,
+    window_end, n``; open windows and the largest event time so far are kept
+    under ``state_path``.
+    """
+    staging = f"{checkpoint}/staging"
+    lag = delay_ms + 1
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        final_out = f"{out_path}/batch_id={batch_id}"
+        final_open = f"{state_path}/open/batch_id={batch_id}"
+        final_progress = f"{state_path}/progress/batch_id={batch_id}"
+        if all(exists(spark, p) for p in (final_out, final_open, final_progress)):
+            return
+        prev_open_path = latest_batch(spark, f"{state_path}/open", batch_id)
+        prev_progress_path = latest_batch(spark, f"{state_path}/progress", batch_id)
+        prev_max = None
+        if prev_progress_path:
+            row = spark.read.schema(PROGRESS_SCHEMA).parquet(prev_progress_path).first()
+            prev_max = row[0] if row else None
+        rows = batch.select("seq", "id", F.col(event_ms).alias("event_ms")).persist()
+        try:
+            marked = with_watermark_columns(rows, ["seq"], "event_ms", delay_ms, after=None)
+            carried = F.lit(prev_max - lag if prev_max is not None else None).cast("bigint")
+            wm = F.greatest(F.col("wm_before"), carried)
+            windowed = with_tumbling_window(marked.withColumn("wm", wm), "event_ms", size_ms)
+            kept = windowed.where(F.col("wm").isNull() | (F.col("wm") < F.col("window_end_ms") - 1))
+            counts = kept.groupBy("id", "window_start_ms").agg(F.count(F.lit(1)).alias("n"))
+            if prev_open_path:
+                prev_open = spark.read.schema(OPEN_SCHEMA).parquet(prev_open_path)
+                counts = prev_open.unionByName(counts).groupBy("id", "window_start_ms").agg(
+                    F.sum("n").alias("n"))
+            batch_max = rows.agg(F.max("event_ms")).first()[0]
+            maxima = [m for m in (prev_max, batch_max) if m is not None]
+            new_max = max(maxima) if maxima else None
+            if new_max is None:
+                closed = counts.where(F.lit(False))
+                still_open = counts
+            else:
+                done = F.col("window_start_ms") + F.lit(size_ms - 1) <= F.lit(new_max - lag)
+                closed, still_open = counts.where(done), counts.where(~done)
+            publish_once(_window_rows(closed, size_ms), final_out, staging)
+            publish_once(still_open, final_open, staging)
+            progress = spark.createDataFrame([(new_max,)], PROGRESS_SCHEMA)
+            publish_once(progress, final_progress, staging)
+        finally:
+            rows.unpersist()
+
+    w = readings.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def flush_open_windows(spark: SparkSession, state_path: str, size_ms: int = 10_000) -> DataFrame:
+    """Windows still open after the last batch, as emitted at end of input."""
+    latest = latest_batch(spark, f"{state_path}/open", 1 << 62)
+    if latest is None:
+        return _window_rows(spark.createDataFrame([], OPEN_SCHEMA), size_ms)
+    return _window_rows(spark.read.schema(OPEN_SCHEMA).parquet(latest), size_ms)
+
+
+def read_window_counts(spark: SparkSession, out_path: str, state_path: str,
+                       size_ms: int = 10_000) -> DataFrame:
+    """Every emitted window plus those a flush at end of input would emit."""
+    schema = "id string, window_start timestamp, window_end timestamp, n bigint"
+    if exists(spark, out_path):
+        emitted = spark.read.schema(schema).parquet(out_path).select(
+            "id", "window_start", "window_end", "n")
+    else:
+        emitted = spark.createDataFrame([], schema)
+    return emitted.unionByName(flush_open_windows(spark, state_path, size_ms))

@@ -15,57 +15,17 @@ replays change nothing: the output holds every token exactly once.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.parsing import java_space_tokens
 from sluice.operators.running import running_count
+from sluice.streaming.publish import exists, latest_batch, publish_once
 
 TOTALS_SCHEMA = "word string, total bigint"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def _publish(df: DataFrame, final: str, staging_root: str) -> None:
-    """Write ``df`` to ``final`` atomically, unless ``final`` already exists."""
-    spark = df.sparkSession
-    if _exists(spark, final):
-        return
-    tmp = f"{staging_root}/{uuid.uuid4().hex}"
-    df.write.parquet(tmp)
-    fs, src, jvm = _fs(spark, tmp)
-    dst = jvm.org.apache.hadoop.fs.Path(final)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst) and not fs.exists(dst):
-        raise OSError(f"could not publish {final}")
-
-
-def _latest_totals(spark: SparkSession, state_path: str, before: int) -> str | None:
-    if not _exists(spark, state_path):
-        return None
-    fs, p, _ = _fs(spark, state_path)
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch_id="):
-            n = int(name.split("=", 1)[1])
-            if n < before:
-                ids.append(n)
-    return f"{state_path}/batch_id={max(ids)}" if ids else None
-
-
 def count_batch(tokens: DataFrame, totals: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Running counts of one batch's tokens and the totals after it."""
     counted = running_count(tokens, ["word"], ["seq", "pos"], out="n_batch")
@@ -95,16 +55,16 @@ def running_word_count_batches(lines: DataFrame, out_path: str, state_path: str,
         spark = batch.sparkSession
         final_out = f"{out_path}/batch_id={batch_id}"
         final_state = f"{state_path}/batch_id={batch_id}"
-        if _exists(spark, final_out) and _exists(spark, final_state):
+        if exists(spark, final_out) and exists(spark, final_state):
             return
         toks = batch.select("seq", F.posexplode(java_space_tokens("value")).alias("pos", "word"))
         toks = toks.persist()
         try:
-            prev = _latest_totals(spark, state_path, batch_id)
+            prev = latest_batch(spark, state_path, batch_id)
             totals = spark.read.schema(TOTALS_SCHEMA).parquet(prev) if prev else None
             rows, new_totals = count_batch(toks, totals)
-            _publish(rows, final_out, staging)
-            _publish(new_totals, final_state, staging)
+            publish_once(rows, final_out, staging)
+            publish_once(new_totals, final_state, staging)
         finally:
             toks.unpersist()
 
