@@ -22,7 +22,10 @@ from sluice.operators.scan import block_plan
 from sluice.plans.common import readings, run_sensor_line_ingest, streamed_lines, with_line_event_ms
 from sluice.session import new_run_dir
 from sluice.streaming.jobs import ACCEPTED, LANDED_LINES_SCHEMA
-from sluice.streaming.windows import read_window_counts, window_counts_batches
+from sluice.streaming.publish import exists
+from sluice.streaming.windows import (
+    TOO_LATE_SCHEMA, read_window_counts, read_window_firings, window_counts_batches,
+    window_firings_batches)
 from sluice.sources.tables import read_table
 
 WINDOW_MS = 10_000
@@ -170,6 +173,23 @@ def streamed_window_counts(spark: SparkSession, root: str, size_ms: int = WINDOW
     return read_window_counts(spark, f"{run}/out", f"{run}/state", size_ms)
 
 
+def streamed_window_firings(spark: SparkSession, root: str, size_ms: int = WINDOW_MS,
+                            delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS_MS):
+    """``(firings, too_late_rows)`` of the allowed-lateness count run as streams."""
+    landed = run_sensor_line_ingest(spark, root)
+    run = new_run_dir(spark, "sensor_window_firings")
+    stream = (spark.readStream.schema(LANDED_LINES_SCHEMA).parquet(landed)
+              .where(F.col("status") == ACCEPTED).select("seq", "id", "ts", "vc"))
+    q = window_firings_batches(with_line_event_ms(stream), f"{run}/out", f"{run}/late",
+                               f"{run}/state", f"{run}/checkpoint", size_ms=size_ms,
+                               delay_ms=delay_ms, lateness_ms=lateness_ms)
+    q.awaitTermination()
+    firings = read_window_firings(spark, f"{run}/out", f"{run}/state", size_ms)
+    too_late = spark.read.schema(TOO_LATE_SCHEMA).parquet(f"{run}/late") \
+        if exists(spark, f"{run}/late") else spark.createDataFrame([], TOO_LATE_SCHEMA)
+    return firings, too_late.select("seq", "id", "ts", "vc")
+
+
 def window_firings(src: DataFrame, *, size_ms: int, delay_ms: int, lateness_ms: int,
                    blocks: tuple[int, int] | None = None):
     """Window firings with allowed lateness, and the too-late rows.
@@ -201,8 +221,15 @@ def window_firings(src: DataFrame, *, size_ms: int, delay_ms: int, lateness_ms:
 def sensor_window_counts_lateness(spark: SparkSession, root: str, size_ms: int = WINDOW_MS,
                                   delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS_MS,
                                   lines: DataFrame | None = None) -> DataFrame:
-    """Window counts that re-fire on accepted late rows (too-late rows diverted)."""
-    src = lines if lines is not None else line_readings(spark, root)
+    """Window counts that re-fire on accepted late rows (too-late rows diverted).
+
+    Without ``lines`` the job runs as two streams (line ingest, then
+    ``sluice.streaming.windows.window_firings_batches``); with a table of
+    lines it computes the same firings directly.
+    """
+    if lines is None:
+        return streamed_window_firings(spark, root, size_ms, delay_ms, lateness_ms)[0]
+    src = lines
     firings, _ = window_firings(src.select("seq", "id", "ts", "vc", "event_ms"),
                                 size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms,
                                 blocks=line_blocks(spark, root, lines))
@@ -213,7 +240,9 @@ def sensor_window_too_late(spark: SparkSession, root: str, size_ms: int = WINDOW
                            delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS_MS,
                            lines: DataFrame | None = None) -> DataFrame:
     """Side output of :func:`sensor_window_counts_lateness`: seq, id, ts, vc."""
-    src = lines if lines is not None else line_readings(spark, root)
+    if lines is None:
+        return streamed_window_firings(spark, root, size_ms, delay_ms, lateness_ms)[1]
+    src = lines
     _, too_late = window_firings(src.select("seq", "id", "ts", "vc", "event_ms"),
                                  size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms,
                                  blocks=line_blocks(spark, root, lines))

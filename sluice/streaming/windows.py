@@ -21,11 +21,12 @@ de-duplicated feed read as a stream keeps that order by file).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sluice.operators.eventtime import with_tumbling_window, with_watermark_columns
+from sluice.operators.eventtime import (
+    ACCEPTED_LATE, ON_TIME, TOO_LATE, lateness_class, with_tumbling_window, with_watermark_columns)
 from sluice.streaming.publish import exists, latest_batch, publish_once
 
 OPEN_SCHEMA = "id string, window_start_ms bigint, n bigint"
@@ -114,3 +115,114 @@ def read_window_counts(spark: SparkSession, out_path: str, state_path: str,
     else:
         emitted = spark.createDataFrame([], schema)
     return emitted.unionByName(flush_open_windows(spark, state_path, size_ms))
+
+
+FIRING_STATE_SCHEMA = "id string, window_start_ms bigint, on_n bigint, late_k bigint, fired boolean"
+FIRINGS_SCHEMA = "id string, window_start timestamp, window_end timestamp, firing int, n bigint"
+TOO_LATE_SCHEMA = "seq bigint, id string, ts bigint, vc int"
+
+
+def _firing_rows(df: DataFrame, size_ms: int) -> DataFrame:
+    return df.select("id", F.timestamp_millis("window_start_ms").alias("window_start"),
+                     F.timestamp_millis(F.col("window_start_ms") + F.lit(size_ms)).alias("window_end"),
+                     F.col("firing").cast("int"), F.col("n").cast("bigint"))
+
+
+def window_firings_batches(readings: DataFrame, out_path: str, late_path: str, state_path: str,
+                           checkpoint: str, *, event_ms: str = "event_ms", size_ms: int = 10_000,
+                           delay_ms: int = 3_000, lateness_ms: int = 2_000,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Windowed counts with allowed lateness, exact per row, over a stream.
+
+    A window fires once (firing 0, its on-time rows) when the watermark
+    reaches its end, and again for every accepted late row (firing k, the
+    on-time rows plus k).  Too-late rows go to ``late_path``.  A window's
+    state is dropped once the watermark has passed its lateness horizon.
+    ``readings`` needs ``seq, id, ts, vc`` and ``event_ms``.
+    """
+    staging = f"{checkpoint}/staging"
+    lag = delay_ms + 1
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        paths = {"out": f"{out_path}/batch_id={batch_id}",
+                 "late": f"{late_path}/batch_id={batch_id}",
+                 "open": f"{state_path}/open/batch_id={batch_id}",
+                 "progress": f"{state_path}/progress/batch_id={batch_id}"}
+        if all(exists(spark, p) for p in paths.values()):
+            return
+        prev_open_path = latest_batch(spark, f"{state_path}/open", batch_id)
+        prev_progress_path = latest_batch(spark, f"{state_path}/progress", batch_id)
+        prev_max = None
+        if prev_progress_path:
+            row = spark.read.schema(PROGRESS_SCHEMA).parquet(prev_progress_path).first()
+            prev_max = row[0] if row else None
+        rows = batch.select("seq", "id", "ts", "vc", F.col(event_ms).alias("event_ms")).persist()
+        try:
+            marked = with_watermark_columns(rows, ["seq"], "event_ms", delay_ms, after=None)
+            carried = F.lit(prev_max - lag if prev_max is not None else None).cast("bigint")
+            windowed = with_tumbling_window(
+                marked.withColumn("wm", F.greatest(F.col("wm_before"), carried)), "event_ms", size_ms)
+            cls = lateness_class("wm", "window_end_ms", lateness_ms)
+            tagged = windowed.withColumn("class", cls)
+            win = ["id", "window_start_ms"]
+            on_b = tagged.where(F.col("class") == ON_TIME).groupBy(*win).agg(
+                F.count(F.lit(1)).alias("on_b"))
+            late = tagged.where(F.col("class") == ACCEPTED_LATE).select(
+                *win, "seq", F.row_number().over(Window.partitionBy(*win).orderBy("seq")).alias("k_b"))
+            late_b = late.groupBy(*win).agg(F.count(F.lit(1)).alias("late_b"))
+            prev_state = spark.read.schema(FIRING_STATE_SCHEMA).parquet(prev_open_path) \
+                if prev_open_path else spark.createDataFrame([], FIRING_STATE_SCHEMA)
+            merged = (prev_state.join(on_b, win, "full_outer").join(late_b, win, "full_outer")
+                      .select(*win,
+                              (F.coalesce("on_n", F.lit(0)) + F.coalesce("on_b", F.lit(0))).alias("on_n"),
+                              F.coalesce("late_k", F.lit(0)).alias("prev_k"),
+                              (F.coalesce("late_k", F.lit(0)) + F.coalesce("late_b", F.lit(0))).alias("late_k"),
+                              F.coalesce("fired", F.lit(False)).alias("fired"))).persist()
+            late_firings = late.join(merged, win).select(
+                *win, (F.col("prev_k") + F.col("k_b")).alias("firing"),
+                (F.col("on_n") + F.col("prev_k") + F.col("k_b")).alias("n"))
+            batch_max = rows.agg(F.max("event_ms")).first()[0]
+            maxima = [m for m in (prev_max, batch_max) if m is not None]
+            new_max = max(maxima) if maxima else None
+            if new_max is None:
+                closing = F.lit(False)
+                expired = F.lit(False)
+            else:
+                wm_after = F.lit(new_max - lag)
+                end = F.col("window_start_ms") + F.lit(size_ms)
+                closing = end - 1 <= wm_after
+                expired = end - 1 + F.lit(lateness_ms) <= wm_after
+            first_firings = merged.where(~F.col("fired") & (F.col("on_n") > 0) & closing).select(
+                *win, F.lit(0).alias("firing"), F.col("on_n").alias("n"))
+            state = merged.where(~expired).select(
+                *win, "on_n", "late_k", (F.col("fired") | (closing & (F.col("on_n") > 0))).alias("fired"))
+            firings = first_firings.unionByName(late_firings)
+            too_late = tagged.where(F.col("class") == TOO_LATE).select("seq", "id", "ts", "vc")
+            publish_once(_firing_rows(firings, size_ms), paths["out"], staging)
+            publish_once(too_late, paths["late"], staging)
+            publish_once(state, paths["open"], staging)
+            publish_once(spark.createDataFrame([(new_max,)], PROGRESS_SCHEMA), paths["progress"], staging)
+            merged.unpersist()
+        finally:
+            rows.unpersist()
+
+    w = readings.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_window_firings(spark: SparkSession, out_path: str, state_path: str,
+                        size_ms: int = 10_000) -> DataFrame:
+    """Every firing emitted, plus the first firings a flush at end of input emits."""
+    if exists(spark, out_path):
+        emitted = spark.read.schema(FIRINGS_SCHEMA).parquet(out_path).select(
+            "id", "window_start", "window_end", "firing", "n")
+    else:
+        emitted = spark.createDataFrame([], FIRINGS_SCHEMA)
+    latest = latest_batch(spark, f"{state_path}/open", 1 << 62)
+    if latest is None:
+        return emitted
+    pending = spark.read.schema(FIRING_STATE_SCHEMA).parquet(latest).where(
+        ~F.col("fired") & (F.col("on_n") > 0)).select(
+        "id", "window_start_ms", F.lit(0).alias("firing"), F.col("on_n").alias("n"))
+    return emitted.unionByName(_firing_rows(pending, size_ms))
