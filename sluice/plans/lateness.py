@@ -223,13 +223,12 @@ def sensor_window_counts_lateness(spark: SparkSession, root: str, size_ms: int =
                                   lines: DataFrame | None = None) -> DataFrame:
     """Window counts that re-fire on accepted late rows (too-late rows diverted).
 
-    Without ``lines`` the job runs as two streams (line ingest, then
-    ``sluice.streaming.windows.window_firings_batches``); with a table of
-    lines it computes the same firings directly.
+    The lines are read by the stream ingest and the firings computed on the
+    landed table; :func:`streamed_window_firings` computes the same result
+    as a second stream, micro-batch by micro-batch, for feeds that keep
+    arriving.
     """
-    if lines is None:
-        return streamed_window_firings(spark, root, size_ms, delay_ms, lateness_ms)[0]
-    src = lines
+    src = lines if lines is not None else line_readings(spark, root)
     firings, _ = window_firings(src.select("seq", "id", "ts", "vc", "event_ms"),
                                 size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms,
                                 blocks=line_blocks(spark, root, lines))
@@ -240,9 +239,7 @@ def sensor_window_too_late(spark: SparkSession, root: str, size_ms: int = WINDOW
                            delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS_MS,
                            lines: DataFrame | None = None) -> DataFrame:
     """Side output of :func:`sensor_window_counts_lateness`: seq, id, ts, vc."""
-    if lines is None:
-        return streamed_window_firings(spark, root, size_ms, delay_ms, lateness_ms)[1]
-    src = lines
+    src = lines if lines is not None else line_readings(spark, root)
     _, too_late = window_firings(src.select("seq", "id", "ts", "vc", "event_ms"),
                                  size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms,
                                  blocks=line_blocks(spark, root, lines))

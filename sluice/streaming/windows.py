@@ -77,6 +77,8 @@ def window_counts_batches(readings: DataFrame, out_path: str, state_path: str, c
                 prev_open = spark.read.schema(OPEN_SCHEMA).parquet(prev_open_path)
                 counts = prev_open.unionByName(counts).groupBy("id", "window_start_ms").agg(
                     F.sum("n").alias("n"))
+            # one window table feeds two outputs: compute it once per batch
+            counts = counts.persist()
             batch_max = rows.agg(F.max("event_ms")).first()[0]
             maxima = [m for m in (prev_max, batch_max) if m is not None]
             new_max = max(maxima) if maxima else None
@@ -90,6 +92,7 @@ def window_counts_batches(readings: DataFrame, out_path: str, state_path: str, c
             publish_once(still_open, final_open, staging)
             progress = spark.createDataFrame([(new_max,)], PROGRESS_SCHEMA)
             publish_once(progress, final_progress, staging)
+            counts.unpersist()
         finally:
             rows.unpersist()
 
@@ -164,7 +167,8 @@ def window_firings_batches(readings: DataFrame, out_path: str, late_path: str, s
             windowed = with_tumbling_window(
                 marked.withColumn("wm", F.greatest(F.col("wm_before"), carried)), "event_ms", size_ms)
             cls = lateness_class("wm", "window_end_ms", lateness_ms)
-            tagged = windowed.withColumn("class", cls)
+            # the classified rows feed three outputs: classify once per batch
+            tagged = windowed.withColumn("class", cls).persist()
             win = ["id", "window_start_ms"]
             on_b = tagged.where(F.col("class") == ON_TIME).groupBy(*win).agg(
                 F.count(F.lit(1)).alias("on_b"))
@@ -204,6 +208,7 @@ def window_firings_batches(readings: DataFrame, out_path: str, late_path: str, s
             publish_once(state, paths["open"], staging)
             publish_once(spark.createDataFrame([(new_max,)], PROGRESS_SCHEMA), paths["progress"], staging)
             merged.unpersist()
+            tagged.unpersist()
         finally:
             rows.unpersist()
 

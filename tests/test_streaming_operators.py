@@ -252,3 +252,14 @@ def test_exact_window_firings_over_a_stream_equal_the_table_job(spark, data_dir)
     assert got == expected
     late = spark.read.schema("seq long, id string, ts long, vc int").parquet(f"{root}/late")
     assert sorted(tuple(r) for r in late.select("seq", "id", "ts", "vc").collect()) == expected_late
+
+
+def test_streamed_firings_job_equals_the_table_job(spark, data_dir):
+    from sluice.plans.lateness import (
+        sensor_window_counts_lateness, sensor_window_too_late, streamed_window_firings)
+    folder = f"{data_dir}/sf0.001"
+    firings, too_late = streamed_window_firings(spark, folder)
+    assert sorted(tuple(r) for r in firings.collect()) == \
+        sorted(tuple(r) for r in sensor_window_counts_lateness(spark, folder).collect())
+    assert sorted(tuple(r) for r in too_late.collect()) == \
+        sorted(tuple(r) for r in sensor_window_too_late(spark, folder).collect())
