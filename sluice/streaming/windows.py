@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators.eventtime import (
     ACCEPTED_LATE, ON_TIME, TOO_LATE, lateness_class, with_tumbling_window, with_watermark_columns)
+from sluice.operators.scan import blocks_for_range
 from sluice.streaming.publish import exists, latest_batch, publish_once
 
 OPEN_SCHEMA = "id string, window_start_ms bigint, n bigint"
@@ -67,7 +68,12 @@ def window_counts_batches(readings: DataFrame, out_path: str, state_path: str, c
             prev_max = row[0] if row else None
         rows = batch.select("seq", "id", F.col(event_ms).alias("event_ms")).persist()
         try:
-            marked = with_watermark_columns(rows, ["seq"], "event_ms", delay_ms, after=None)
+            # one pass for the scan's block sizes and the batch's largest event time
+            st = rows.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1)), F.max("event_ms")).first()
+            blocks = (0, 1) if st[2] == 0 else blocks_for_range(spark, int(st[0]), int(st[1]), int(st[2]))
+            batch_max = st[3]
+            marked = with_watermark_columns(rows, ["seq"], "event_ms", delay_ms, after=None,
+                                            blocks=blocks)
             carried = F.lit(prev_max - lag if prev_max is not None else None).cast("bigint")
             wm = F.greatest(F.col("wm_before"), carried)
             windowed = with_tumbling_window(marked.withColumn("wm", wm), "event_ms", size_ms)
@@ -79,7 +85,6 @@ def window_counts_batches(readings: DataFrame, out_path: str, state_path: str, c
                     F.sum("n").alias("n"))
             # one window table feeds two outputs: compute it once per batch
             counts = counts.persist()
-            batch_max = rows.agg(F.max("event_ms")).first()[0]
             maxima = [m for m in (prev_max, batch_max) if m is not None]
             new_max = max(maxima) if maxima else None
             if new_max is None:
