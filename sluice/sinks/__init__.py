@@ -1,0 +1 @@
+"""Writers: text renderings and hourly bucketed text files (batch and streaming)."""

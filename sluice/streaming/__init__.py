@@ -1,0 +1 @@
+"""Incremental jobs and streaming operators that checkpoint and resume."""
