@@ -64,9 +64,9 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getCheckpointDir()
     if not root:
-        spark.conf.set("spark.checkpoint.dir", fallback)
+        # the context's checkpoint dir serves both checkpoint() and checkpoint_root()
         spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
+        root = spark.sparkContext.getCheckpointDir() or fallback
     return root.rstrip("/")
 
 
