@@ -167,7 +167,12 @@ def window_firings_batches(readings: DataFrame, out_path: str, late_path: str, s
             prev_max = row[0] if row else None
         rows = batch.select("seq", "id", "ts", "vc", F.col(event_ms).alias("event_ms")).persist()
         try:
-            marked = with_watermark_columns(rows, ["seq"], "event_ms", delay_ms, after=None)
+            # one pass for the scan's block sizes and the batch's largest event time
+            st = rows.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1)), F.max("event_ms")).first()
+            blocks = (0, 1) if st[2] == 0 else blocks_for_range(spark, int(st[0]), int(st[1]), int(st[2]))
+            batch_max = st[3]
+            marked = with_watermark_columns(rows, ["seq"], "event_ms", delay_ms, after=None,
+                                            blocks=blocks)
             carried = F.lit(prev_max - lag if prev_max is not None else None).cast("bigint")
             windowed = with_tumbling_window(
                 marked.withColumn("wm", F.greatest(F.col("wm_before"), carried)), "event_ms", size_ms)
@@ -191,7 +196,6 @@ def window_firings_batches(readings: DataFrame, out_path: str, late_path: str, s
             late_firings = late.join(merged, win).select(
                 *win, (F.col("prev_k") + F.col("k_b")).alias("firing"),
                 (F.col("on_n") + F.col("prev_k") + F.col("k_b")).alias("n"))
-            batch_max = rows.agg(F.max("event_ms")).first()[0]
             maxima = [m for m in (prev_max, batch_max) if m is not None]
             new_max = max(maxima) if maxima else None
             if new_max is None:
