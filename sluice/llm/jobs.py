@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontaminate, language, lines, sentencepieces, simhash
+from sluice.llm import (
+    decontaminate, language, licenses, lines, packing, quality_rules, quality_score, sentencepieces, simhash, urls)
 from sluice.llm.columns import fold_of
 
 
@@ -43,3 +44,43 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of SentencePiece ids of every document, with digests of the ids and the decoded text."""
     return sentencepieces.round_trip_digests(documents(spark, tables_dir), sentencepieces.default_model())
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices and labels of every document."""
+    return documents(spark, tables_dir).select(
+        "doc_id", licenses.license_notices(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's counts and whether it passes the rules of its language and source."""
+    return quality_rules.adaptive_quality(documents(spark, tables_dir))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, from a model trained on two thirds of the labels."""
+    docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
+    held_out = fold_of(F.col("doc_id"), 3) == 1
+    model = quality_score.train_quality_model(docs, labels.filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score.quality_of(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+#: Verdicts on whole hosts and parts of them.
+URL_RULES = [
+    urls.Rule("org/", urls.ALLOW),
+    urls.Rule("example.org/es/", urls.BLOCK),
+    urls.Rule("example.org/en/1", urls.BLOCK),
+    urls.Rule("com/fr/", urls.ALLOW),
+    urls.Rule("com/de/", urls.BLOCK),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to allow or block the URL of every page."""
+    return urls.judge_urls(spark.read.parquet(f"{tables_dir}/pages.parquet"), URL_RULES)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as token ids, packed into sequences of 2,048."""
+    return packing.pack_documents(documents(spark, tables_dir), packing.default_ranks())

@@ -66,7 +66,7 @@ def remove_widespread_lines(
     shared = widespread_lines(docs, text=text, site=site, min_sites=min_sites)
     places = keyed.select(row_id, row_text, F.posexplode(F.transform(text_lines(F.col(text)), line_key)).alias("at", "line"))
     found = places.join(shared, "line").groupBy(row_id, row_text).agg(
-        F.array_sort(F.collect_set("at")).alias(hits))
+        F.sort_array(F.collect_set("at")).alias(hits))
     joined = keyed.join(found, [row_id, row_text], "left")
     lines = text_lines(F.col(text))
     # What lies between one shared line and the next stays.
