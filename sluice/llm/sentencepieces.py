@@ -103,6 +103,11 @@ class Normalizer:
         self.longest = max(map(len, self.rules), default=0)
         firsts = "".join(map(regex.escape, sorted({k[0] for k in self.rules})))
         self.starts = regex.compile(f"[{firsts}]") if firsts else None
+        self.marks_spaces_only = not self.rules and not self.squeeze and self.space == SPACE
+
+    def marked(self, text: str) -> str:
+        """The text with its spaces, and its beginning if the model wants that, marked."""
+        return (" " * (self.prefix and text != "") + text).replace(" ", self.space)
 
     def replaced(self, text: str) -> tuple[str, np.ndarray, np.ndarray]:
         """The text after the character map; the range of characters that each of its own stands for."""
@@ -132,9 +137,8 @@ class Normalizer:
             keep = np.flatnonzero(~(spaces & np.concatenate([[True], spaces[:-1]])))[:len(text)]
             starts, stops = starts[keep], stops[keep]
         if text and self.prefix:
-            text = " " + text
             starts, stops = np.concatenate([starts[:1], starts]), np.concatenate([starts[:1], stops])
-        text = text.replace(" ", self.space)
+        text = self.marked(text)
         if self.squeeze:  # the mark for a space counts as one here
             text = text.rstrip(self.space)
         return text, starts[:len(text)], stops[:len(text)]
@@ -152,7 +156,10 @@ class Codec:
         names = [self.library.id_to_piece(i) for i in range(self.library.vocab_size())]
         if not any(map(self.library.is_byte, range(len(names)))):
             raise ValueError("the model has no byte pieces, so unknown characters would be lost")
-        self.bytes_of = np.array([1 if self.library.is_byte(i) else len(n.encode()) for i, n in enumerate(names)])
+        in_bytes = [1 if self.library.is_byte(i) else len(n.encode()) for i, n in enumerate(names)]
+        self.bytes_of = np.array(in_bytes)
+        #: The same if each mark for a space stands for a plain space.
+        self.plain_bytes_of = self.bytes_of - [(len(SPACE.encode()) - 1) * n.count(SPACE) for n in names]
         #: Without pieces that run over a word's end, every word has the same pieces everywhere.
         self.by_word = not any(regex.search(f"[^{SPACE}]{SPACE}", n) for n in names)
         self.recent: dict[str, list[int]] = {}
@@ -178,6 +185,11 @@ class Codec:
         piece that holds a part of the replacement stands for all of them.
         """
         text = text or ""
+        if self.normalize.marks_spaces_only and SPACE not in text:
+            ids = self.ids(self.normalize.marked(text))
+            sizes = self.plain_bytes_of[np.array(ids, np.int32)]
+            ends = np.cumsum(sizes) - self.normalize.prefix
+            return ids, np.maximum(ends - sizes, 0).astype(np.int32), ends.astype(np.int32)
         normalized, starts, stops = self.normalize(text)
         ids = self.ids(normalized)
         if not ids:
