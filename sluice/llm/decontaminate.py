@@ -216,7 +216,7 @@ def benchmark_leaks(
 
     Columns: doc_id and item_id (bigint), ``passages`` found at least, ``edits``
     of the best one, and the range ``first_char`` to ``last_char`` (from 0) in
-    the document's text that the passages lie in. Documents without a passage
+    the document's text that the passages lie in, a few letters around included. Documents without a passage
     have no row. Null and empty texts hold nothing. Items that share a passage
     are reported by the smallest id that has it. Repeated documents give one row.
     """
@@ -259,7 +259,7 @@ def leaks_in(block: Block, texts: list[str | None]) -> Iterator[tuple[int, ...]]
         for k, (number, item) in enumerate(groups.T):
             own = members == k
             places, begin = parts[number][1], firsts[own] - starts[number]
-            ends = begin + block.lengths[owners[own]] - 1
+            ends = begin + block.lengths[owners[own]] + 2 * block.budgets.max()  # the band's last diagonal
             yield (run.start + int(number), int(item), len(np.unique(owners[own])), int(edits[own].min()),
                    int(places[max(0, begin.min())]), int(places[min(len(places) - 1, ends.max())]))
 
