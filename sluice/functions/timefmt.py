@@ -50,10 +50,20 @@ def window_start_ms(ms: str | Column, size_ms: int, offset_ms: int = 0) -> Colum
 
 
 def utc_text(ts: str | Column, pattern: str) -> Column:
-    """Format a timestamp in UTC whatever the session time zone."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                              _col(ts).cast("timestamp_ntz"))
-    return F.date_format(wall, pattern)
+    """A timestamp in UTC, whatever the session's time zone.
+
+    ``pattern`` is the beginning of :data:`MILLIS_PATTERN` down to some unit.
+    The clock time is counted from the epoch without a time zone, so the hours
+    that a zone skips or repeats when its clocks change come out right.
+    """
+    if not MILLIS_PATTERN.startswith(pattern):
+        raise ValueError(f"{pattern!r} is not the beginning of {MILLIS_PATTERN!r}")
+    micros = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(_col(ts))
+    wall = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + micros).cast("string")
+    # The text ends after the last digit of the fraction that is not zero.
+    whole, fraction = F.substring_index(wall, ".", 1), F.split_part(wall, F.lit("."), F.lit(2))
+    full = F.concat(whole, F.lit("."), F.rpad(fraction, 3, "0"))
+    return F.substring(full, F.lit(1), F.length(full) - F.lit(len(MILLIS_PATTERN) - len(pattern)))
 
 
 def utc_text_ms(ms: str | Column, pattern: str) -> Column:

@@ -47,19 +47,30 @@ def block_plan(df: DataFrame, on: str | Column, *,
                max_blocks: int = MAX_BLOCKS) -> tuple[int, int]:
     """``(low, width)`` of the blocks over the numeric column ``on``.
 
-    One aggregate job (min, max, count of a single column).  Aims for
-    ``rows_per_block`` rows per block, at least four blocks per core of the
-    cluster and at most ``max_blocks`` blocks.
+    One aggregate job over a single column.  Aims for ``rows_per_block`` rows
+    per block, at least four blocks per core of the cluster and at most
+    ``max_blocks`` blocks between the 1st and the 99th percentile.  Values
+    beyond those, such as times of a clock that was never set, fall into further
+    blocks of the same width, so they cannot stretch the blocks of the rest.
     """
-    c = _col(on)
-    row = df.agg(F.min(c).alias("lo"), F.max(c).alias("hi"),
-                 F.count(c).alias("n")).first()
-    if row is None or row["lo"] is None:
+    low, high, n = bulk_range(df, _col(on))
+    if not n:
         return 0, 1
-    return blocks_for_range(df.sparkSession, int(row["lo"]), int(row["hi"]), int(row["n"]),
+    return blocks_for_range(df.sparkSession, low, high, n,
                             rows_per_block=rows_per_block, max_blocks=max_blocks)
 
 
+def bulk_range(df: DataFrame, *values: Column) -> tuple[int, int, int]:
+    """Range that holds the 1st to 99th percentile of every value, and the number of rows."""
+    row = df.agg(F.count(values[0]).alias("n"), *[
+        F.percentile_approx(v, F.array(F.lit(0.01), F.lit(0.99)), F.lit(1000)).alias(f"q{i}")
+        for i, v in enumerate(values)]).first()
+    ranges = [row[f"q{i}"] for i in range(len(values)) if row[f"q{i}"]]
+    if not ranges:
+        return 0, 0, 0
+    return int(min(r[0] for r in ranges)), int(max(r[1] for r in ranges)), int(row["n"])
+
+
 def blocks_for_range(spark, lo: int, hi: int, n: int, *, rows_per_block: int = ROWS_PER_BLOCK,
                      max_blocks: int = MAX_BLOCKS) -> tuple[int, int]:
     """``(low, width)`` of blocks covering ``[lo, hi]`` for about ``n`` rows."""

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.eventtime import with_watermark_columns
-from sluice.operators.scan import blocks_for_range, neighbor, prefix_scan
+from sluice.operators.scan import block_plan, blocks_for_range, bulk_range, neighbor, prefix_scan
 
 
 def event_time_timer_firings(df: DataFrame, *, key: str, order: str, event_ms: str,
@@ -33,42 +33,41 @@ def event_time_timer_firings(df: DataFrame, *, key: str, order: str, event_ms: s
     Each row registers ``timer_ms`` (a Column over the row) for its key.
     The watermark after row ``j`` is the largest ``event_ms`` so far minus
     ``delay_ms`` minus 1.  A registration by row ``r`` fires after the first
-    row ``j >= r`` whose watermark reaches the timer, or at end of input
-    (``fired_seq`` null).  Registrations of one (key, timer) that fire
+    row, ``r`` or later, that raises the watermark to the timer or beyond it, or
+    at end of input (``fired_seq`` null).  A timer that is due already when it
+    is registered so waits for the next rise.  Registrations of one (key, timer) that fire
     together collapse to one firing.  Returns ``key``, ``timer_ms`` and
     ``fired_seq``.
     """
     marked = with_watermark_columns(df.select(key, order, event_ms), [order], event_ms,
                                     delay_ms, before="_wb", after="_wa", blocks=blocks)
-    regs = df.select(F.col(key).alias("_key"), F.col(order).alias("_reg_seq"),
-                     timer_ms.alias("_value"), F.lit(1).alias("_type"),
-                     F.lit(None).cast("bigint").alias("_point_seq"))
+    rises = F.col("_wb").isNull() | (F.col("_wa") > F.col("_wb"))
+    # the same blocks, read from the last row to the first
+    low, width = blocks or block_plan(df, order)
+    ahead = prefix_scan(marked.withColumn("_back", -F.col(order)), [], ["_back"],
+                        {"_next_rise": ("min", F.when(rises, F.col(order)))}, blocks=(-low, width))
+    regs = ahead.select(F.col(key).alias("_key"), F.col(order).alias("_reg_seq"),
+                        timer_ms.alias("_value"), F.lit(1).alias("_type"),
+                        F.lit(None).cast("bigint").alias("_point_seq"), "_next_rise")
     # only rows that raise the watermark can be the first to reach a timer
-    advances = marked.where(F.col("_wb").isNull() | (F.col("_wa") > F.col("_wb")))
+    advances = marked.where(rises)
     points = advances.select(F.lit(None).cast(dict(df.dtypes)[key]).alias("_key"),
                            F.lit(None).cast("bigint").alias("_reg_seq"),
                            F.col("_wa").alias("_value"), F.lit(0).alias("_type"),
-                           F.col(order).cast("bigint").alias("_point_seq"))
+                           F.col(order).cast("bigint").alias("_point_seq"),
+                           F.lit(None).cast("bigint").alias("_next_rise"))
     both = regs.unionByName(points).withColumn("_neg", -F.col("_value"))
-    # The values lie between the smallest and largest timer or watermark;
-    # size the blocks from the input, without running the watermark scan.
-    lag = delay_ms + 1
-    st = df.agg(F.min(timer_ms), F.max(timer_ms), F.min(event_ms), F.max(event_ms),
-                F.count(F.lit(1))).first()
-    if st[4] == 0:
-        value_blocks = (0, 1)
-    else:
-        lo_v = min(int(st[0]), int(st[2]) - lag)
-        hi_v = max(int(st[1]), int(st[3]) - lag)
-        value_blocks = blocks_for_range(df.sparkSession, -hi_v, -lo_v, 2 * int(st[4]))
+    # Size the blocks of timers and watermarks from the input, without running the watermark scan.
+    low, high, n = bulk_range(df, timer_ms, F.col(event_ms) - F.lit(delay_ms + 1))
+    value_blocks = blocks_for_range(df.sparkSession, -high, -low, 2 * n) if n else (0, 1)
     # Descending value, points before registrations on ties: the minimum
     # point seq seen so far is the first row whose watermark >= the timer.
     scanned = prefix_scan(both, [], ["_neg", "_type", "_point_seq", "_reg_seq"],
                           {"_first": ("min", F.col("_point_seq"))}, blocks=value_blocks)
     fired = (scanned.where(F.col("_type") == 1)
              .select(F.col("_key").alias(key), F.col("_value").alias("timer_ms"),
-                     F.when(F.col("_first").isNotNull(),
-                            F.greatest(F.col("_first"), F.col("_reg_seq"))).alias("fired_seq")))
+                     F.when(F.col("_first") >= F.col("_reg_seq"), F.col("_first"))
+                     .when(F.col("_first").isNotNull(), F.col("_next_rise")).alias("fired_seq")))
     return fired.dropDuplicates([key, "timer_ms", "fired_seq"])
 
 

@@ -10,7 +10,7 @@ arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.timefmt import MILLIS_PATTERN, millis_to_ts, utc_text_ms, window_start_ms
@@ -19,13 +19,7 @@ from sluice.operators.eventtime import (
     lateness_class, tick_progress, window_bounds, with_tumbling_window,
     with_watermark_columns)
 from sluice.operators.scan import block_plan
-from sluice.plans.common import readings, run_sensor_line_ingest, streamed_lines, with_line_event_ms
-from sluice.session import new_run_dir
-from sluice.streaming.jobs import ACCEPTED, LANDED_LINES_SCHEMA
-from sluice.streaming.publish import exists
-from sluice.streaming.windows import (
-    TOO_LATE_SCHEMA, read_window_counts, read_window_firings, window_counts_batches,
-    window_firings_batches)
+from sluice.plans.common import readings, streamed_lines, with_line_event_ms
 from sluice.sources.tables import read_table
 
 WINDOW_MS = 10_000
@@ -142,17 +136,8 @@ def line_blocks(spark: SparkSession, root: str, lines: DataFrame | None) -> tupl
 
 def sensor_window_counts(spark: SparkSession, root: str, size_ms: int = WINDOW_MS,
                          delay_ms: int = DELAY_MS, lines: DataFrame | None = None) -> DataFrame:
-    """Readings per sensor and event-time window; rows of closed windows dropped.
-
-    Without ``lines`` the job runs as two streams: the line ingest lands
-    parsed readings, and the exact windowed count reads them as a stream
-    (``sluice.streaming.windows``); windows still open at the end of the
-    input are flushed.  With ``lines`` (a table) it computes the same
-    result directly.
-    """
-    if lines is None:
-        return streamed_window_counts(spark, root, size_ms, delay_ms)
-    src = lines
+    """Readings per sensor and event-time window; rows of closed windows dropped."""
+    src = lines if lines is not None else line_readings(spark, root)
     out = event_time_windows(src.select("seq", "id", "event_ms"), order=["seq"],
                              event_ms="event_ms", delay_ms=delay_ms, size_ms=size_ms,
                              keys=["id"], aggs=[F.count(F.lit(1)).alias("n")],
@@ -160,36 +145,6 @@ def sensor_window_counts(spark: SparkSession, root: str, size_ms: int = WINDOW_M
     return out.select("id", *window_bounds(), "n")
 
 
-def streamed_window_counts(spark: SparkSession, root: str, size_ms: int = WINDOW_MS,
-                           delay_ms: int = DELAY_MS) -> DataFrame:
-    """The windowed count of sensor lines run end to end as streams."""
-    landed = run_sensor_line_ingest(spark, root)
-    run = new_run_dir(spark, "sensor_window_counts")
-    stream = (spark.readStream.schema(LANDED_LINES_SCHEMA).parquet(landed)
-              .where(F.col("status") == ACCEPTED).select("seq", "id", "ts"))
-    q = window_counts_batches(with_line_event_ms(stream), f"{run}/out", f"{run}/state",
-                              f"{run}/checkpoint", size_ms=size_ms, delay_ms=delay_ms)
-    q.awaitTermination()
-    return read_window_counts(spark, f"{run}/out", f"{run}/state", size_ms)
-
-
-def streamed_window_firings(spark: SparkSession, root: str, size_ms: int = WINDOW_MS,
-                            delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS_MS):
-    """``(firings, too_late_rows)`` of the allowed-lateness count run as streams."""
-    landed = run_sensor_line_ingest(spark, root)
-    run = new_run_dir(spark, "sensor_window_firings")
-    stream = (spark.readStream.schema(LANDED_LINES_SCHEMA).parquet(landed)
-              .where(F.col("status") == ACCEPTED).select("seq", "id", "ts", "vc"))
-    q = window_firings_batches(with_line_event_ms(stream), f"{run}/out", f"{run}/late",
-                               f"{run}/state", f"{run}/checkpoint", size_ms=size_ms,
-                               delay_ms=delay_ms, lateness_ms=lateness_ms)
-    q.awaitTermination()
-    firings = read_window_firings(spark, f"{run}/out", f"{run}/state", size_ms)
-    too_late = spark.read.schema(TOO_LATE_SCHEMA).parquet(f"{run}/late") \
-        if exists(spark, f"{run}/late") else spark.createDataFrame([], TOO_LATE_SCHEMA)
-    return firings, too_late.select("seq", "id", "ts", "vc")
-
-
 def window_firings(src: DataFrame, *, size_ms: int, delay_ms: int, lateness_ms: int,
                    blocks: tuple[int, int] | None = None):
     """Window firings with allowed lateness, and the too-late rows.
@@ -203,17 +158,13 @@ def window_firings(src: DataFrame, *, size_ms: int, delay_ms: int, lateness_ms:
         "event_ms", size_ms)
     m = m.withColumn("class", lateness_class("wm_before", "window_end_ms", lateness_ms))
     win = ["id", "window_start_ms", "window_end_ms"]
-    on_time = (m.where(F.col("class") == ON_TIME).groupBy(*win)
-               .agg(F.count(F.lit(1)).alias("n"))
-               .select(*win, F.lit(0).alias("firing"), "n"))
-    late = m.where(F.col("class") == ACCEPTED_LATE).select(*win, "seq")
-    k = F.row_number().over(Window.partitionBy(*win).orderBy("seq"))
-    counts = on_time.select(*win, F.col("n").alias("on_n"))
-    refire = (late.select(*win, k.alias("firing"))
-              .join(counts, on=win, how="left")
-              .select(*win, "firing",
-                      (F.coalesce(F.col("on_n"), F.lit(0)) + F.col("firing")).alias("n")))
-    firings = on_time.unionByName(refire)
+    counted = m.where(F.col("class") != TOO_LATE).groupBy(*win).agg(
+        F.count_if(F.col("class") == ON_TIME).alias("on_n"),
+        F.count_if(F.col("class") == ACCEPTED_LATE).alias("late_n"))
+    # a window without on-time rows has no firing 0
+    numbers = F.sequence(F.when(F.col("on_n") > 0, F.lit(0)).otherwise(F.lit(1)).cast("bigint"), F.col("late_n"))
+    firings = counted.select(*win, "on_n", F.explode(numbers).alias("firing")).select(
+        *win, F.col("firing").cast("int").alias("firing"), (F.col("on_n") + F.col("firing")).alias("n"))
     too_late = m.where(F.col("class") == TOO_LATE).drop("class")
     return firings, too_late
 
@@ -221,13 +172,7 @@ def window_firings(src: DataFrame, *, size_ms: int, delay_ms: int, lateness_ms:
 def sensor_window_counts_lateness(spark: SparkSession, root: str, size_ms: int = WINDOW_MS,
                                   delay_ms: int = DELAY_MS, lateness_ms: int = LATENESS_MS,
                                   lines: DataFrame | None = None) -> DataFrame:
-    """Window counts that re-fire on accepted late rows (too-late rows diverted).
-
-    The lines are read by the stream ingest and the firings computed on the
-    landed table; :func:`streamed_window_firings` computes the same result
-    as a second stream, micro-batch by micro-batch, for feeds that keep
-    arriving.
-    """
+    """Window counts that re-fire on accepted late rows (too-late rows diverted)."""
     src = lines if lines is not None else line_readings(spark, root)
     firings, _ = window_firings(src.select("seq", "id", "ts", "vc", "event_ms"),
                                 size_ms=size_ms, delay_ms=delay_ms, lateness_ms=lateness_ms,

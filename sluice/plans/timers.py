@@ -86,11 +86,14 @@ WHERE nxt > arrival_ts + INTERVAL {IDLE_MS} MILLISECOND
 # found with an as-of join on the (non-decreasing) watermark.
 KEYED_EVENT_TIMERS_SQL = f"""
 WITH p AS ({PARSED_LINES_SQL}),
-w AS (SELECT seq, max(e) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) - {DELAY_MS + 1} AS wa FROM p),
+m AS (SELECT seq, max(e) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) - {DELAY_MS + 1} AS wa FROM p),
+w AS (SELECT seq, wa, wa > coalesce(lag(wa) OVER (ORDER BY seq), wa - 1) AS rises FROM m),
+n AS (SELECT seq, min(CASE WHEN rises THEN seq END)
+        OVER (ORDER BY seq ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_rise FROM w),
 a AS (SELECT wa, min(seq) AS j FROM w GROUP BY wa),
 s AS (SELECT wa, min(j) OVER (ORDER BY wa DESC ROWS UNBOUNDED PRECEDING) AS j FROM a),
-r AS (SELECT id, seq, e + {TIMER_OFFSET_MS} AS t FROM p)
+r AS (SELECT id, seq, e + {TIMER_OFFSET_MS} AS t, next_rise FROM p JOIN n USING (seq))
 SELECT DISTINCT r.id, r.t AS timer_ms,
-       CASE WHEN s.j IS NULL THEN NULL ELSE greatest(s.j, r.seq) END AS fired_seq
+       CASE WHEN s.j >= r.seq THEN s.j WHEN s.j < r.seq THEN r.next_rise END AS fired_seq
 FROM r ASOF LEFT JOIN s ON s.wa >= r.t
 """

@@ -9,8 +9,9 @@ from sluice.functions.parsing import strict_int
 from sluice.operators.layout import key_layout, layout_by_value, with_partition_column
 from sluice.operators.lifecycle import AddOne, map_with_lifecycle as lifecycle_map
 from sluice.operators.routing import (
-    flat_map_values, merge_streams, route, side_outputs, split_by_predicates)
+    flat_map_values, merge_streams, route, split_by_predicates)
 from sluice.plans.common import readings
+from sluice.session import new_run_dir
 from sluice.sources.tables import read_table
 
 READING_COLS = ["seq", "id", "ts", "vc", "feed", "arrival_ts"]
@@ -59,14 +60,22 @@ def routed_readings(spark: SparkSession, root: str) -> DataFrame:
     return route(readings(spark, root).select("seq", "id", "ts", "vc"), sensor_routes())
 
 
-def sensor_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The side outputs ``s1`` and ``s2`` and the ``main`` output, separately."""
-    return side_outputs(routed_readings(spark, root), ["s1", "s2", "main"])
+def deliver_separately(df: DataFrame, by: str, path: str) -> None:
+    """Write the rows of each value of ``by`` to a folder of their own, ``path/<by>=<value>``."""
+    df.write.partitionBy(by).parquet(path)
+
+
+def read_output(spark: SparkSession, like: DataFrame, path: str) -> DataFrame:
+    """What :func:`deliver_separately` wrote, with the columns of ``like``."""
+    return spark.read.schema(like.schema).parquet(path).select(like.columns)
 
 
 def sensor_side_outputs(spark: SparkSession, root: str) -> DataFrame:
-    """Every reading with the one route it is delivered to."""
-    return routed_readings(spark, root)
+    """Readings delivered to an output per route, ``s1``, ``s2`` or ``main``, and read back."""
+    routed = routed_readings(spark, root)
+    path = new_run_dir(spark, "sensor_side_outputs")
+    deliver_separately(routed, "route", path)
+    return read_output(spark, routed, path)
 
 
 def parsed_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -100,16 +109,12 @@ def parity_branches() -> dict:
     return {"even": F.col("value") % 2 == 0, "odd": F.col("value") % 2 == 1}
 
 
-def even_odd_branches(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The even and odd branches as separate outputs."""
-    p = parsed_numbers(spark, root).select("seq", "value")
-    return {name: p.where(pred) for name, pred in parity_branches().items()}
-
-
 def even_odd_split(spark: SparkSession, root: str) -> DataFrame:
-    """Parsed numbers tagged with each branch they match (``%`` keeps the sign)."""
-    p = parsed_numbers(spark, root).select("seq", "value")
-    return split_by_predicates(p, parity_branches())
+    """Parsed numbers delivered to an output per branch that they match, and read back."""
+    tagged = split_by_predicates(parsed_numbers(spark, root).select("seq", "value"), parity_branches())
+    path = new_run_dir(spark, "even_odd_split")
+    deliver_separately(tagged, "branch", path)
+    return read_output(spark, tagged, path)
 
 
 def map_with_lifecycle(spark: SparkSession, root: str) -> DataFrame:

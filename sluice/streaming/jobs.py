@@ -5,8 +5,8 @@ through a sink that commits output together with source offsets, and keeps
 its state in the checkpoint folder.  Restarting with the same checkpoint
 neither loses nor repeats output:
 
-* file sinks commit each micro-batch in a metadata log, so a retried batch
-  replaces its own uncommitted files;
+* landing jobs append only rows that the table does not hold yet, so neither
+  a retried batch nor a copy that arrives much later lands twice;
 * Kafka sinks are at-least-once; every message carries a stable
   ``record_id`` header so readers can drop repeats;
 * JDBC appends run in ``foreachBatch``; a failed batch is retried by Spark.
@@ -17,18 +17,14 @@ or with a processing-time trigger to run continuously.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sluice.functions.parsing import (
-    decode_utf8, java_space_tokens, reject_reason, sensor_line_fields, valid_utf8)
+    decode_utf8, reject_reason, sensor_line_fields, valid_utf8)
 from sluice.functions.timefmt import HOUR_BUCKET_PATTERN, utc_text
+from sluice.streaming.publish import append_new, make_folder
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
@@ -47,18 +43,16 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def distinct_arrivals(lines: DataFrame, key: list[str], dedupe_delay: str | None = None,
-                      time_col: str | None = None) -> DataFrame:
-    """Drop rows repeated whole by a feed that captured them twice.
+def land_once(rows: DataFrame, out_path: str, checkpoint: str, key: list[str], *, number: str,
+              partition_by: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream to a Parquet table, each ``key`` once however often it arrives."""
+    make_folder(rows.sparkSession, out_path)
 
-    Without ``dedupe_delay`` the state keeps every key seen (exact).  With
-    it, copies are matched within that much of ``time_col`` and older state
-    is evicted; a first copy arriving later than the delay is dropped as
-    late, so pick a delay beyond any redelivery.
-    """
-    if dedupe_delay and time_col:
-        return lines.withWatermark(time_col, dedupe_delay).dropDuplicatesWithinWatermark(key)
-    return lines.dropDuplicates(key)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_new(batch, out_path, key, number=number, partition_by=[partition_by])
+
+    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(w, trigger).start()
 
 
 def tag_sensor_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
@@ -71,19 +65,16 @@ def tag_sensor_lines(lines: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def ingest_sensor_lines_stream(lines: DataFrame, out_path: str, checkpoint: str, *,
-                               dedupe_delay: str | None = None,
                                trigger: dict | None = None) -> StreamingQuery:
     """Parse a stream of sensor lines into readings and a quarantine.
 
-    One file sink partitioned by ``status``: ``status=accepted`` is the
-    readings table, ``status=quarantine`` holds rejected lines with their
-    ``seq``, raw ``value`` and ``reason``.
+    One table partitioned by ``status``: ``status=accepted`` is the readings
+    table, ``status=quarantine`` holds rejected lines with their ``seq``, raw
+    ``value`` and ``reason``.  A ``seq`` that was captured again lands once.
     """
-    deduped = distinct_arrivals(lines, ["seq"], dedupe_delay, "arrival_ts")
-    tagged = tag_sensor_lines(deduped, ["seq", "feed", "arrival_ts"])
-    w = (tagged.writeStream.format("parquet").partitionBy("status")
-         .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(w, trigger).start(out_path)
+    tagged = tag_sensor_lines(lines, ["seq", "feed", "arrival_ts"])
+    return land_once(tagged, out_path, checkpoint, ["seq"], number="seq", partition_by="status",
+                     trigger=trigger)
 
 
 def tag_kafka_readings(records: DataFrame) -> DataFrame:
@@ -108,23 +99,18 @@ def tag_kafka_readings(records: DataFrame) -> DataFrame:
 def kafka_readings_stream(records: DataFrame, out_path: str, checkpoint: str, *,
                           topic: str = "ws", trigger: dict | None = None) -> StreamingQuery:
     """Land a Kafka topic of ``id,ts,vc`` values as readings plus a quarantine."""
-    r = records.where(F.col("topic") == F.lit(topic)).dropDuplicates(
-        ["topic", "partition", "offset"])
-    tagged = tag_kafka_readings(r)
-    w = (tagged.writeStream.format("parquet").partitionBy("status")
-         .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(w, trigger).start(out_path)
+    tagged = tag_kafka_readings(records.where(F.col("topic") == F.lit(topic)))
+    return land_once(tagged, out_path, checkpoint, ["partition", "offset"], number="offset",
+                     partition_by="status", trigger=trigger)
 
 
 def archive_records_stream(records: DataFrame, out_path: str, checkpoint: str, *,
                            trigger: dict | None = None) -> StreamingQuery:
     """Archive Kafka records once each into hourly folders of record time (UTC)."""
-    r = records.dropDuplicates(["topic", "partition", "offset"])
-    out = r.select("topic", "partition", "offset", "timestamp", "key", "value",
+    out = records.select("topic", "partition", "offset", "timestamp", "key", "value",
                    utc_text("timestamp", HOUR_BUCKET_PATTERN).alias("bucket"))
-    w = (out.writeStream.format("parquet").partitionBy("bucket")
-         .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(w, trigger).start(out_path)
+    return land_once(out, out_path, checkpoint, ["topic", "partition", "offset"], number="offset",
+                     partition_by="bucket", trigger=trigger)
 
 
 def kafka_messages(lines: DataFrame, topic: str, *, keyed: bool,
@@ -149,11 +135,14 @@ def export_lines_stream(lines: DataFrame, checkpoint: str, *, topic: str = "ws",
                         log_path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Forward every line to a Kafka topic, at least once, with a stable record id.
 
+    A line that the feed captured twice is sent twice under one id, and readers
+    drop it as they drop any repeat.
+
     With ``kafka_options`` (``kafka.bootstrap.servers`` ...) the messages go
     to Kafka; with ``log_path`` the same message rows are appended to a
     Parquet log, which stands in for the topic where no broker is reachable.
     """
-    msgs = kafka_messages(lines.dropDuplicates(["seq"]), topic, keyed=keyed)
+    msgs = kafka_messages(lines, topic, keyed=keyed)
     if kafka_options:
         w = msgs.drop("record_id").writeStream.format("kafka")
         for k, v in kafka_options.items():
@@ -193,34 +182,3 @@ def jdbc_append_stream(readings: DataFrame, url: str, table: str, checkpoint: st
 
     w = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger or {"processingTime": "3 seconds"}).start()
-
-
-WORD_STATE = T.StructType([T.StructField("count", T.LongType())])
-WORD_OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("pos", T.IntegerType()),
-                         T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
-
-
-def _count_words(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState):
-    seen = state.get[0] if state.exists else 0
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
-    n = seen + pd.RangeIndex(1, len(rows) + 1).to_numpy()
-    state.update((int(seen + len(rows)),))
-    yield pd.DataFrame({"seq": rows["seq"].astype("int64"), "pos": rows["pos"].astype("int32"),
-                        "word": rows["word"], "n": n.astype("int64")})
-
-
-def running_word_count_stream(lines: DataFrame, out_path: str, checkpoint: str, *,
-                              trigger: dict | None = None) -> StreamingQuery:
-    """Running count of every word across micro-batches, kept in keyed state.
-
-    Lines (``seq, value``) must arrive in ``seq`` order across
-    micro-batches; within one, each word's tokens are ordered by
-    ``(seq, pos)`` before counting.  Counts live in the state store and are
-    checkpointed with the output, so a restart continues the counts.
-    """
-    toks = lines.select("seq", F.posexplode(java_space_tokens("value")).alias("pos", "word"))
-    counted = toks.groupBy("word").applyInPandasWithState(
-        _count_words, WORD_OUT, WORD_STATE, "append", GroupStateTimeout.NoTimeout)
-    w = (counted.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .outputMode("append"))
-    return _trigger(w, trigger).start(out_path)

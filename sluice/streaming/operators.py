@@ -59,18 +59,6 @@ def window_aggregate_stream(events: DataFrame, keys: Sequence[str], time_col: st
                       *[c for c in out.columns if c not in (*keys, "w")])
 
 
-def session_aggregate_stream(events: DataFrame, keys: Sequence[str], time_col: str, gap: str,
-                             delay: str, aggs: Sequence[Column]) -> DataFrame:
-    """Per-key sessions split by ``gap`` of silence; emitted once closed."""
-    out = (events.withWatermark(time_col, delay)
-           .groupBy(*keys, F.session_window(time_col, gap).alias("s")).agg(*aggs))
-    return out.select(*keys, F.col("s.start").alias("session_start"),
-                      F.col("s.end").alias("session_end"),
-                      *[c for c in out.columns if c not in (*keys, "s")])
-
-
-# -- joins ----------------------------------------------------------------------
-
 def window_join_stream(left: DataFrame, right: DataFrame, keys: Sequence[str], left_time: str,
                        right_time: str, size_ms: int, delay: str) -> DataFrame:
     """Pairs with equal keys in the same tumbling window of ``size_ms``.
@@ -254,55 +242,6 @@ def event_time_timer_stream(events: DataFrame, key: str, time_col: str, delay: s
                                         outputMode="Append", timeMode="EventTime"))
 
 
-class SilenceAlerts(StatefulProcessor):
-    """Each row deletes the key's pending timer and registers one ``timeout_ms`` later."""
-
-    def __init__(self, timeout_ms: int):
-        self.timeout_ms = timeout_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.last = handle.getValueState("last", "seq long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        last = None
-        for pdf in rows:
-            m = int(pdf["seq"].max())
-            last = m if last is None else max(last, m)
-        for t in list(self.handle.listTimers()):
-            self.handle.deleteTimer(t)
-        self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.timeout_ms)
-        self.last.update((last,))
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        last = self.last.get()
-        yield pd.DataFrame({"id": [key[0]], "last_seq": [last[0] if last else None],
-                            "alert_ms": [expiredTimerInfo.getExpiryTimeInMs()]})
-
-    def close(self) -> None:
-        pass
-
-
-def silence_alert_stream(events: DataFrame, key: str, timeout_ms: int) -> DataFrame:
-    """Alerts for keys that sent nothing for ``timeout_ms`` of processing time."""
-    _use_rocksdb(events)
-    return (events.groupBy(key)
-            .transformWithStateInPandas(statefulProcessor=SilenceAlerts(timeout_ms),
-                                        outputStructType="id string, last_seq long, alert_ms long",
-                                        outputMode="Append", timeMode="ProcessingTime"))
-
-
-def merged_feed_watermark(feeds: Sequence[DataFrame], time_col: str, delay: str) -> DataFrame:
-    """Merge feeds before one watermark, so a silent feed cannot hold event time back."""
-    out = feeds[0]
-    for f in feeds[1:]:
-        out = out.unionByName(f)
-    return out.withWatermark(time_col, delay)
-
-
-# -- late rows as a side output ----------------------------------------------------
-
 LATE_OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
                          T.StructField("event_ms", T.LongType()), T.StructField("wm_before", T.LongType()),
                          T.StructField("window_start_ms", T.LongType()),

@@ -1,15 +1,21 @@
 """Publishing per-batch outputs exactly once.
 
 A micro-batch that is replayed after a failure must not publish twice.
-Outputs are written to a fresh staging folder and renamed to a path named
-by the batch id; the rename happens only if that path does not exist yet.
+:func:`append_new` leaves out the rows that are in the table already, whether
+an earlier batch or an interrupted run of the same one wrote them.
+:func:`publish_once` writes to a fresh staging folder and renames it to a path
+named by the batch id, unless that path exists; this needs a file system with
+atomic renames, such as HDFS.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -23,6 +29,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p, _ = _fs(spark, path)
+    fs.mkdirs(p)
+
+
+def append_new(batch: DataFrame, path: str, key: Sequence[str], *, number: str,
+               partition_by: Sequence[str] = ()) -> None:
+    """Append the rows of a micro-batch whose ``key`` the table at ``path`` does not hold yet.
+
+    Only the part of the table is read whose ``number``, a column of the key,
+    lies in the batch's range; Parquet keeps the smallest and largest value of
+    every row group, so the rest is skipped.  No state outlives the batch, and a
+    copy is found however much later it arrives.
+    """
+    spark = batch.sparkSession
+    low, high = batch.agg(F.min(number), F.max(number)).first()
+    if low is None:
+        return
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema if f.name in key)
+    landed = spark.read.schema(schema).parquet(path).where(F.col(number).between(low, high))
+    fresh = batch.dropDuplicates(list(key)).join(landed.select(*key), on=list(key), how="left_anti")
+    fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
 def publish_once(df: DataFrame, final: str, staging_root: str) -> None:
     """Write ``df`` to ``final`` atomically, unless ``final`` already exists."""
     spark = df.sparkSession
@@ -35,18 +65,3 @@ def publish_once(df: DataFrame, final: str, staging_root: str) -> None:
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst) and not fs.exists(dst):
         raise OSError(f"could not publish {final}")
-
-
-def latest_batch(spark: SparkSession, folder: str, before: int) -> str | None:
-    """Path of the ``batch_id=N`` folder with the largest ``N < before``, if any."""
-    if not exists(spark, folder):
-        return None
-    fs, p, _ = _fs(spark, folder)
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("batch_id="):
-            n = int(name.split("=", 1)[1])
-            if n < before:
-                ids.append(n)
-    return f"{folder}/batch_id={max(ids)}" if ids else None

@@ -5,7 +5,8 @@ is still spread over many tasks), offset by the per-word totals of all
 earlier batches, and published under its batch id:
 
 * ``<out>/batch_id=N``    the token rows of batch N with their running counts;
-* ``<state>/batch_id=N``  per-word totals after batch N.
+* ``<state>/batch_id=N``  the totals after batch N of the words in it; the
+  largest total of a word is its current one.
 
 Both are written to a fresh staging folder and renamed into place only if
 batch N has not been published yet.  A batch replayed after a failure
@@ -15,19 +16,27 @@ replays change nothing: the output holds every token exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.functions.parsing import java_space_tokens
 from sluice.operators.running import running_count
-from sluice.streaming.publish import exists, latest_batch, publish_once
+from sluice.streaming.publish import exists, publish_once
 
-TOTALS_SCHEMA = "word string, total bigint"
+TOTALS_SCHEMA = "word string, total bigint, batch_id bigint"
+
+
+def earlier_totals(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame | None:
+    """Every word's total before the batch; None if no batch came before."""
+    if not exists(spark, state_path):
+        return None
+    written = spark.read.schema(TOTALS_SCHEMA).parquet(state_path).where(F.col("batch_id") < batch_id)
+    return written.groupBy("word").agg(F.max("total").alias("total"))
 
 
 def count_batch(tokens: DataFrame, totals: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Running counts of one batch's tokens and the totals after it."""
+    """Running counts of one batch's tokens, and the totals of its words after it."""
     counted = running_count(tokens, ["word"], ["seq", "pos"], out="n_batch")
     batch_totals = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("batch_total"))
     if totals is None:
@@ -36,9 +45,8 @@ def count_batch(tokens: DataFrame, totals: DataFrame | None) -> tuple[DataFrame,
         return rows, new_totals
     rows = counted.join(totals, "word", "left").select(
         "seq", "pos", "word", (F.col("n_batch") + F.coalesce(F.col("total"), F.lit(0))).alias("n"))
-    new_totals = totals.join(batch_totals, "word", "full_outer").select(
-        "word", (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("batch_total"), F.lit(0)))
-        .alias("total"))
+    new_totals = batch_totals.join(totals, "word", "left").select(
+        "word", (F.coalesce(F.col("total"), F.lit(0)) + F.col("batch_total")).alias("total"))
     return rows, new_totals
 
 
@@ -60,8 +68,7 @@ def running_word_count_batches(lines: DataFrame, out_path: str, state_path: str,
         toks = batch.select("seq", F.posexplode(java_space_tokens("value")).alias("pos", "word"))
         toks = toks.persist()
         try:
-            prev = latest_batch(spark, state_path, batch_id)
-            totals = spark.read.schema(TOTALS_SCHEMA).parquet(prev) if prev else None
+            totals = earlier_totals(spark, state_path, batch_id)
             rows, new_totals = count_batch(toks, totals)
             publish_once(rows, final_out, staging)
             publish_once(new_totals, final_state, staging)

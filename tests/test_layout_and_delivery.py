@@ -135,11 +135,11 @@ def test_line_ingest_resumes_and_drops_copies_across_restarts(spark):
     feed = f"{root}/feed"
     os.makedirs(feed)
     t = pd.Timestamp("2026-03-02 00:00:00", tz="UTC")
-    # made-up feed lines for the test; seq 2 is captured twice, in both files
+    # made-up feed lines for the test; seq 2 is captured twice, in both files, and seq 0 arrives late
     one = pd.DataFrame({"seq": [1, 2, 3], "feed": [0, 0, 1], "arrival_ts": [t] * 3,
                         "value": ["s1,1,10", "s2,2,20", "bad line"]})
-    two = pd.DataFrame({"seq": [2, 4], "feed": [0, 1], "arrival_ts": [t] * 2,
-                        "value": ["s2,2,20", "s1,4,+5"]})
+    two = pd.DataFrame({"seq": [2, 4, 0], "feed": [0, 1, 1], "arrival_ts": [t] * 3,
+                        "value": ["s2,2,20", "s1,4,+5", "s3,1,1"]})
     one.astype({"feed": "int32", "arrival_ts": "datetime64[us, UTC]"}).to_parquet(f"{feed}/a.parquet", index=False)
 
     def run():
@@ -152,7 +152,7 @@ def test_line_ingest_resumes_and_drops_copies_across_restarts(spark):
     run()
     landed = spark.read.parquet(f"{root}/out")
     got = sorted((r.seq, r.status) for r in landed.select("seq", "status").collect())
-    assert got == [(1, "accepted"), (2, "accepted"), (3, "quarantine"), (4, "accepted")]
+    assert got == [(0, "accepted"), (1, "accepted"), (2, "accepted"), (3, "quarantine"), (4, "accepted")]
 
 
 def test_hourly_text_stream_writes_each_line_once(spark):

@@ -190,76 +190,3 @@ def test_rate_sequence_emits_each_index_once(spark):
         q.stop()
     values = sorted(r.value for r in spark.table(name).collect())
     assert values == sorted(f"number:{i}" for i in range(10))
-
-
-def test_exact_window_counts_over_a_stream_equal_the_table_job(spark, data_dir):
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    from sluice.plans.common import parsed_lines, with_line_event_ms
-    from sluice.plans.lateness import sensor_window_counts
-    from sluice.streaming.windows import read_window_counts, window_counts_batches
-
-    lines = with_line_event_ms(parsed_lines(spark, f"{data_dir}/odd")).select("seq", "id", "event_ms")
-    expected = sorted(tuple(r) for r in sensor_window_counts(spark, "unused", lines=lines).collect())
-    pdf = lines.toPandas().sort_values("seq")
-    root = tempfile.mkdtemp(prefix="exact-windows-", dir="/tmp")
-    feed = f"{root}/feed"
-    os.makedirs(feed)
-    schema = pa.schema([("seq", pa.int64()), ("id", pa.string()), ("event_ms", pa.int64())])
-    cuts = [0, len(pdf) // 5, len(pdf) // 2, len(pdf) * 4 // 5, len(pdf)]
-    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        path = f"{feed}/part-{i:05d}.parquet"
-        pq.write_table(pa.Table.from_pandas(pdf.iloc[a:b], schema=schema, preserve_index=False), path)
-        os.utime(path, (1_000_000 + i, 1_000_000 + i))
-    stream = spark.readStream.schema("seq long, id string, event_ms long") \
-        .option("maxFilesPerTrigger", 1).parquet(feed)
-    window_counts_batches(stream, f"{root}/out", f"{root}/state", f"{root}/ckpt").awaitTermination()
-    got = sorted(tuple(r) for r in read_window_counts(spark, f"{root}/out", f"{root}/state").collect())
-    assert got == expected
-
-
-def test_exact_window_firings_over_a_stream_equal_the_table_job(spark, data_dir):
-    import pyarrow as pa
-    import pyarrow.parquet as pq
-
-    from sluice.plans.common import parsed_lines, with_line_event_ms
-    from sluice.plans.lateness import sensor_window_counts_lateness, sensor_window_too_late
-    from sluice.streaming.windows import read_window_firings, window_firings_batches
-
-    lines = with_line_event_ms(parsed_lines(spark, f"{data_dir}/odd")).select(
-        "seq", "id", "ts", "vc", "event_ms")
-    expected = sorted(tuple(r) for r in
-                      sensor_window_counts_lateness(spark, "unused", lines=lines).collect())
-    expected_late = sorted(tuple(r) for r in sensor_window_too_late(spark, "unused", lines=lines).collect())
-    assert any(r[3] > 0 for r in expected) and expected_late  # late firings and too-late rows occur
-    pdf = lines.toPandas().sort_values("seq")
-    root = tempfile.mkdtemp(prefix="exact-firings-", dir="/tmp")
-    feed = f"{root}/feed"
-    os.makedirs(feed)
-    schema = pa.schema([("seq", pa.int64()), ("id", pa.string()), ("ts", pa.int64()),
-                        ("vc", pa.int32()), ("event_ms", pa.int64())])
-    cuts = [0, len(pdf) // 7, len(pdf) // 3, len(pdf) // 2, len(pdf) * 5 // 6, len(pdf)]
-    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        path = f"{feed}/part-{i:05d}.parquet"
-        pq.write_table(pa.Table.from_pandas(pdf.iloc[a:b], schema=schema, preserve_index=False), path)
-        os.utime(path, (1_000_000 + i, 1_000_000 + i))
-    stream = spark.readStream.schema("seq long, id string, ts long, vc int, event_ms long") \
-        .option("maxFilesPerTrigger", 1).parquet(feed)
-    window_firings_batches(stream, f"{root}/out", f"{root}/late", f"{root}/state",
-                           f"{root}/ckpt").awaitTermination()
-    got = sorted(tuple(r) for r in read_window_firings(spark, f"{root}/out", f"{root}/state").collect())
-    assert got == expected
-    late = spark.read.schema("seq long, id string, ts long, vc int").parquet(f"{root}/late")
-    assert sorted(tuple(r) for r in late.select("seq", "id", "ts", "vc").collect()) == expected_late
-
-
-def test_streamed_firings_job_equals_the_table_job(spark, data_dir):
-    from sluice.plans.lateness import (
-        sensor_window_counts_lateness, sensor_window_too_late, streamed_window_firings)
-    folder = f"{data_dir}/sf0.001"
-    firings, too_late = streamed_window_firings(spark, folder)
-    assert sorted(tuple(r) for r in firings.collect()) == \
-        sorted(tuple(r) for r in sensor_window_counts_lateness(spark, folder).collect())
-    assert sorted(tuple(r) for r in too_late.collect()) == \
-        sorted(tuple(r) for r in sensor_window_too_late(spark, folder).collect())
