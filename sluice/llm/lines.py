@@ -43,7 +43,8 @@ def widespread_lines(docs: DataFrame, *, text: str = "text", site: str = "source
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites")
     ).filter(F.col("sites") >= min_sites * (1 - NEAR)).checkpoint()
     unsure = spread.filter(F.col("sites") <= min_sites * (1 + NEAR)).select("line")
-    exact = seen.join(unsure, "line", "left_semi").distinct().groupBy("line").agg(
+    # Distinct pairs first: a line on millions of pages is then one row for each of its sites and tasks.
+    exact = seen.distinct().join(unsure, "line", "left_semi").groupBy("line").agg(
         F.count("*").alias("sites")).filter(F.col("sites") >= min_sites)
     return spread.filter(F.col("sites") > min_sites * (1 + NEAR)).union(exact).select("line")
 
