@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from sluice.plans import (
-    delivery, joins, kafka, lateness, layout, running, timers, transforms, windows, wordcount)
+    delivery, joins, kafka, lateness, layout, levels, running, timers, transforms, windows, wordcount)
 
 _MODULES = [lateness, running, wordcount, windows, transforms, layout, joins, timers, kafka,
-            delivery]
+            delivery, levels]
 
 # Public job functions taking (spark, tables_dir) in the plan modules.
 JOB_NAMES = [
@@ -29,7 +29,9 @@ JOB_NAMES = [
     "kafka_ingest_lines", "kafka_window_counts", "kafka_ingest_readings",
     "kafka_quarantined_records", "kafka_archive_hourly", "kafka_export_lines",
     "kafka_export_keyed", "ingest_sensor_lines", "quarantined_sensor_lines",
-    "hourly_reading_files", "jdbc_export_readings",
+    "hourly_reading_files", "jdbc_export_readings", "current_sensor_levels",
+    "level_jump_alerts", "highest_levels_by_window", "readings_with_last_marker",
+    "window_count_corrections",
 ]
 
 

@@ -1,6 +1,6 @@
-"""Stream joins in time: window joins and interval joins.
+"""Stream joins in time: window joins, interval joins and the last row before a time.
 
-Both are inner equi-joins on a key plus a time condition.  Joining on the
+The first two are inner equi-joins on a key plus a time condition.  Joining on the
 key alone would send every row of a hot key to one task and compare all its
 pairs; instead a time bucket becomes part of the join key:
 
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.timefmt import window_start_ms
+from sluice.operators.scan import prefix_scan
 
 
 def window_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ms: str,
@@ -58,3 +59,20 @@ def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_m
     joined = lb.join(rb, on=cond, how="inner")
     return joined.select(*[lcol(c) for c in left.columns],
                          *[rcol(c) for c in right.columns if c not in keys])
+
+
+def last_before_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, order: str,
+                     cols: Sequence[str], prefix: str) -> DataFrame:
+    """Every left row with the newest right row of its key at or before its ``time``.
+
+    Among right rows of one time the one with the highest ``order`` counts. Both
+    sides have ``keys``, ``time`` and ``order``. Adds ``<prefix><col>`` for each
+    of ``cols``, null where no right row is old enough. Both sides are scanned
+    as one sequence, so old matches cost no more than new ones.
+    """
+    found = F.struct(time, order, *[F.col(c) for c in cols if c not in (time, order)])
+    both = left.withColumn("_side", F.lit(1)).unionByName(
+        right.select(*keys, time, order, F.lit(0).alias("_side"), found.alias("_r")), allowMissingColumns=True)
+    scanned = prefix_scan(both, keys, [time, "_side", order], {"_last": ("max", F.col("_r"))})
+    return scanned.where(F.col("_side") == 1).select(
+        *left.columns, *[F.col("_last")[c].alias(f"{prefix}{c}") for c in cols])

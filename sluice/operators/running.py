@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.scan import prefix_scan
 
+# Rows of a key that one sliding sum task holds together; far more than any window's size.
+STRETCH_ROWS = 100_000
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -87,21 +90,16 @@ def sliding_count_windows(df: DataFrame, keys: Sequence[str], order_col: str,
                           value: str, size: int, slide: int) -> DataFrame:
     """At every ``slide``-th row of a key, the sum over its last ``size`` rows.
 
-    Sums come from running totals: ``S(i) - S(i - size)``, looked up with an
-    equi-join on ``(key, row number)`` so a hot key stays spread out.  Adds
-    ``n`` (rows summed) and ``vc_sum`` (null if all summed values are null).
+    A key's numbered rows are cut into stretches, and the last rows of each are
+    copied to the next one, so every sum finds its rows in one stretch and a hot
+    key stays spread out.  Adds ``n`` (rows summed) and ``vc_sum`` (null if all
+    summed values are null).
     """
-    v = F.col(value).cast("bigint")
-    scanned = prefix_scan(df, keys, [order_col], {
-        "_rn": ("count", F.lit(1)),
-        "_s": ("sum", F.coalesce(v, F.lit(0))),
-        "_c": ("count", v)})
-    fire = scanned.where(F.col("_rn") % slide == 0)
-    back = scanned.select(*keys, (F.col("_rn") + F.lit(size)).alias("_rn"),
-                          F.col("_s").alias("_s0"), F.col("_c").alias("_c0"))
-    joined = fire.join(back, on=[*keys, "_rn"], how="left")
-    s = F.col("_s") - F.coalesce(F.col("_s0"), F.lit(0))
-    c = F.col("_c") - F.coalesce(F.col("_c0"), F.lit(0))
-    return joined.select(*[F.col(k) for k in df.columns],
-                         F.least(F.col("_rn"), F.lit(size)).cast("int").alias("n"),
-                         F.when(c > 0, s).alias("vc_sum"))
+    at = F.col("_rn") - 1
+    own = F.floor(at / STRETCH_ROWS)
+    numbered = running_count(df, keys, [order_col], out="_rn").withColumns({
+        "_own": own, "_in": F.explode(F.array_distinct(F.array(own, F.floor((at + size - 1) / STRETCH_ROWS))))})
+    last = Window.partitionBy(*keys, "_in").orderBy("_rn").rowsBetween(1 - size, Window.currentRow)
+    summed = numbered.withColumn("vc_sum", F.sum(F.col(value).cast("bigint")).over(last))
+    return summed.where((F.col("_in") == F.col("_own")) & (F.col("_rn") % slide == 0)).select(
+        *df.columns, F.least(F.col("_rn"), F.lit(size)).cast("int").alias("n"), "vc_sum")

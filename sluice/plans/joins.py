@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.timefmt import millis_to_ts
-from sluice.operators.joins import interval_join, window_join
+from sluice.operators.joins import interval_join, last_before_join, window_join
 from sluice.operators.scan import prefix_scan
 from sluice.plans.common import readings
+from sluice.session import new_run_dir
 from sluice.sources.tables import read_table
 
 JOIN_WINDOW_MS = 5_000
@@ -45,6 +46,14 @@ def interval_join_markers(spark: SparkSession, root: str,
                          -bound_ms, bound_ms).select(*PAIR_COLS)
 
 
+def readings_with_last_marker(spark: SparkSession, root: str) -> DataFrame:
+    """Every reading with the sensor's marker that was in force at its event time."""
+    left = readings(spark, root).select("seq", "id", "ts", "vc")
+    right = read_table(spark, root, "markers").select("seq", "id", "ts", "payload")
+    found = last_before_join(left, right, ["id"], "ts", "seq", ["seq", "ts", "payload"], "marker_")
+    return found.withColumnRenamed("marker_payload", "payload")
+
+
 def joint_watermark_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Readings (side 0) and markers (side 1) in one arrival order, flagged late.
 
@@ -68,8 +77,15 @@ def joint_watermark_lateness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def interval_join_with_late(spark: SparkSession, root: str, bound_ms: int = BOUND_MS):
-    """``(pairs, left_late, right_late)`` of the late-aware interval join."""
+    """``(pairs, left_late, right_late)`` of the late-aware interval join.
+
+    The flagged rows are stored once, late ones of each side in a folder of
+    their own, and all three results are read from there.
+    """
     flagged = joint_watermark_lateness(spark, root)
+    path = new_run_dir(spark, "interval_join")
+    flagged.write.partitionBy("side", "late").parquet(path)
+    flagged = spark.read.schema(flagged.schema).parquet(path)
     on_time = flagged.where(~F.col("late"))
     left = _left(on_time.where(F.col("side") == 0))
     right = _right(on_time.where(F.col("side") == 1))
@@ -111,6 +127,13 @@ FROM readings l JOIN markers r
   ON l.id = r.id AND r.ts BETWEEN l.ts - {BOUND_MS} AND l.ts + {BOUND_MS}
 """
 
+READINGS_WITH_LAST_MARKER_SQL = """
+SELECT l.seq, l.id, l.ts, l.vc, m.m.seq AS marker_seq, m.m.ts AS marker_ts, m.m.payload AS payload
+FROM readings l LEFT JOIN (
+  SELECT l.seq, max({'ts': r.ts, 'seq': r.seq, 'payload': r.payload}) AS m
+  FROM readings l JOIN markers r ON l.id = r.id AND r.ts <= l.ts GROUP BY l.seq) m USING (seq)
+"""
+
 INTERVAL_JOIN_LATE_ROWS_SQL = f"""
 WITH u AS (
   SELECT 0 AS side, seq, id, ts, arrival_ts, NULL::INTEGER AS payload FROM readings

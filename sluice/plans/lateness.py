@@ -212,6 +212,20 @@ def sensor_window_counts_periodic(spark: SparkSession, root: str, size_ms: int =
     return out.select("id", *window_bounds(), "n")
 
 
+def window_count_corrections(spark: SparkSession, root: str, size_ms: int = WINDOW_MS,
+                             delay_ms: int = DELAY_MS, lines: DataFrame | None = None) -> DataFrame:
+    """Windows whose published count missed late lines, with that count and the complete one."""
+    src = (lines if lines is not None else line_readings(spark, root)).select("seq", "id", "event_ms")
+    m = with_tumbling_window(
+        with_watermark_columns(src, ["seq"], "event_ms", delay_ms, after=None,
+                               blocks=line_blocks(spark, root, lines)), "event_ms", size_ms)
+    on_time = lateness_class("wm_before", "window_end_ms") == ON_TIME
+    counted = m.groupBy("id", "window_start_ms", "window_end_ms").agg(
+        F.count_if(on_time).alias("n_published"), F.count(F.lit(1)).alias("n_complete"))
+    return counted.where(F.col("n_published") < F.col("n_complete")).select(
+        "id", *window_bounds(), "n_published", "n_complete")
+
+
 def keyed_process_context(spark: SparkSession, root: str, delay_ms: int = DELAY_MS,
                           lines: DataFrame | None = None) -> DataFrame:
     """Key, event time and the watermark in force for every parsed line."""
@@ -325,6 +339,17 @@ FROM m WHERE w IS NULL OR w < ws + {WINDOW_MS} - 1
 GROUP BY id, ws
 """
 
+WINDOW_COUNT_CORRECTIONS_SQL = f"""
+WITH p AS ({PARSED_LINES_SQL}),
+m AS (SELECT *, max(e) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 - {DELAY_MS + 1} AS w,
+             e - (((e % {WINDOW_MS}) + {WINDOW_MS}) % {WINDOW_MS}) AS ws FROM p)
+SELECT id, make_timestamp(ws * 1000) AS window_start,
+       make_timestamp((ws + {WINDOW_MS}) * 1000) AS window_end,
+       count(*) FILTER (WHERE w IS NULL OR w < ws + {WINDOW_MS} - 1) AS n_published, count(*) AS n_complete
+FROM m GROUP BY id, ws HAVING count(*) FILTER (WHERE w >= ws + {WINDOW_MS} - 1) > 0
+"""
+
 SENSOR_WINDOW_COUNTS_LATENESS_SQL = f"""
 WITH p AS ({PARSED_LINES_SQL}),
 m AS (SELECT *, CASE WHEN w IS NULL OR w < ws + {WINDOW_MS} - 1 THEN 'on_time'

@@ -155,6 +155,30 @@ def test_line_ingest_resumes_and_drops_copies_across_restarts(spark):
     assert got == [(0, "accepted"), (1, "accepted"), (2, "accepted"), (3, "quarantine"), (4, "accepted")]
 
 
+def test_sensor_levels_follow_a_feed_that_stops_and_resumes(spark, monkeypatch):
+    from sluice.sources.tables import SENSOR_LINES
+    from sluice.streaming import levels
+    monkeypatch.setattr(levels, "FOLD_EVERY", 2)
+    root = tempfile.mkdtemp(prefix="levels-", dir="/tmp")
+    os.makedirs(f"{root}/feed")
+    # made-up feed lines for the test: old lines come late, one line comes twice and two are no readings
+    batches = [[(1, "s1,10,1"), (2, "s2,20,2"), (3, "bad")], [(4, "s1,5,9"), (2, "s2,20,2"), (5, ",7,7")],
+               [(6, "s1,10,3"), (3, "bad")], [(7, "s2,19,0")], [(8, "s3,1,1"), (9, "s1,1")]]
+    seen = []
+    for number, lines in enumerate(batches):
+        rows = [(seq, 0, None, value) for seq, value in lines]
+        spark.createDataFrame(rows, SENSOR_LINES).coalesce(1).write.mode("append").parquet(f"{root}/feed")
+        levels.sensor_levels_stream(spark.readStream.schema(SENSOR_LINES).parquet(f"{root}/feed"),
+                                    f"{root}/levels", f"{root}/bad", f"{root}/ckpt").awaitTermination()
+        table = levels.current_levels(spark, f"{root}/levels")
+        seen.append(sorted(tuple(r) for r in table.select("id", "seq", "ts", "vc").collect()))
+    assert seen[0] == [("s1", 1, 10, 1), ("s2", 2, 20, 2)]
+    assert seen[1] == [("", 5, 7, 7), *seen[0]]
+    assert seen[2] == seen[3] == [("", 5, 7, 7), ("s1", 6, 10, 3), ("s2", 2, 20, 2)]
+    assert seen[4] == [*seen[3], ("s3", 8, 1, 1)]
+    assert sorted(r.seq for r in spark.read.parquet(f"{root}/bad").collect()) == [3, 9]
+
+
 def test_hourly_text_stream_writes_each_line_once(spark):
     from sluice.sinks.text import hourly_text_stream
     root = tempfile.mkdtemp(prefix="hourly-stream-", dir="/tmp")

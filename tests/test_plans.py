@@ -3,7 +3,7 @@ sort over row-level data (only per-block or per-tick summaries may be
 gathered into one partition)."""
 import pytest
 
-from sluice.plans import joins, lateness, layout, running, timers, transforms, windows, wordcount
+from sluice.plans import joins, lateness, layout, levels, running, timers, transforms, windows, wordcount
 
 BATCH_JOBS = [
     lateness.lateness_audit, lateness.window_counts_monotonic, lateness.window_reduce_event_time,
@@ -17,6 +17,7 @@ BATCH_JOBS = [
     transforms.partition_by_number, layout.layout_rebalance, layout.layout_replicate,
     joins.window_join_markers, joins.interval_join_markers, joins.interval_join_late_rows,
     timers.sensor_silence_alerts, timers.idle_feed_spans, timers.idle_feed_window_counts,
+    joins.readings_with_last_marker, levels.level_jump_alerts, levels.highest_levels_by_window,
 ]
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
