@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from sluice.functions.parsing import parse_sensor_lines
 from sluice.plans.common import (
-    distinct_lines, read_landed_lines, readings, run_sensor_line_ingest, streamed_lines)
+    distinct_lines, read_landed_lines, run_sensor_line_ingest, streamed_lines)
 from sluice.plans.lateness import PARSED_LINES_SQL
 from sluice.session import new_run_dir
-from sluice.sinks.text import hour_bucket, read_bucketed_text, reading_line, write_bucketed_text
+from sluice.sinks.text import hour_bucket, hourly_text_stream, read_bucketed_text, reading_line
+from sluice.sources.tables import stream_table
 from sluice.streaming.jobs import ACCEPTED, QUARANTINE
 
 INGEST_COLS = ["seq", "feed", "arrival_ts", "id", "ts", "vc"]
@@ -35,11 +36,14 @@ def quarantined_sensor_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_reading_files(spark: SparkSession, root: str) -> DataFrame:
-    """Readings written as ``id,ts,vc`` lines into hourly folders, read back."""
+    """Readings written as ``id,ts,vc`` lines into hourly folders, read back.
+
+    The files come from the stream sink, which begins new ones at 1 MiB and with every batch.
+    """
     run = new_run_dir(spark, "hourly_reading_files")
-    r = readings(spark, root).select(hour_bucket("arrival_ts").alias("bucket"),
-                                     reading_line().alias("value"))
-    write_bucketed_text(r, f"{run}/files", f"{run}/staging")
+    lines = stream_table(spark, root, "readings").select(hour_bucket("arrival_ts").alias("bucket"),
+                                                         reading_line().alias("value"))
+    hourly_text_stream(lines, f"{run}/files", f"{run}/checkpoint", trigger={"availableNow": True}).awaitTermination()
     return read_bucketed_text(spark, f"{run}/files")
 
 

@@ -3,6 +3,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.plans import delivery, kafka, layout
@@ -30,15 +31,20 @@ def test_layouts_keep_rows_and_respect_partitions(spark, data_dir):
     assert rep.groupBy("seq").agg(F.countDistinct("partition").alias("k")).where("k != 3").count() == 0
 
 
-def test_hourly_files_names_and_contents(spark):
+@pytest.mark.parametrize("odd", [[], ["", "a\rb,1,2"]], ids=["usual lines", "empty and with a carriage return"])
+def test_hourly_files_names_and_contents(spark, odd):
     root = tempfile.mkdtemp(prefix="hourly-", dir="/tmp")
-    df = spark.createDataFrame([("2026-03-02 00", "s1,1,2"), ("2026-03-02 01", "s2,3,null"),
-                                ("2026-03-02 01", " s1\t,4,5")], "bucket string, value string")
-    files = write_bucketed_text(df, f"{root}/out", f"{root}/staging", max_bytes=10)
-    assert all(os.path.basename(f).startswith("example-") and f.endswith(".log") for f in files)
-    assert sorted(os.listdir(f"{root}/out")) == ["2026-03-02 00", "2026-03-02 01"]
-    back = sorted(tuple(r) for r in read_bucketed_text(spark, f"{root}/out").collect())
-    assert back == sorted(tuple(r) for r in df.collect())
+    values = ["s1,1,2", "s2,3,null", " s1\t,4,5 ", '"s1",1,1', "s'1\\,1,1", 'a"b,1,1', "#s,1,1", "é\u200b,1,1", *odd]
+    rows = [(f"2026-03-02 0{i % 2}", v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "bucket string, value string")
+    for run in (1, 2):  # the second write adds to folders that exist
+        write_bucketed_text(df, f"{root}/out", f"{root}/staging{run}", max_bytes=10)
+        assert sorted(os.listdir(f"{root}/out")) == ["2026-03-02 00", "2026-03-02 01"]
+        names = [n for _, _, files in os.walk(f"{root}/out") for n in files if not n.startswith(".")]
+        assert len(names) == len(rows) * run
+        assert all(n.startswith("example-") and n.endswith(".log") for n in names)
+        back = sorted(tuple(r) for r in read_bucketed_text(spark, f"{root}/out").collect())
+        assert back == sorted(rows * run)
 
 
 def test_kafka_messages_keys_and_ids(spark):
