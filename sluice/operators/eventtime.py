@@ -25,6 +25,9 @@ ON_TIME = "on_time"
 ACCEPTED_LATE = "accepted_late"
 TOO_LATE = "too_late"
 
+#: Timestamps count microseconds in 64 bits, which reach a little further than this.
+LATEST_MS = 9_000_000_000_000_000
+
 
 def with_watermark_columns(df: DataFrame, order: Sequence[str | Column],
                            event_ms: str, delay_ms: int, *,
@@ -48,8 +51,11 @@ def with_watermark_columns(df: DataFrame, order: Sequence[str | Column],
 
 def with_tumbling_window(df: DataFrame, event_ms: str, size_ms: int,
                          start: str = "window_start_ms", end: str = "window_end_ms") -> DataFrame:
-    """Add the epoch-aligned window ``[start, end)`` holding ``event_ms``."""
-    s = window_start_ms(F.col(event_ms), size_ms)
+    """Add the epoch-aligned window ``[start, end)`` holding ``event_ms``.
+
+    A time beyond :data:`LATEST_MS`, which no timestamp can hold, has no window.
+    """
+    s = F.when(F.col(event_ms).between(-LATEST_MS, LATEST_MS), window_start_ms(F.col(event_ms), size_ms))
     return df.withColumn(start, s).withColumn(end, s + F.lit(size_ms))
 
 
@@ -69,9 +75,9 @@ def lateness_class(wm: str | Column, window_end_ms: str | Column,
 
 
 def drop_closed_windows(df: DataFrame, wm: str, window_end_ms: str) -> DataFrame:
-    """Keep rows whose window was still open when they arrived."""
-    w = F.col(wm)
-    return df.where(w.isNull() | (w < F.col(window_end_ms) - F.lit(1)))
+    """Keep rows that have a window which was still open when they arrived."""
+    w, end = F.col(wm), F.col(window_end_ms)
+    return df.where(end.isNotNull() & (w.isNull() | (w < end - F.lit(1))))
 
 
 def window_bounds(start_ms: str = "window_start_ms", end_ms: str = "window_end_ms"):

@@ -56,4 +56,5 @@ def streamed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_line_event_ms(df: DataFrame, offset_ms: int = LINE_EVENT_OFFSET_MS) -> DataFrame:
-    return df.withColumn("event_ms", F.col("ts") + F.lit(offset_ms))
+    """Add ``event_ms``; a sum beyond 64 bits stays at the largest value."""
+    return df.withColumn("event_ms", F.coalesce(F.try_add("ts", F.lit(offset_ms)), F.lit((1 << 63) - 1)))

@@ -156,7 +156,8 @@ def window_firings(src: DataFrame, *, size_ms: int, delay_ms: int, lateness_ms:
     m = with_tumbling_window(
         with_watermark_columns(src, ["seq"], "event_ms", delay_ms, after=None, blocks=blocks),
         "event_ms", size_ms)
-    m = m.withColumn("class", lateness_class("wm_before", "window_end_ms", lateness_ms))
+    m = m.where(F.col("window_end_ms").isNotNull()).withColumn(
+        "class", lateness_class("wm_before", "window_end_ms", lateness_ms))
     win = ["id", "window_start_ms", "window_end_ms"]
     counted = m.where(F.col("class") != TOO_LATE).groupBy(*win).agg(
         F.count_if(F.col("class") == ON_TIME).alias("on_n"),
@@ -218,7 +219,8 @@ def window_count_corrections(spark: SparkSession, root: str, size_ms: int = WIND
     src = (lines if lines is not None else line_readings(spark, root)).select("seq", "id", "event_ms")
     m = with_tumbling_window(
         with_watermark_columns(src, ["seq"], "event_ms", delay_ms, after=None,
-                               blocks=line_blocks(spark, root, lines)), "event_ms", size_ms)
+                               blocks=line_blocks(spark, root, lines)), "event_ms", size_ms).where(
+        F.col("window_end_ms").isNotNull())
     on_time = lateness_class("wm_before", "window_end_ms") == ON_TIME
     counted = m.groupBy("id", "window_start_ms", "window_end_ms").agg(
         F.count_if(on_time).alias("n_published"), F.count(F.lit(1)).alias("n_complete"))

@@ -72,3 +72,16 @@ def test_each_output_holds_its_rows_alone(spark, values, job, wanted):
     for value in values:
         assert [r[0] for r in rows(spark.read.parquet(f"{path}/{by}={value}"), "seq")] == wanted[value]
     assert rows(transforms.read_output(spark, tagged, path)) == rows(tagged)
+
+
+def test_a_time_beyond_all_timestamps_does_not_stop_the_window_jobs(spark, data_dir):
+    from sluice.plans import lateness
+    from sluice.plans.common import with_line_event_ms
+    # made-up lines for the test; the last one comes after a time that closes every window
+    rows = [(1, "s1", 1000, 1), (2, "s1", 2000, 1), (3, "s1", (1 << 63) - 1, 1), (4, "s2", 10**16, 1), (5, "s1", 3000, 1)]
+    lines = with_line_event_ms(spark.createDataFrame(rows, "seq long, id string, ts long, vc int"))
+    for job in (lateness.sensor_window_counts, lateness.sensor_window_counts_lateness):
+        found = job(spark, data_dir, lines=lines).collect()
+        assert [(r.id, r.window_start.second, r.n) for r in found] == [("s1", 0, 2)]
+    found = lateness.window_count_corrections(spark, data_dir, lines=lines).collect()
+    assert [(r.id, r.n_published, r.n_complete) for r in found] == [("s1", 2, 3)]
