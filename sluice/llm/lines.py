@@ -1,23 +1,29 @@
 """Removal of boilerplate lines that many sites share.
 
 A menu entry, a notice or a slogan stands on page after page of many sites.
-What marks it is its spread, the number of distinct sites it is found on. The
-spread of every line is estimated with a HyperLogLog sketch, which merges
-across partitions at a bounded size however often the line occurs. Lines whose
-estimate is too close to the threshold to decide are counted exactly.
+What marks it is its spread, the number of distinct sites it is found on. A
+page that was copied spreads its lines as well, so each distinct text speaks for
+one site only, and only if most of it is its own: near copies of a page consist
+of shared lines nearly throughout, and don't make boilerplate of one another.
+
+HyperLogLog sketches, which merge across partitions at a bounded size however
+often a line occurs, find the lines that may be widespread. Those few are then
+counted exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.columns import free_name
 
 #: log2 of a sketch's registers; estimates are off by about 1.04 / sqrt(registers).
 SKETCH_BITS = 10
-#: Estimates within this share of the threshold, over five standard errors, are counted exactly.
+#: Estimates may be this share below the threshold, over five standard errors, for a line to be counted exactly.
 NEAR = 0.2
+#: Share of a text's characters in lines that may be widespread, up to which it speaks for its site.
+MOST_SHARED = 0.2
 
 
 def text_lines(text: Column) -> Column:
@@ -25,40 +31,51 @@ def text_lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def bare_line(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r\f\x0b"))
+
+
 def line_key(line: Column) -> Column:
     """Hash of a line without its outer white space; null for a blank line."""
-    bare = F.trim(line, F.lit(" \t\r\f\x0b"))
+    bare = bare_line(line)
     return F.when(bare != "", F.xxhash64(bare))
 
 
 def widespread_lines(docs: DataFrame, *, text: str = "text", site: str = "source", min_sites: int = 10) -> DataFrame:
     """Hashes (``line``) of the lines found on at least ``min_sites`` distinct sites.
 
-    Null sites count for nothing.
+    Copies of a text count for one of their sites, and texts that are mostly
+    shared lines for none. Null sites count for nothing.
     """
-    seen = docs.select(
-        F.explode(F.array_distinct(F.transform(text_lines(F.col(text)), line_key))).alias("line"),
-        F.col(site).cast("string").alias("site")).filter("line IS NOT NULL AND site IS NOT NULL")
-    spread = seen.groupBy("line").agg(
+    own = F.array_distinct(F.filter(
+        F.transform(text_lines(F.col(text)), lambda x: F.struct(line_key(x).alias("line"), F.length(bare_line(x)).alias("chars"))),
+        lambda x: x["line"].isNotNull()))
+    # The least difference from the text's hash picks a site that varies from text to text.
+    texts = docs.filter(F.col(site).isNotNull()).select(own.alias("own"), F.xxhash64(F.col(site).cast("string")).alias("site")).groupBy(
+        "own").agg(F.min(F.col("site").bitwiseXOR(F.xxhash64("own"))).alias("pick")).select(
+        "own", F.xxhash64("own").alias("text"), F.col("pick").bitwiseXOR(F.xxhash64("own")).alias("site"),
+        F.aggregate("own", F.lit(0).cast("bigint"), lambda n, x: n + x["chars"]).alias("total")).checkpoint()
+    seen = texts.select("text", "site", "total", F.inline("own"))
+    candidates = seen.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites")
-    ).filter(F.col("sites") >= min_sites * (1 - NEAR)).checkpoint()
-    unsure = spread.filter(F.col("sites") <= min_sites * (1 + NEAR)).select("line")
+    ).filter(F.col("sites") >= min_sites * (1 - NEAR)).select("line")
+    shared = F.sum("chars").over(Window.partitionBy("text"))
+    speaking = seen.join(candidates, "line").withColumn("shared", shared).filter(
+        F.col("shared") <= MOST_SHARED * F.col("total"))
     # Distinct pairs first: a line on millions of pages is then one row for each of its sites and tasks.
-    exact = seen.distinct().join(unsure, "line", "left_semi").groupBy("line").agg(
-        F.count("*").alias("sites")).filter(F.col("sites") >= min_sites)
-    return spread.filter(F.col("sites") > min_sites * (1 + NEAR)).union(exact).select("line")
+    return speaking.select("line", "site").distinct().groupBy("line").agg(
+        F.count("*").alias("sites")).filter(F.col("sites") >= min_sites).select("line")
 
 
 def remove_widespread_lines(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", site: str = "source",
-    min_sites: int = 10, most_removed: float = 0.5,
+    min_sites: int = 10,
 ) -> DataFrame:
     """Documents without the lines that at least ``min_sites`` sites share; all columns stay.
 
-    A document of which more than ``most_removed`` of the characters would go
-    is a copy of a page that spread as a whole, not a page with boilerplate. It
-    is left as it is, for near-duplicate removal to settle. Blank lines, null
-    texts and documents without such lines do not change, and no row is lost.
+    They go from every document, also from one that has little else. Blank
+    lines, null texts and documents without such lines do not change, and no
+    row is lost.
     """
     row_id, row_text, hits = (free_name(docs, n) for n in ("row_id", "row_text", "hits"))
     keyed = docs.withColumns({
@@ -76,5 +93,5 @@ def remove_widespread_lines(
         F.arrays_zip(F.slice(edges, F.lit(1), F.size(edges) - 1).alias("a"),
                      F.slice(edges, F.lit(2), F.size(edges) - 1).alias("b")),
         lambda e: F.slice(lines, e["a"] + 2, e["b"] - e["a"] - 1))), "\n")
-    kept = F.when(F.col(hits).isNull() | (F.length(rest) < (1 - most_removed) * F.length(text)), F.col(text)).otherwise(rest)
+    kept = F.when(F.col(hits).isNull(), F.col(text)).otherwise(rest)
     return joined.withColumn(text, kept).select(docs.columns)

@@ -148,10 +148,25 @@ def test_widespread_lines_go_and_copied_pages_stay(spark):
     assert cleaned.columns == docs.columns and cleaned.count() == docs.count()
     by_id = {r.doc_id: r.text for r in cleaned.collect()}
     assert all(by_id[i] == f"{i} own text that only this page has\n" for i in range(24))
-    assert all(by_id[i] == t for i, t, *_ in rows[24:-1])
+    assert all(by_id[i] == t for i, t, *_ in rows[24:-2])
+    assert by_id[302] == ""
     assert by_id[None] == "and some other text"
 
 
+def test_shared_lines_go_from_short_pages_and_near_copies_keep_their_text(spark):
+    rng = random.Random(14)
+    rows = [(i, f"Home and contact\n{sentence(rng, ENGLISH, 40)} {i}", f"s{i % 12}") for i in range(24)]
+    rows += [(100, "Home and contact\nbrief", "s1")]
+    page = [sentence(rng, GERMAN, 12) for _ in range(9)]
+    for i in range(36):  # each with one line changed
+        rows.append((200 + i, "\n".join(x + f" {i}" * (k == i % 9) for k, x in enumerate(page)), f"s{i % 12}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    by_id = {r.doc_id: r.text for r in lines.remove_widespread_lines(docs, min_sites=10).collect()}
+    assert by_id[100] == "brief"
+    assert all("Home" not in by_id[i] for i in range(24))
+    assert all(by_id[i] == t for i, t, _ in rows[25:])
+
+
 def test_benchmark_passages_are_found_with_edits_and_clean_texts_are_not(spark):
     rng = random.Random(5)
     items = [" ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(25)) for _ in range(8)]
