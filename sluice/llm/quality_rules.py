@@ -2,8 +2,8 @@
 
 What is normal differs by language and source: a forum has more symbols than a
 newspaper. So the thresholds are not fixed. Quantile sketches of each measure
-are built per language and source, and a text fails where it lies far outside
-the spread of its own group. Sketches merge, so a group that is too small takes
+are built per language and source, and a text fails where it lies far beyond
+the upper tail of its own group. Sketches merge, so a group that is too small takes
 the thresholds of its language, from the merged sketches, at no further pass.
 """
 
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 _SPACES = "\t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 
-#: Measures and the least distance from the upper quartile at which a text may fail.
-MARGINS = {"symbol_share": 0.05, "repeat_share": 0.15, "duplicate_share": 0.4, "word_length": 4.0}
-#: Spreads between the quartiles that a threshold lies above the upper one.
-SPREADS = 4.0
+#: Measures and the quantile at which the upper tail of each begins. Symbols tell poor texts
+#: from good ones best, repeated words and lines least, as labelled texts show.
+TAILS = {"symbol_share": 0.9, "repeat_share": 0.99, "duplicate_share": 0.99, "word_length": 0.95}
+#: Keeps a group in which nearly all texts measure the same from failing the least difference.
+GUARD = 0.01
 SKETCH_SIZE = 200
 
 
@@ -87,7 +88,7 @@ def adaptive_quality(
     ``base_failed``: under 50 words, or over half of them in repeated windows.
     ``kept``: not so, and every measure within the thresholds of the document's
     language and source, or of its language if the two have under ``fewest``
-    documents. Null languages and sources are groups like any other. Repeated
+    documents that pass the base rule. Null languages and sources are groups like any other. Repeated
     rows stay repeated.
     """
     measured = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(source).alias("source"),
@@ -97,21 +98,22 @@ def adaptive_quality(
         "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
         "duplicate_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
         "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1))})
-    sketches = shares.groupBy("lang", "source").agg(
-        F.count("*").alias("rows"), *(F.kll_sketch_agg_double(m, F.lit(SKETCH_SIZE)).alias(m) for m in MARGINS)).checkpoint()
-    of_language = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in MARGINS))
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    # Only texts that pass the base rule say what is normal.
+    sketches = shares.filter(~base_failed).groupBy("lang", "source").agg(
+        F.count("*").alias("rows"), *(F.kll_sketch_agg_double(m, F.lit(SKETCH_SIZE)).alias(m) for m in TAILS)).checkpoint()
+    of_language = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in TAILS))
 
     def threshold(measure: str) -> Column:
         sketch = F.when(F.col("rows") < fewest, F.col(f"lang_{measure}")).otherwise(F.col(measure))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + F.greatest(SPREADS * (high - low), F.lit(MARGINS[measure]))).alias(f"most_{measure}")
+        middle, tail = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, TAILS[measure]))
+        return (tail + (tail - middle) + GUARD).alias(f"most_{measure}")
 
     limits = sketches.join(of_language.withColumnsRenamed({"lang": "own_lang"}), F.col("lang").eqNullSafe(F.col("own_lang"))).select(
-        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *map(threshold, MARGINS))
-    judged = shares.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")))
-    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *map(threshold, TAILS))
+    judged = shares.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
     within = F.lit(True)
-    for m in MARGINS:
+    for m in TAILS:
         within &= F.col(m) <= F.col(f"most_{m}")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base_failed.alias("base_failed"), (~base_failed & within).alias("kept"))

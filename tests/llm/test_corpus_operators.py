@@ -297,6 +297,18 @@ def test_quality_thresholds_follow_the_source(spark):
     assert 5000 not in kept and len(kept) >= 595
 
 
+def test_quality_limits_come_from_the_tail_of_the_group(spark):
+    def text(i, symbols):
+        return " ".join(f"{i}x{k}" for k in range(100, 180)) + " #" * symbols
+
+    # One source never has symbols, in the other every text has up to twenty.
+    rows = [(i, text(i, 0), "en", "plain") for i in range(100, 400)] + [(i, text(i, i % 21), "en", "marked") for i in range(500, 800)]
+    rows += [(900, text(900, 15), "en", "plain"), (901, text(901, 25), "en", "marked")]
+    kept = {r.doc_id for r in quality_rules.adaptive_quality(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).filter("kept").collect()}
+    assert kept == {r[0] for r in rows} - {900}
+
+
 def test_quality_score_on_held_out_texts(spark):
     rng = random.Random(10)
     rows = [(i, sentence(rng, ENGLISH, 60) if i % 2 else "$$$ ".join(rng.choices("win cash now free click".split(), k=60)))
