@@ -3,8 +3,9 @@
 What is normal differs by language and source: a forum has more symbols than a
 newspaper. So the thresholds are not fixed. Quantile sketches of each measure
 are built per language and source, and a text fails where it lies far beyond
-the upper tail of its own group. Sketches merge, so a group that is too small takes
-the thresholds of its language, from the merged sketches, at no further pass.
+the upper tail of its own group. Sketches merge, so the thresholds of
+a language come at no further pass; the fewer texts a group has, the more they
+count in its own.
 """
 
 from __future__ import annotations
@@ -81,14 +82,15 @@ def text_measures(text: Column) -> Column:
 
 def adaptive_quality(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-    source: str = "source", fewest: int = 200,
+    source: str = "source", language_rows: int = 100,
 ) -> DataFrame:
     """One row per document with its counts, ``base_failed`` and ``kept``.
 
     ``base_failed``: under 50 words, or over half of them in repeated windows.
     ``kept``: not so, and every measure within the thresholds of the document's
-    language and source, or of its language if the two have under ``fewest``
-    documents that pass the base rule. Null languages and sources are groups like any other. Repeated
+    language and source. These are a mean of the group's own, weighted by its
+    documents that pass the base rule, and its language's, which weigh as much as
+    ``language_rows`` documents. Null languages and sources are groups like any other. Repeated
     rows stay repeated.
     """
     measured = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.col(source).alias("source"),
@@ -104,10 +106,13 @@ def adaptive_quality(
         F.count("*").alias("rows"), *(F.kll_sketch_agg_double(m, F.lit(SKETCH_SIZE)).alias(m) for m in TAILS)).checkpoint()
     of_language = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in TAILS))
 
+    def limit(sketch: str, tail: float) -> Column:
+        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, tail))
+        return high + (high - middle) + GUARD
+
     def threshold(measure: str) -> Column:
-        sketch = F.when(F.col("rows") < fewest, F.col(f"lang_{measure}")).otherwise(F.col(measure))
-        middle, tail = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, TAILS[measure]))
-        return (tail + (tail - middle) + GUARD).alias(f"most_{measure}")
+        own, common = limit(measure, TAILS[measure]), limit(f"lang_{measure}", TAILS[measure])
+        return ((F.col("rows") * own + language_rows * common) / (F.col("rows") + language_rows)).alias(f"most_{measure}")
 
     limits = sketches.join(of_language.withColumnsRenamed({"lang": "own_lang"}), F.col("lang").eqNullSafe(F.col("own_lang"))).select(
         F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *map(threshold, TAILS))

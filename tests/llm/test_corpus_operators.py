@@ -309,6 +309,18 @@ def test_quality_limits_come_from_the_tail_of_the_group(spark):
     assert kept == {r[0] for r in rows} - {900}
 
 
+def test_quality_verdicts_do_not_turn_when_a_source_grows_by_one_text(spark):
+    def text(i, symbols):
+        return " ".join(f"{i}x{k}" for k in range(100, 180)) + " #" * symbols
+
+    marked = [(i, text(i, 20 + i % 3), "en", "marked") for i in range(1000, 1200)]
+    plain = [(i, text(i, 0), "en", "plain") for i in range(2000, 5000)]
+    kept = [quality_rules.adaptive_quality(spark.createDataFrame(
+        marked[:n] + plain, "doc_id long, text string, lang string, source string")).filter(
+        "kept AND doc_id < 1199").count() for n in (199, 200)]
+    assert kept[0] == kept[1]
+
+
 def test_quality_score_on_held_out_texts(spark):
     rng = random.Random(10)
     rows = [(i, sentence(rng, ENGLISH, 60) if i % 2 else "$$$ ".join(rng.choices("win cash now free click".split(), k=60)))
