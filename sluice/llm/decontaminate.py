@@ -9,6 +9,10 @@ passage position, at most k apart. So the shared q-grams are counted per
 passage in overlapping bands of diagonals, regions that reach the bound are
 kept, and a banded alignment decides each of them.
 
+In an item of up to two passages one changed word can lie in all passages. Such
+items are also searched for as a whole, with edits enough for a word. As those
+stand side by side, they spoil no more than ``WORD + q - 1`` q-grams.
+
 The benchmark is a stated query set: it is cut into blocks of bounded size, and
 every document is searched for every block.
 """
@@ -29,8 +33,12 @@ from sluice.llm.columns import free_name, slices_of
 
 GRAM = 10
 PASSAGE = 64
-#: Items with fewer letters and digits than this occur by chance, and are not searched for.
+#: Letters from the start of one passage to the next.
+STEP = 8
+#: Items with fewer letters and digits than this must occur exactly.
 SHORTEST = 32
+#: Letters of a changed word that a whole item may differ by.
+WORD = 8
 #: Share of a passage's characters that may differ.
 EDIT_SHARE = 0.05
 #: Passages that one block of the benchmark holds at most (about 20 MB of q-grams).
@@ -88,8 +96,9 @@ def _power(n: int) -> np.uint64:
 class Block:
     """Passages of some benchmark items, and where each q-gram occurs in them."""
 
-    items: np.ndarray      # item of each passage
-    passages: np.ndarray   # (passages, PASSAGE) code points, padded with zeros
+    items: np.ndarray      # items, and for each the passage it has; a passage may have several
+    holders: np.ndarray
+    passages: np.ndarray   # (passages, longest) code points, padded with zeros
     lengths: np.ndarray
     budgets: np.ndarray    # edits that a passage may differ by
     needed: np.ndarray     # q-grams that it then still shares
@@ -99,12 +108,13 @@ class Block:
     present: np.ndarray    # bitmap over the hashes' upper bits
 
     @classmethod
-    def of(cls, items: list[int], passages: list[np.ndarray]) -> Block:
+    def of(cls, items: list[int], passages: list[np.ndarray], holders: list[int] | None = None, whole: bool = False) -> Block:
         lengths = np.array([len(p) for p in passages])
-        padded = np.zeros((len(passages), PASSAGE), np.uint32)
+        padded = np.zeros((len(passages), lengths.max()), np.uint32)
         for row, p in zip(padded, passages):
             row[:len(p)] = p
-        budgets = (lengths * EDIT_SHARE).astype(np.int64)
+        budgets = np.where(lengths < SHORTEST, 0, WORD if whole else (lengths * EDIT_SHARE).astype(np.int64))
+        needed = lengths + 1 - GRAM - (WORD + GRAM - 1) if whole else lengths + 1 - GRAM * (budgets + 1)
         hashes = [gram_hashes(p) for p in passages]
         owners = np.repeat(np.arange(len(passages)), [len(h) for h in hashes])
         offsets = np.concatenate([np.arange(len(h)) for h in hashes])
@@ -112,33 +122,37 @@ class Block:
         order = np.argsort(grams, kind="stable")
         present = np.zeros(1 << _FILTER_BITS, bool)
         present[grams >> np.uint64(64 - _FILTER_BITS)] = True
-        return cls(np.array(items), padded, lengths, budgets, lengths + 1 - GRAM * (budgets + 1),
+        holders = np.arange(len(items)) if holders is None else np.array(holders)
+        return cls(np.array(items), holders, padded, lengths, budgets, needed,
                    grams[order], owners[order], offsets[order], present)
 
 
-def item_passages(text: str | None) -> list[np.ndarray]:
-    """Passages that cover an item, each half over the next; none if it is too short."""
-    codes, _ = letters(text)
-    if len(codes) < SHORTEST:
+def item_passages(codes: np.ndarray) -> list[np.ndarray]:
+    """Passages that cover an item, one every few letters; none if it has no q-gram."""
+    if len(codes) < GRAM:
         return []
-    starts = [*range(0, max(1, len(codes) - PASSAGE), PASSAGE // 2), max(0, len(codes) - PASSAGE)]
+    starts = [*range(0, max(1, len(codes) - PASSAGE), STEP), max(0, len(codes) - PASSAGE)]
     return [codes[s:s + PASSAGE] for s in dict.fromkeys(starts)]
 
 
+def whole_item(codes: np.ndarray) -> list[np.ndarray]:
+    """The item itself if a changed word can lie in all of its passages."""
+    return [codes] if SHORTEST <= len(codes) < 2 * PASSAGE + WORD + STEP else []
+
+
 def benchmark_blocks(items: DataFrame, item_id: str, text: str) -> Iterator[Block]:
-    """The benchmark in blocks of bounded size; a passage that repeats is searched for once."""
-    ids, passages, seen = [], [], set()
-    for row in items.select(item_id, text).orderBy(item_id, text).toLocalIterator():
-        for p in item_passages(row[1]):
-            if (key := p.tobytes()) not in seen:
-                seen.add(key)
+    """The benchmark in blocks of bounded size; a passage is searched for once and keeps all its items."""
+    for whole, parts in ((False, item_passages), (True, whole_item)):
+        ids, holders, passages = [], [], {}
+        for row in items.select(item_id, text).orderBy(item_id, text).toLocalIterator():
+            for p in parts(letters(row[1])[0]):
+                holders.append(passages.setdefault(p.tobytes(), (len(passages), p))[0])
                 ids.append(row[0] if row[0] is not None else -1)
-                passages.append(p)
-        if len(passages) >= BLOCK_PASSAGES:
-            yield Block.of(ids, passages)
-            ids, passages, seen = [], [], set()
-    if passages:
-        yield Block.of(ids, passages)
+            if len(ids) >= BLOCK_PASSAGES:
+                yield Block.of(ids, [p for _, p in passages.values()], holders, whole)
+                ids, holders, passages = [], [], {}
+        if ids:
+            yield Block.of(ids, [p for _, p in passages.values()], holders, whole)
 
 
 def shared_grams(block: Block, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,14 +172,15 @@ def shared_grams(block: Block, codes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def candidate_regions(block: Block, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Passages and first diagonals of the bands that reach the lemma's bound."""
     width = int(block.budgets.max()) + 1
-    shifted = diagonals + PASSAGE  # never negative
+    longest = block.passages.shape[1]
+    shifted = diagonals + longest  # never negative
     span = int(shifted.max()) // width + 2
     # Bands are two widths wide and start one width apart: any region fits into one of them.
     band = np.concatenate([shifted // width, shifted // width + 1])
     keys, counts = np.unique(np.concatenate([passages, passages]) * span + band, return_counts=True)
     owners = keys // span
     good = counts >= block.needed[owners]
-    return owners[good], (keys[good] % span - 1) * width - PASSAGE
+    return owners[good], (keys[good] % span - 1) * width - longest
 
 
 def aligned(block: Block, codes: np.ndarray, owners: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -174,13 +189,14 @@ def aligned(block: Block, codes: np.ndarray, owners: np.ndarray, firsts: np.ndar
     The table of edit distances is filled for all regions together, and only on
     the diagonals of the band and as many beside it as edits are allowed.
     """
+    longest = block.passages.shape[1]
     spare = int(block.budgets.max())
     band = 2 * (spare + 1) + 2 * spare
-    text = np.concatenate([np.zeros(PASSAGE + band, np.uint32), codes, np.zeros(PASSAGE + band, np.uint32)])
-    base = firsts - spare + PASSAGE + band
+    text = np.concatenate([np.zeros(longest + band, np.uint32), codes, np.zeros(longest + band, np.uint32)])
+    base = firsts - spare + longest + band
     costs = np.zeros((len(owners), band + 2), np.int32)  # a stretch may start on any diagonal
-    costs[:, [0, -1]] = PASSAGE
-    result = np.full(len(owners), PASSAGE)
+    costs[:, [0, -1]] = longest
+    result = np.full(len(owners), longest)
     columns = np.arange(band)
     for row in range(int(block.lengths[owners].max())):
         differs = text[(base + row)[:, None] + columns] != block.passages[owners, row, None]
@@ -218,7 +234,7 @@ def benchmark_leaks(
     of the best one, and the range ``first_char`` to ``last_char`` (from 0) in
     the document's text that the passages lie in, a few letters around included. Documents without a passage
     have no row. Null and empty texts hold nothing. Items that share a passage
-    are reported by the smallest id that has it. Repeated documents give one row.
+    are all reported. Items under ``GRAM`` letters are not searched for. Repeated documents give one row.
     """
     spark = docs.sparkSession
     found = spark.createDataFrame([], _FOUND)
@@ -254,8 +270,14 @@ def leaks_in(block: Block, texts: list[str | None]) -> Iterator[tuple[int, ...]]
         if not len(owners):
             continue
         starts = np.cumsum([0, *(len(codes) + len(gap) for codes, _ in parts)])
-        inside = np.searchsorted(starts, firsts + SHORTEST // 2, "right") - 1
-        groups, members = np.unique(np.stack([inside, block.items[owners]]), axis=1, return_inverse=True)
+        inside = np.searchsorted(starts, firsts + SHORTEST, "right") - 1
+        # Each hit counts for every item that has the passage.
+        order = np.argsort(block.holders, kind="stable")
+        low, high = (np.searchsorted(block.holders[order], owners, side) for side in ("left", "right"))
+        n = high - low
+        items = block.items[order[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]]
+        owners, firsts, edits, inside = (np.repeat(x, n) for x in (owners, firsts, edits, inside))
+        groups, members = np.unique(np.stack([inside, items]), axis=1, return_inverse=True)
         for k, (number, item) in enumerate(groups.T):
             own = members == k
             places, begin = parts[number][1], firsts[own] - starts[number]

@@ -190,6 +190,21 @@ def test_benchmark_passages_are_found_with_edits_and_clean_texts_are_not(spark):
     assert decontaminate.drop_leaking(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_benchmark_excerpts_changed_words_short_and_shared_items_are_found(spark):
+    rng = random.Random(15)
+
+    def made(n):
+        return "".join(rng.choices("abcdefghijklmnop", k=n))
+
+    long, brief, short, shared = made(300), made(90), made(20), made(100)
+    texts = [made(500) + part + made(500) for part in (
+        long[8:88], brief[:42] + "zzzzzz" + brief[48:], short, shared, short[:9] + "z" + short[10:])]
+    benchmark = spark.createDataFrame(
+        [(1, long), (2, brief), (3, short), (4, shared + made(80)), (5, shared + made(80)), (6, brief)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(0, 1), (1, 2), (1, 6), (2, 3), (3, 4), (3, 5)}
+
+
 def fewest_edits(passage, text):
     above = [0] * (len(text) + 1)
     for i, a in enumerate(passage, 1):
