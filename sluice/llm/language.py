@@ -188,5 +188,10 @@ def language_of(model: ByteConvNet) -> Callable[[Column], Column]:
 
 
 def keep_identified(docs: DataFrame, model: ByteConvNet, text: str = "text") -> DataFrame:
-    """The rows whose text is in a language the model can name; all columns stay."""
+    """The rows whose text is in a language the model can name; all columns stay.
+
+    A model that knows no language can reject none: every text with a letter stays.
+    """
+    if not model.languages:
+        return docs.filter(F.col(text).rlike(r"\p{L}"))
     return docs.filter(language_of(model)(F.col(text))["lang"] != UNDETERMINED)

@@ -58,6 +58,8 @@ def test_language_of_unseen_and_odd_texts(spark, language_model):
 def test_language_model_without_labels_names_none(spark):
     model = language.train_language_model(spark.createDataFrame([], "text string, lang string"))
     assert language.classify(model, ["some text"]).lang.tolist() == ["und"]
+    docs = spark.createDataFrame([(1, "some text"), (2, "12 34"), (3, None)], "doc_id long, text string")
+    assert [r.doc_id for r in language.keep_identified(docs, model).collect()] == [1]
 
 
 def test_masks_hide_the_bits_of_any_pair_within_the_radius():
