@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import (
-    decontaminate, language, licenses, lines, packing, quality_rules, quality_score, sentencepieces, simhash, urls)
+    decontaminate, divergence, fill_middle, language, licenses, lines, packing, quality_rules, quality_score,
+    sentencepieces, simhash, urls)
 from sluice.llm.columns import fold_of
 
 
@@ -84,3 +85,16 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token ids, packed into sequences of 2,048."""
     return packing.pack_documents(documents(spark, tables_dir), packing.default_ranks())
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are from one another, and the terms that set each apart."""
+    return divergence.source_divergence(documents(spark, tables_dir))
+
+
+def middle_last_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, as digests of the output and of the text restored from it."""
+    cut = fill_middle.fill_in_middle(documents(spark, tables_dir))
+    restored = fill_middle.restored_text(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored, 256).alias("restored_sha256"))
