@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm import (
-    decontaminate, divergence, fill_middle, language, licenses, lines, packing, quality_rules, quality_score,
-    sentencepieces, simhash, urls)
+    decontaminate, divergence, fill_middle, jaccard, language, licenses, lines, packing, quality_rules,
+    quality_score, sentencepieces, simhash, urls)
 from sluice.llm.columns import fold_of
 
 
@@ -87,6 +87,11 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(documents(spark, tables_dir), packing.default_ranks())
 
 
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest id among those that share nine tenths of their word triples."""
+    return jaccard.overlap_groups(documents(spark, tables_dir), shingle_words=3, percent=90)
+
+
 def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the sources of each language are from one another, and the terms that set each apart."""
     return divergence.source_divergence(documents(spark, tables_dir))
