@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Up to so many (language, source) groups are sent to every task; the result has a row for each two of a language.
+BROADCAST_GROUPS = 100_000
 #: Shares of a source's terms are whole numbers of this part of one.
 SCALE = 1_000_000_000
 #: (source, term) pairs whose counts a task holds before it passes them on.
@@ -138,19 +140,21 @@ def source_divergence(
     plain = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n)
                           for c, n in ((text, "text"), (lang, "lang"), (source, "source"))])
     counts = distinct_texts(plain).mapInArrow(_counted, "lang string, source string, term string, n bigint, docs bigint")
-    counts = counts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # One exchange serves both aggregates: each task sends a term once for each source.
+    counts = counts.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     terms = counts.groupBy("lang", "term").agg(
         F.sum("docs").alias("docs"), F.sum("n").alias("n"), F.collect_list(F.struct("source", "n")).alias("sites")
     ).filter(F.col("docs") >= min_docs).drop("docs").checkpoint()
 
     found = terms.select("lang", F.inline("sites")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = plain.select("lang", "source").distinct().join(found, ["lang", "source"], "left").fillna(0, ["total"])
+    groups = plain.select("lang", "source").distinct().join(found, ["lang", "source"], "left").fillna(0, ["total"]).checkpoint()
     langs = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
     # One row for each language; its list is as long as the language has sources.
     known = groups.join(langs, "lang").groupBy("lang", "terms", "lang_total").agg(F.collect_list(F.struct(
         "source", "total", share(F.lit(0), F.col("total"), F.col("terms")).alias("without"))).alias("groups"))
     totals = F.map_from_arrays(F.col("groups.source"), F.col("groups.total"))
-    shares = terms.join(known.withColumn("totals", totals), "lang").select(
+    known = known.withColumn("totals", totals)
+    shares = terms.join(F.broadcast(known) if groups.count() <= BROADCAST_GROUPS else known, "lang").select(
         "lang", "term", "groups", share(F.col("n"), F.col("lang_total"), F.col("terms")).alias("q"),
         F.transform("sites", lambda x: F.struct(
             x["source"].alias("source"), share(x["n"], F.col("totals")[x["source"]], F.col("terms")).alias("p"))).alias("sites"))
