@@ -25,6 +25,14 @@ def fold_of(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
+def small_side(stored: DataFrame, most_rows: int) -> DataFrame:
+    """Mark one side of a join for broadcast if it has no more rows than given; else Spark chooses the join.
+
+    The table is counted, so it should be stored or cheap to compute.
+    """
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
+
+
 def slices_of(lengths: list[int], most: int) -> Iterator[slice]:
     """Cut consecutive items into runs whose lengths add up to at most ``most``.
 

@@ -22,13 +22,20 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.columns import small_side
 from sluice.llm.components import smallest_reachable
 
 #: Sets of a bucket that are compared in one go. Larger buckets are cut into blocks.
 BLOCK = 2048
+#: Words whose hashes a task remembers.
+REMEMBERED_WORDS = 100_000
+#: Cells of the largest sketches.
+MOST_CELLS = 1 << 14
+#: Up to so many documents are looked up without moving the other texts.
+BROADCAST_ROWS = 1_000_000
 #: What a band's segments are chosen by: its texts in a very large corpus, and the share of
 #: items that any two of them have in common. One more lookup costs as much as one more companion.
 TEXTS, COMMON = 1e8, 0.1
@@ -42,7 +49,7 @@ class WordHashes(dict):
     """64-bit hashes of words, each computed once as long as there is room."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= REMEMBERED_WORDS:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
@@ -112,8 +119,8 @@ class Bands:
 
 
 def parities(items: np.ndarray) -> bytes:
-    """For each cell, whether it holds an odd number of the set's items. Cells are a power of two, some two for each item."""
-    cells = max(256, 1 << int(2 * len(items)).bit_length())
+    """For each cell, whether it holds an odd number of the set's items. Cells are a power of two, two or more for each item."""
+    cells = min(max(256, 1 << int(2 * len(items)).bit_length()), MOST_CELLS)
     # Other bits than those that choose the segment.
     counts = np.bincount((items >> np.uint64(20)).astype(np.int64) & (cells - 1), minlength=cells)
     return np.packbits(counts.astype(np.uint8) & 1, bitorder="little").tobytes()
@@ -176,19 +183,18 @@ def _pairs_of(members: DataFrame, percent: int, apart: bool) -> DataFrame:
         F.least("p.a", "p.b").alias("a"), F.greatest("p.a", "p.b").alias("b")).distinct()
 
 
-def _text_key(text: Column) -> Column:
-    return F.xxhash64(F.coalesce(text, F.lit("")))
+def _row_key(doc_id: Column, text: Column) -> Column:
+    return F.xxhash64(doc_id.cast("string"), text)
 
 
 def _items_of(docs: DataFrame, sets: DataFrame, doc_id: str, text: str, words: int) -> DataFrame:
-    """The whole item set of each of ``sets``, read again from the document that stands for it."""
+    """The whole item set of each of ``sets``, read again from the document that stands for it (``row``)."""
     @F.arrow_udf("array<bigint>")
     def items(texts: pa.Array) -> pa.Array:
         return pa.array([shingles(t, words).view(np.int64) for t in texts.to_pylist()], pa.list_(pa.int64()))
 
-    own = docs.select(F.col(doc_id).cast("string").alias("doc"), F.col(text).alias("text"), _text_key(F.col(text)).alias("text_key"))
-    wanted = sets.select("id", F.col("doc_id").cast("string").alias("doc"), "text_key")
-    met = own.join(wanted, own.doc.eqNullSafe(wanted.doc) & (own.text_key == wanted.text_key))
+    own = docs.select(F.col(text).alias("text"), _row_key(F.col(doc_id), F.col(text)).alias("row"))
+    met = own.join(small_side(sets, BROADCAST_ROWS), "row")
     return met.select("id", items("text").alias("items"))
 
 
@@ -201,18 +207,21 @@ def _verified(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
         F.col("shared") * 100 >= (F.col("sum") - F.col("shared")) * percent).select("a", "b")
 
 
-def _blocks(met: DataFrame, apart: bool) -> DataFrame:
-    """Members of each key in lists of bounded length, for which large keys are cut into blocks.
+def _buckets(met: DataFrame, sets: DataFrame, apart: bool) -> DataFrame:
+    """Lists of the sets that share a key, each list once however many keys its sets share.
 
-    Where all pairs count, each two blocks of a key also meet in a list.
+    Large keys are cut into blocks; where all pairs count, each two blocks of a
+    key also meet in a list. So no list holds more than two blocks.
     """
     count = F.ceil(F.col("size") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64("id", "key"), count).cast("int")
     tiles = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.struct(
         F.least(i, block).alias("i"), F.greatest(i, block).alias("j"))) if apart else F.array(
         F.struct(block.alias("i"), block.alias("j")))
-    member = F.struct("id", "n", "sketch", "group")
-    return met.withColumn("tile", F.explode(tiles)).groupBy("key", "tile").agg(F.collect_list(member).alias("members"))
+    lists = met.withColumn("tile", F.explode(tiles)).groupBy("key", "tile").agg(
+        F.sort_array(F.collect_list("id")).alias("ids")).filter(F.size("ids") > 1).select("ids").distinct()
+    return lists.select(F.xxhash64("ids").alias("bucket"), F.explode("ids").alias("id")).join(sets, "id").groupBy(
+        "bucket").agg(F.collect_list(F.struct("id", "n", "sketch", "group")).alias("members"))
 
 
 def overlap_groups(
@@ -236,23 +245,26 @@ def overlap_groups(
             pa.array([bands.keys(s).view(np.int64) for s in found], pa.list_(pa.int64())),
             pa.array([parities(s) for s in found], pa.binary())], names=["n", "id", "keys", "sketch"])
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), _text_key(F.col(text)).alias("text_key"),
-                       summary(F.col(text)).alias("s")).select("doc_id", "text_key", "s.*").checkpoint()
-    first = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text_key")).alias("first")
+    rows = docs.select(F.col(doc_id).alias("doc_id"), _row_key(F.col(doc_id), F.col(text)).alias("row"),
+                       summary(F.col(text)).alias("s")).select("doc_id", "row", "s.*").checkpoint()
+    first = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "row")).alias("first")
     classes = rows.filter("n > 0").groupBy("id").agg(first)
 
-    keyed = rows.filter(F.size("keys") > 0).dropDuplicates(["id"]).select("id", F.explode("keys").alias("key")).repartition("key")
-    shared = keyed.groupBy("key").agg(F.count("*").alias("size")).filter("size > 1")
-    sketches = rows.select("id", "n", "sketch").dropDuplicates(["id"])
-    met = keyed.join(shared, "key").join(sketches, "id").checkpoint()
-    items = _items_of(docs, classes.join(met.select("id").distinct(), "id").select("id", "first.doc_id", "first.text_key"),
-                      doc_id, text, shingle_words).checkpoint()
+    keyed = rows.filter(F.size("keys") > 0).dropDuplicates(["id"]).select("id", F.explode("keys").alias("key"))
+    shared = keyed.withColumn("size", F.count("*").over(Window.partitionBy("key"))).filter("size > 1")
+    met = shared.checkpoint()
+    stand_ins = classes.join(met.select("id").distinct(), "id").select("id", "first.row").checkpoint()
+    sketches = rows.select("id", "n", "sketch").join(stand_ins, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    items = _items_of(docs, stand_ins, doc_id, text, shingle_words).checkpoint()
 
-    links = _verified(_pairs_of(_blocks(met.withColumn("group", F.col("id")), False), percent, False), items, percent).checkpoint()
+    single = sketches.withColumn("group", F.col("id"))
+    links = _verified(_pairs_of(_buckets(met, single, False), percent, False), items, percent).checkpoint()
     roots = smallest_reachable(links).withColumnRenamed("node", "id")
-    grouped = met.join(roots, "id", "left").withColumn("group", F.coalesce("root", "id"))
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("key")
-    more = _verified(_pairs_of(_blocks(grouped.join(mixed, "key"), True), percent, True), items, percent).checkpoint()
+    # Where all sets of a key have found together, there is nothing more to learn from it.
+    grouped = sketches.join(roots, "id", "left").withColumn("group", F.coalesce("root", "id")).drop("root")
+    mixed = met.join(grouped.select("id", "group"), "id").groupBy("key").agg(
+        F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("key")
+    more = _verified(_pairs_of(_buckets(met.join(mixed, "key"), grouped, True), percent, True), items, percent).checkpoint()
     if not more.isEmpty():
         roots = smallest_reachable(links.union(more)).withColumnRenamed("node", "id")
 
