@@ -31,7 +31,9 @@ JOB_NAMES = [
     "kafka_export_keyed", "ingest_sensor_lines", "quarantined_sensor_lines",
     "hourly_reading_files", "jdbc_export_readings", "current_sensor_levels",
     "level_jump_alerts", "highest_levels_by_window", "readings_with_last_marker",
-    "window_count_corrections",
+    "window_count_corrections", "sensor_alarms", "volume_batches", "time_weighted_levels",
+    "readings_with_marker_activity", "unanswered_readings", "window_reading_samples",
+    "past_hour_peaks", "readings_by_sensor_and_time", "most_frequent_words",
 ]
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.timefmt import window_start_ms
@@ -76,3 +76,36 @@ def last_before_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tim
     scanned = prefix_scan(both, keys, [time, "_side", order], {"_last": ("max", F.col("_r"))})
     return scanned.where(F.col("_side") == 1).select(
         *left.columns, *[F.col("_last")[c].alias(f"{prefix}{c}") for c in cols])
+
+
+def interval_totals(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, value: str,
+                    lower_ms: int, upper_ms: int) -> DataFrame:
+    """Every left row with the number of right rows of its key near it in time, and their sum and maximum.
+
+    Near are times from ``lower_ms`` to ``upper_ms`` around the left row's, both
+    included. No pairs are made: time is cut into panes as long as the interval,
+    which so covers the end of one pane and the beginning of the next. Running
+    totals from both ends of the panes give its two parts. Adds ``n`` (0 if there
+    are none), ``<value>_sum`` and ``<value>_max``. Left rows are distinct.
+    """
+    width = upper_ms - lower_ms + 1
+    row = F.struct(*[F.col(c) for c in left.columns])
+    low, high = F.col(time) + F.lit(lower_ms), F.col(time) + F.lit(upper_ms)
+    at_edge = low == window_start_ms(low, width)
+    # An interval that is exactly one pane needs no second part.
+    asked = left.select(*keys, row.alias("_row"), F.explode(F.filter(F.array(
+        F.struct(F.when(~at_edge, low).alias("t"), F.lit(0).alias("kind")), F.struct(high.alias("t"), F.lit(2).alias("kind"))),
+        lambda x: x["t"].isNotNull())).alias("_at")).select(*keys, "_row", "_at.t", "_at.kind")
+    given = right.select(*keys, F.col(time).alias("t"), F.lit(1).alias("kind"), F.col(value).alias("_v"))
+    both = asked.unionByName(given, allowMissingColumns=True).withColumn("_pane", window_start_ms(F.col("t"), width))
+    pane = Window.partitionBy(*keys, "_pane")
+    up, down = pane.orderBy("t", "kind"), pane.orderBy(F.desc("t"), F.desc("kind"))
+
+    def part(function, column):
+        frames = [function(column).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) for w in (up, down)]
+        return F.when(F.col("kind") == 2, frames[0]).otherwise(frames[1])
+
+    parts = both.select("_row", part(F.sum, (F.col("kind") == 1).cast("bigint")).alias("n"),
+                        part(F.sum, F.col("_v").cast("bigint")).alias("_sum"), part(F.max, F.col("_v")).alias("_max"))
+    return parts.where(F.col("_row").isNotNull()).groupBy("_row").agg(
+        F.sum("n").alias("n"), F.sum("_sum").alias(f"{value}_sum"), F.max("_max").alias(f"{value}_max")).select("_row.*", "n", f"{value}_sum", f"{value}_max")

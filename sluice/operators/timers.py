@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.operators.eventtime import with_watermark_columns
+from sluice.operators.joins import last_before_join
 from sluice.operators.scan import block_plan, blocks_for_range, bulk_range, neighbor, prefix_scan
 
 
@@ -97,3 +98,18 @@ def idle_spans(df: DataFrame, keys: Sequence[str], arrival: str, tie: str,
     after = F.col(arrival) + F.expr(f"INTERVAL {idle_ms} MILLISECONDS")
     gaps = nxt.where(F.col(f"next_{arrival}") > after)
     return gaps.withColumn("idle_from", after).withColumn("idle_until", F.col(f"next_{arrival}"))
+
+
+def unanswered_timers(df: DataFrame, answers: DataFrame, keys: Sequence[str], time_ms: str, timeout_ms: int) -> DataFrame:
+    """Timers of ``df`` that no row of ``answers`` cancels.
+
+    Each row sets a timer for its key, ``timeout_ms`` after its own time; rows
+    equal in key and time share it. It fires unless a row of ``answers`` with
+    that key comes at the row's time or later, but before the timer. Returns
+    ``keys``, ``time_ms`` and ``timer_ms``.
+    """
+    # Seen from the end, the next answer is the last one before the row.
+    ahead = [side.select(*keys, (-F.col(time_ms)).alias("_back"), F.lit(0).alias("_one")).distinct() for side in (df, answers)]
+    met = last_before_join(*ahead, keys, "_back", "_one", ["_back"], "_next")
+    missing = F.col("_next_back").isNull() | (F.col("_back") - F.col("_next_back") >= timeout_ms)
+    return met.where(missing).select(*keys, (-F.col("_back")).alias(time_ms), (-F.col("_back") + timeout_ms).alias("timer_ms"))

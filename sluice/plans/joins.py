@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.timefmt import millis_to_ts
-from sluice.operators.joins import interval_join, last_before_join, window_join
+from sluice.operators.joins import interval_join, interval_totals, last_before_join, window_join
 from sluice.operators.scan import prefix_scan
 from sluice.plans.common import readings
 from sluice.session import new_run_dir
@@ -54,6 +54,13 @@ def readings_with_last_marker(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumnRenamed("marker_payload", "payload")
 
 
+def readings_with_marker_activity(spark: SparkSession, root: str, bound_ms: int = BOUND_MS) -> DataFrame:
+    """Every reading with the number, payload sum and largest payload of its sensor's markers within 2 s."""
+    found = interval_totals(readings(spark, root).select("seq", "id", "ts"), read_table(spark, root, "markers"),
+                            ["id"], "ts", "payload", -bound_ms, bound_ms)
+    return found.withColumnRenamed("n", "n_markers")
+
+
 def joint_watermark_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Readings (side 0) and markers (side 1) in one arrival order, flagged late.
 
@@ -164,3 +171,9 @@ WHERE lm IS NOT NULL AND rm IS NOT NULL AND ts < least(lm, rm) - 1
 
 INTERVAL_JOIN_LATE_READINGS_SQL = f"SELECT seq, id, ts, wm FROM ({_JOINT_LATE}) WHERE side = 0"
 INTERVAL_JOIN_LATE_MARKERS_SQL = f"SELECT seq, id, ts, payload, wm FROM ({_JOINT_LATE}) WHERE side = 1"
+
+READINGS_WITH_MARKER_ACTIVITY_SQL = f"""
+SELECT r.seq, r.id, r.ts, count(m.seq) AS n_markers, sum(m.payload)::BIGINT AS payload_sum, max(m.payload) AS payload_max
+FROM readings r LEFT JOIN markers m ON m.id = r.id AND m.ts BETWEEN r.ts - {BOUND_MS} AND r.ts + {BOUND_MS}
+GROUP BY ALL
+"""

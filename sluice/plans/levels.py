@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.eventtime import window_bounds, with_tumbling_window
+from sluice.operators.folds import fold_states
 from sluice.operators.scan import block_plan, neighbor
 from sluice.plans.common import readings
 from sluice.plans.lateness import PARSED_LINES_SQL, WINDOW_MS
@@ -15,6 +16,11 @@ from sluice.streaming.levels import current_levels, sensor_levels_stream
 
 JUMP_LIMIT = 100
 TOP = 3
+HIGH_LEVEL = 1950
+#: Where each alarm state leads after a high and after a low reading. States 0 to 2 are off,
+#: after so many high readings in a row; 3 is on, and 4 is on after one low reading.
+ON = 3
+AFTER_HIGH, AFTER_LOW = [1, 2, 3, 3, 3], [0, 0, 0, 4, 0]
 
 
 def current_sensor_levels(spark: SparkSession, root: str) -> DataFrame:
@@ -38,6 +44,44 @@ def level_jump_alerts(spark: SparkSession, root: str, limit: int = JUMP_LIMIT) -
     return paired.select("seq", "id", "ts", "vc", "prev_seq", change.alias("change")).where(F.abs("change") > limit)
 
 
+def sensor_alarms(spark: SparkSession, root: str, limit: int = HIGH_LEVEL) -> DataFrame:
+    """Every alarm of every sensor: on at the third high reading in a row, off at the second low one.
+
+    Readings count in event time, re-sent copies once and those without a value
+    not at all. Alarms that are still on have no end.
+    """
+    measured = readings(spark, root).where(F.col("vc").isNotNull())
+    blocks = block_plan(measured, "ts")
+    once = measured.groupBy("id", "ts", "vc").agg(F.min("seq").alias("seq"))
+    step = F.when(F.col("vc") > limit, F.lit(AFTER_HIGH)).otherwise(F.lit(AFTER_LOW))
+    seen = fold_states(once, ["id"], ["ts", "seq"], step, blocks=blocks)
+    turns = seen.where((F.col("state_before") >= ON) != (F.col("state_after") >= ON))
+    # An alarm's end is the sensor's next turn.
+    spans = neighbor(turns, ["id"], ["ts", "seq"], ["seq", "ts"], blocks=blocks)
+    return spans.where(F.col("state_after") >= ON).select(
+        "id", F.col("seq").alias("on_seq"), F.col("ts").alias("on_ts"), F.col("next_seq").alias("off_seq"), F.col("next_ts").alias("off_ts"))
+
+
+def time_weighted_levels(spark: SparkSession, root: str, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Per sensor and event-time window with readings, the mean level by how long each value was in force.
+
+    A value holds until the sensor's next reading, also from one window into the next.
+    """
+    measured = readings(spark, root).where(F.col("vc").isNotNull())
+    levels = measured.groupBy("id", "ts").agg(F.max(F.struct("seq", "vc"))["vc"].alias("vc"))
+    held = with_tumbling_window(neighbor(levels, ["id"], ["ts"], ["ts", "vc"], direction=-1, blocks=block_plan(measured, "ts")),
+                                "ts", size_ms)
+    # Each reading ends the value before it; the window's last value holds to its end.
+    before = F.col("ts") - F.greatest("prev_ts", "window_start_ms")
+    before = F.when(F.col("prev_ts").isNotNull(), before).otherwise(0)
+    last = F.max(F.struct("ts", "vc"))
+    found = held.groupBy("id", "window_start_ms", "window_end_ms").agg(
+        F.sum(before).alias("before"), F.sum(before * F.coalesce("prev_vc", F.lit(0))).alias("weighed"), last.alias("last"))
+    rest = F.col("window_end_ms") - F.col("last.ts")
+    return found.withColumn("covered_ms", F.col("before") + rest).select(
+        "id", *window_bounds(), "covered_ms", ((F.col("weighed") + rest * F.col("last.vc")) / F.col("covered_ms")).alias("vc_mean"))
+
+
 def highest_levels_by_window(spark: SparkSession, root: str, size_ms: int = WINDOW_MS, top: int = TOP) -> DataFrame:
     """Per event-time window, the ``top`` sensors by their largest value, equal ones by id."""
     measured = with_tumbling_window(readings(spark, root).where(F.col("vc").isNotNull()), "ts", size_ms)
@@ -70,3 +114,26 @@ FROM (SELECT ts - (((ts % {WINDOW_MS}) + {WINDOW_MS}) % {WINDOW_MS}) AS ws, id,
       FROM readings WHERE vc IS NOT NULL GROUP BY 1, 2)
 QUALIFY row_number() OVER (PARTITION BY ws ORDER BY level DESC, id) <= {TOP}
 """
+
+SENSOR_ALARMS_SQL = f"""
+WITH runs AS (
+  SELECT id, ts, seq, vc > {HIGH_LEVEL} AS high, lag(vc) OVER w > {HIGH_LEVEL} AS high1, lag(vc, 2) OVER w > {HIGH_LEVEL} AS high2
+  FROM (SELECT id, ts, vc, min(seq) AS seq FROM readings WHERE vc IS NOT NULL GROUP BY id, ts, vc)
+  WINDOW w AS (PARTITION BY id ORDER BY ts, seq)),
+signs AS (SELECT id, ts, seq, high AS alarm FROM runs WHERE (high AND high1 AND high2) OR (NOT high AND NOT high1)),
+turns AS (SELECT * FROM signs QUALIFY alarm != coalesce(lag(alarm) OVER (PARTITION BY id ORDER BY ts, seq), false))
+SELECT id, seq AS on_seq, ts AS on_ts, off_seq, off_ts FROM (
+  SELECT *, lead(seq) OVER w AS off_seq, lead(ts) OVER w AS off_ts FROM turns WINDOW w AS (PARTITION BY id ORDER BY ts, seq))
+WHERE alarm
+"""
+
+TIME_WEIGHTED_LEVELS_SQL = f"""
+WITH levels AS (SELECT id, ts, arg_max(vc, seq) AS vc FROM readings WHERE vc IS NOT NULL GROUP BY id, ts),
+spans AS (SELECT *, coalesce(lead(ts) OVER (PARTITION BY id ORDER BY ts), {1 << 62}) AS until FROM levels),
+windows AS (SELECT DISTINCT id, ts - (((ts % {WINDOW_MS}) + {WINDOW_MS}) % {WINDOW_MS}) AS ws FROM levels),
+parts AS (SELECT w.id, ws, vc, least(until, ws + {WINDOW_MS}) - greatest(ts, ws) AS ms
+          FROM windows w JOIN spans s ON s.id = w.id AND s.ts < ws + {WINDOW_MS} AND s.until > ws)
+SELECT id, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + {WINDOW_MS}) * 1000) AS window_end,
+       sum(ms)::BIGINT AS covered_ms, sum(vc::HUGEINT * ms)::DOUBLE / sum(ms)::DOUBLE AS vc_mean
+FROM parts GROUP BY id, ws
+"""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from sluice.functions.timefmt import millis_to_ts
 from sluice.operators.eventtime import drop_closed_windows, with_tumbling_window, with_watermark_columns
-from sluice.operators.timers import event_time_timer_firings, idle_spans, processing_timer_firings
+from sluice.operators.timers import event_time_timer_firings, idle_spans, processing_timer_firings, unanswered_timers
 from sluice.plans.common import readings
 from sluice.plans.lateness import DELAY_MS, PARSED_LINES_SQL, line_blocks, line_readings
 from sluice.plans.transforms import parsed_numbers
+from sluice.sources.tables import read_table
 
 TIMER_OFFSET_MS = 5_000
 SILENCE_MS = 5_000
@@ -28,6 +29,11 @@ def keyed_event_timers(spark: SparkSession, root: str, offset_ms: int = TIMER_OF
                                     delay_ms=delay_ms, blocks=line_blocks(spark, root, lines))
 
 
+def unanswered_readings(spark: SparkSession, root: str, timeout_ms: int = TIMER_OFFSET_MS) -> DataFrame:
+    """Readings that no marker of their sensor answers within 5 s of event time."""
+    return unanswered_timers(readings(spark, root), read_table(spark, root, "markers"), ["id"], "ts", timeout_ms)
+
+
 def sensor_silence_alerts(spark: SparkSession, root: str,
                           silence_ms: int = SILENCE_MS) -> DataFrame:
     """Alerts for sensors silent for 5 s of processing time."""
@@ -97,3 +103,8 @@ SELECT DISTINCT r.id, r.t AS timer_ms,
        CASE WHEN s.j >= r.seq THEN s.j WHEN s.j < r.seq THEN r.next_rise END AS fired_seq
 FROM r ASOF LEFT JOIN s ON s.wa >= r.t
 """
+
+UNANSWERED_READINGS_SQL = f"""
+SELECT DISTINCT id, ts, ts + {TIMER_OFFSET_MS} AS timer_ms FROM readings r
+WHERE NOT EXISTS (SELECT 1 FROM markers m WHERE m.id = r.id AND m.ts >= r.ts AND m.ts < r.ts + {TIMER_OFFSET_MS})
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.windows import gap_sessions, time_windows
+from sluice.operators.windows import gap_sessions, sliding_maximum, time_windows, window_samples
 from sluice.plans.common import readings, streamed_lines
 from sluice.plans.lateness import PARSED_LINES_SQL
 
@@ -26,6 +26,18 @@ def window_sliding_counts(spark: SparkSession, root: str) -> DataFrame:
     return time_windows(r, ["id"], "arrival_ts", "10 seconds", _n_and_sum(), slide="2 seconds")
 
 
+def past_hour_peaks(spark: SparkSession, root: str, size_s: int = 3600, slide_s: int = 10) -> DataFrame:
+    """Every ten seconds, the highest vc that each sensor sent in the past hour."""
+    measured = readings(spark, root).where(F.col("vc").isNotNull())
+    return sliding_maximum(measured, ["id"], "arrival_ts", "vc", size_s, slide_s).withColumnRenamed("vc", "vc_max")
+
+
+def window_reading_samples(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Five readings of every 10 s arrival-time window, drawn at random but always the same."""
+    found = window_samples(readings(spark, root), "arrival_ts", "10 seconds", k, "seq")
+    return found.select("window_start", "n", "seq", "id", "ts", "vc")
+
+
 def window_all_counts(spark: SparkSession, root: str) -> DataFrame:
     """Count and vc sum of all readings per 10 s arrival-time window."""
     r = readings(spark, root).select("arrival_ts", "vc")
@@ -114,3 +126,10 @@ FROM (SELECT *, epoch_us(arrival_ts) - epoch_us(arrival_ts) % {_US10} AS s
       FROM ({PARSED_LINES_SQL}))
 GROUP BY id, s
 """
+
+PAST_HOUR_PEAKS_SQL = """
+SELECT id, make_timestamp(s * 10000000) AS window_start, make_timestamp((s + 360) * 10000000) AS window_end, max(vc) AS vc_max
+FROM (SELECT id, vc, unnest(range(p - 359, p + 1)) AS s
+      FROM (SELECT id, epoch_us(arrival_ts) // 10000000 AS p, max(vc) AS vc FROM readings WHERE vc IS NOT NULL GROUP BY 1, 2))
+GROUP BY id, s
+"""

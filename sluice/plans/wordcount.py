@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.parsing import java_space_tokens
+from sluice.operators.frequent import most_frequent
 from sluice.operators.running import running_count
 from sluice.operators.scan import block_plan
 from sluice.sources.tables import read_table
@@ -33,6 +34,12 @@ def word_count_batch(spark: SparkSession, root: str) -> DataFrame:
     return t.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def most_frequent_words(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent words, exact, without a count for every word in memory."""
+    words = tokens(read_table(spark, root, "text_lines").select("value"), keep=())
+    return most_frequent(words, "word", k)
+
+
 # Lines per scan block: a line holds a dozen tokens on average, so blocks
 # sized on lines stay near a million tokens.
 LINES_PER_BLOCK = 1 << 16
@@ -75,3 +82,8 @@ SELECT seq, pos, word, count(*) OVER (PARTITION BY word ORDER BY seq, pos
                                       ROWS UNBOUNDED PRECEDING) AS n
 FROM ({TOKENS_SQL})
 """
+
+MOST_FREQUENT_WORDS_SQL = f"""
+SELECT row_number() OVER (ORDER BY n DESC, word)::INTEGER AS rank, word, n FROM ({WORD_COUNT_BATCH_SQL})
+ORDER BY rank LIMIT 100
+"""
