@@ -16,12 +16,14 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Splits a text into the stretches that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_SPACE = regex.compile(r"\p{White_Space}{100000,}")
 #: Tokens that are packed together and make up one matrix, but for a partition's last.
 MATRIX_TOKENS = 1_000_000
 
@@ -106,6 +108,22 @@ def encoding_of(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("packed", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
 
 
+def token_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text of any kind.
+
+    The pattern that cuts a text into pieces can't take in very long white space.
+    Such a run is one piece by itself, but for a last character that a word
+    follows, so it is encoded as one without the pattern.
+    """
+    parts, at = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                  np.array(encoding._encode_single_piece(text[run.start():end]), np.uint32)]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], disallowed_special=())])
+
+
 def pack_documents(
     docs: DataFrame, ranks_file: str, *, doc_id: str = "doc_id", text: str = "text", length: int = 2048,
 ) -> DataFrame:
@@ -137,7 +155,7 @@ def pack_documents(
 
         for batch in batches:
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = np.append(encoding.encode_to_numpy(value.as_py() or "", disallowed_special=()), end)
+                own = np.append(token_ids(encoding, value.as_py() or ""), end)
                 for start in range(0, len(own), length):
                     waiting.append((doc, start, own[start:start + length]))
                     tokens += len(waiting[-1][2])
