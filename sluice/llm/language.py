@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.columns import slices_of
@@ -117,8 +117,8 @@ def train_language_model(
 ) -> ByteConvNet:
     """Fit the network on a bounded sample of the rows whose text and language are known.
 
-    About ``rows_per_language`` rows of each language are drawn by hash, and of
-    each one slice of text at a place that the hash chooses. Languages are the
+    At most ``rows_per_language`` texts of each language are drawn by hash, however
+    often they are repeated, and of each one slice at a place that the hash chooses. Languages are the
     distinct non-null labels; with none, the model knows no language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter(
@@ -130,10 +130,12 @@ def train_language_model(
         return model
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000))
     share = F.create_map(*[F.lit(x) for k in languages
-                           for x in (k, min(1_000_000, 1_000_000 * rows_per_language // counts[k] + 1))])
+                           for x in (k, min(1_000_000, 1_500_000 * rows_per_language // counts[k] + 1))])
     start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.lit(1), F.length("text") - WINDOW_BYTES // 2))
-    sample = rows.filter(draw < share[F.col("lang")]).select(
-        F.substring("text", start, F.lit(WINDOW_BYTES)).alias("text"), "lang").toPandas()
+    slices = rows.filter(draw < share[F.col("lang")]).select(
+        F.substring("text", start, F.lit(WINDOW_BYTES)).alias("text"), "lang", draw.alias("draw")).distinct()
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    sample = slices.withColumn("place", first).filter(F.col("place") <= rows_per_language).select("text", "lang").toPandas()
     sample = sample.sort_values(["lang", "text"])
     rng = np.random.default_rng(seed)
     labels = sample["lang"].map({k: i for i, k in enumerate(languages)}).to_numpy()
