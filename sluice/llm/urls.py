@@ -7,6 +7,8 @@ trained on those the rules label, from the look of the URL alone.
 
 from __future__ import annotations
 
+import json
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from sluice.llm.columns import lower_ascii
 
 ALLOW, BLOCK = "allow", "block"
+#: Cells that host suffixes are hashed to for their statistics.
+SUFFIX_CELLS = 4096
 
 
 @dataclass(frozen=True)
@@ -68,21 +72,26 @@ def host_suffix(url: Column) -> Column:
     return F.substring_index(url_host(url), ".", -1)
 
 
+def suffix_cell(url: Column) -> Column:
+    return F.pmod(F.xxhash64(host_suffix(url)), F.lit(SUFFIX_CELLS)).cast("int")
+
+
 @dataclass
 class UrlModel:
-    """Trees and the share of blocked URLs of each host suffix, or one verdict for all URLs."""
+    """Trees, and for each cell of host suffixes the share of blocked URLs and how many there were; or one verdict for all."""
 
     trees: GBTClassificationModel | None
-    suffixes: DataFrame | None
+    blocked: list[float]
+    seen: list[float]
     otherwise: str = ALLOW
 
 
-def _assembled(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
+def _assembled(urls: DataFrame, blocked: list[float], seen: list[float]) -> DataFrame:
     """The rows with all features in one vector, ``features``; needs column ``url``."""
-    features = lexical_features(F.col("url"))
-    rows = urls.withColumn("suffix", host_suffix(F.col("url"))).join(suffixes, "suffix", "left").withColumns(
-        features | {"suffix_blocked": F.coalesce("suffix_blocked", F.lit(0.5)),
-                    "suffix_seen": F.coalesce("suffix_seen", F.lit(0.0))})
+    features, cell = lexical_features(F.col("url")), suffix_cell(F.col("url"))
+    rows = urls.withColumns(features | {
+        name: F.get(F.from_json(F.lit(json.dumps(cells)), "array<double>"), cell)
+        for name, cells in (("suffix_blocked", blocked), ("suffix_seen", seen))})
     return VectorAssembler(inputCols=[*features, "suffix_blocked", "suffix_seen"], outputCol="features").transform(rows)
 
 
@@ -94,22 +103,23 @@ def train_url_model(
 
     The trees block a URL if they give that a probability above ``sure``.
 
-    Suffix statistics cover all labelled rows. The trees take about
+    Suffix statistics cover all labelled rows, in a fixed number of cells that suffixes are hashed to. The trees take about
     ``most_rows`` of them, drawn by hash. If all rows have one verdict, the
     model gives that one; without any row it allows.
     """
     rows = labelled.select("url", (F.col("verdict") == BLOCK).cast("double").alias("label"))
-    suffixes = rows.groupBy(host_suffix(F.col("url")).alias("suffix")).agg(
-        ((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked"),
-        F.log2(F.count("*") + 1).alias("suffix_seen"), F.count("*").alias("n"), F.sum("label").alias("blocked")).checkpoint()
-    n, blocked = suffixes.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
-    suffixes = suffixes.drop("n", "blocked")
+    cells = {r["cell"]: r for r in rows.groupBy(suffix_cell(F.col("url")).alias("cell")).agg(
+        F.count("*").alias("n"), F.sum("label").alias("blocked")).collect()}
+    n, blocked = (sum(r[c] for r in cells.values()) for c in ("n", "blocked"))
     if blocked in (0, n):
-        return UrlModel(None, None, BLOCK if blocked else ALLOW)
+        return UrlModel(None, [], [], BLOCK if blocked else ALLOW)
+    shares, seen = [0.5] * SUFFIX_CELLS, [0.0] * SUFFIX_CELLS
+    for cell, r in cells.items():
+        shares[cell], seen[cell] = (r["blocked"] + 1) / (r["n"] + 2), math.log2(r["n"] + 1)
     drawn = rows.filter(F.pmod(F.xxhash64("url", F.lit(seed)), F.lit(1_000_000)) < most_rows * 1_000_000 // n + 1)
-    sample = _assembled(drawn, suffixes).select("features", "label").checkpoint()
+    sample = _assembled(drawn, shares, seen).select("features", "label").checkpoint()
     trees = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=seed).setThresholds([1 - sure, sure])
-    return UrlModel(trees.fit(sample), suffixes)
+    return UrlModel(trees.fit(sample), shares, seen)
 
 
 def judge_urls(urls: DataFrame, rules: list[Rule], *, url: str = "url", url_id: str = "page_id") -> DataFrame:
@@ -130,6 +140,6 @@ def judge_urls(urls: DataFrame, rules: list[Rule], *, url: str = "url", url_id:
     if model.trees is None:
         found = judged.withColumn("by_model", F.lit(model.otherwise))
     else:
-        found = model.trees.transform(_assembled(judged, model.suffixes)).withColumn(
+        found = model.trees.transform(_assembled(judged, model.blocked, model.seen)).withColumn(
             "by_model", F.when(F.col("prediction") == 1, BLOCK).otherwise(ALLOW))
     return found.select(F.col("id").alias(url_id), "host", "path", "rule", F.coalesce("by_rule", "by_model").alias("verdict"))
