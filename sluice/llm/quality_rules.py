@@ -3,16 +3,17 @@
 What is normal differs by language and source: a forum has more symbols than a
 newspaper. So the thresholds are not fixed. Quantile sketches of each measure
 are built per language and source, and a text fails where it lies far beyond
-the upper tail of its own group. Sketches merge, so the thresholds of
-a language come at no further pass; the fewer texts a group has, the more they
-count in its own.
+the upper tail of its own group. A sketch counts values in buckets whose edges
+grow by a fixed ratio. Sketches merge by adding their counts, so they give the
+same quantiles however the rows are divided, and the thresholds of a language
+come at no further pass; the fewer texts a group has, the more they count in its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: White space that parts words, all of it replaced by plain spaces.
@@ -24,7 +25,8 @@ SYMBOLS = "#*$%&|<>"
 TAILS = {"symbol_share": 0.9, "repeat_share": 0.99, "duplicate_share": 0.99, "word_length": 0.95}
 #: Keeps a group in which nearly all texts measure the same from failing the least difference.
 GUARD = 0.01
-SKETCH_SIZE = 200
+#: The edge of the first bucket above zero, and the ratio from one edge to the next.
+LEAST, RATIO = 1e-4, 1.01
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -80,6 +82,28 @@ def text_measures(text: Column) -> Column:
         F.size(F.split(text, "\n", -1)).alias("n_lines")))
 
 
+def sketches_of(rows: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Counts ``n`` of every measure's values by ``keys``, measure and bucket; bucket 0 holds values up to zero."""
+    def bucket(value: Column) -> Column:
+        return F.when(value > 0, F.greatest(F.lit(1), 1 + F.ceil(F.log(value / LEAST) / F.log(F.lit(RATIO))))).otherwise(0).cast("int")
+
+    values = F.array(*(F.struct(F.lit(m).alias("measure"), bucket(F.col(m)).alias("bucket")) for m in measures))
+    return rows.select(*keys, F.inline(values)).groupBy(*keys, "measure", "bucket").agg(F.count("*").alias("n"))
+
+
+def tail_limits(sketches: DataFrame, keys: list[str]) -> DataFrame:
+    """For each measure, how many values there are and the limit of its upper tail: as far beyond it as it is from the median."""
+    group = Window.partitionBy(*keys, "measure")
+    tail = F.element_at(F.create_map(*(F.lit(x) for pair in TAILS.items() for x in pair)), F.col("measure"))
+    edge = F.when(F.col("bucket") > 0, LEAST * F.pow(F.lit(RATIO), F.col("bucket") - 1)).otherwise(0.0)
+    ranked = sketches.select(*keys, "measure", edge.alias("edge"), tail.alias("tail"), F.sum("n").over(group).alias("rows"),
+                             F.sum("n").over(group.orderBy("bucket")).alias("up_to"))
+    found = ranked.groupBy(*keys, "measure").agg(
+        F.max("rows").alias("rows"), F.min(F.when(F.col("up_to") >= 0.5 * F.col("rows"), F.col("edge"))).alias("middle"),
+        F.min(F.when(F.col("up_to") >= F.col("tail") * F.col("rows"), F.col("edge"))).alias("high"))
+    return found.select(*keys, "measure", "rows", (2 * F.col("high") - F.col("middle") + GUARD).alias("limit"))
+
+
 def adaptive_quality(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
     source: str = "source", language_rows: int = 100,
@@ -102,20 +126,15 @@ def adaptive_quality(
         "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1))})
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     # Only texts that pass the base rule say what is normal.
-    sketches = shares.filter(~base_failed).groupBy("lang", "source").agg(
-        F.count("*").alias("rows"), *(F.kll_sketch_agg_double(m, F.lit(SKETCH_SIZE)).alias(m) for m in TAILS)).checkpoint()
-    of_language = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in TAILS))
-
-    def limit(sketch: str, tail: float) -> Column:
-        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, tail))
-        return high + (high - middle) + GUARD
-
-    def threshold(measure: str) -> Column:
-        own, common = limit(measure, TAILS[measure]), limit(f"lang_{measure}", TAILS[measure])
-        return ((F.col("rows") * own + language_rows * common) / (F.col("rows") + language_rows)).alias(f"most_{measure}")
-
-    limits = sketches.join(of_language.withColumnsRenamed({"lang": "own_lang"}), F.col("lang").eqNullSafe(F.col("own_lang"))).select(
-        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), *map(threshold, TAILS))
+    sketches = sketches_of(shares.filter(~base_failed), ["lang", "source"], list(TAILS)).checkpoint()
+    merged = sketches.groupBy("lang", "measure", "bucket").agg(F.sum("n").alias("n"))
+    common = tail_limits(merged, ["lang"]).select(
+        F.col("lang").alias("own_lang"), F.col("measure").alias("own_measure"), F.col("limit").alias("common"))
+    own = tail_limits(sketches, ["lang", "source"]).join(
+        common, F.col("lang").eqNullSafe(F.col("own_lang")) & (F.col("measure") == F.col("own_measure")))
+    limit = (F.col("rows") * F.col("limit") + language_rows * F.col("common")) / (F.col("rows") + language_rows)
+    limits = own.groupBy(F.col("lang").alias("of_lang"), F.col("source").alias("of_source")).agg(
+        *(F.max(F.when(F.col("measure") == m, limit)).alias(f"most_{m}") for m in TAILS))
     judged = shares.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")), "left")
     within = F.lit(True)
     for m in TAILS:
