@@ -326,6 +326,35 @@ def test_quality_limits_come_from_the_tail_of_the_group(spark):
     assert kept == {r[0] for r in rows} - {900}
 
 
+def test_quality_limits_are_exact_quantiles_within_a_bucket_and_repeatable(spark):
+    rng = random.Random(12)
+    rows = [(rng.choice("ab"), *(abs(rng.gauss(0.1, 0.2)) * (rng.random() < 0.8) for _ in quality_rules.TAILS)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, ["lang", *quality_rules.TAILS])
+    once, again = ({(r.lang, r.measure): r.limit for r in quality_rules.tail_limits(
+        quality_rules.sketches_of(df.repartition(n), ["lang"], list(quality_rules.TAILS)), ["lang"]).collect()} for n in (2, 9))
+    assert once == again and len(once) == 8
+    for (lang, measure), limit in once.items():
+        at = 1 + list(quality_rules.TAILS).index(measure)
+        own = sorted(r[at] for r in rows if r[0] == lang)
+        middle, high = (own[int(np.ceil(q * len(own))) - 1] for q in (0.5, quality_rules.TAILS[measure]))
+        assert abs(limit - (2 * high - middle + quality_rules.GUARD)) <= 0.02 * (2 * high + middle)
+
+
+def test_long_white_space_is_packed_as_the_library_encodes_it():
+    encoding = packing.encoding_of(open(packing.default_ranks(), "rb").read())
+    for text in ("a" + " " * 200_000 + "b", "\n" * 150_000, " " * 120_000 + "\n" * 3 + " x" + "\u3000" * 130_000 + "?"):
+        assert packing.token_ids(encoding, text).tolist() == encoding.encode_ordinary(text)
+    for text in (" " * 1_500_000, "x" + "\n " * 600_000 + "y"):
+        assert encoding.decode(packing.token_ids(encoding, text).tolist()) == text
+
+
+def test_copies_of_one_text_do_not_crowd_the_language_sample(spark):
+    rows = [("the same text again and again", "en")] * 3000 + [(sentence(random.Random(i), GERMAN, 9), "de") for i in range(200)] + [
+        (sentence(random.Random(i), ENGLISH, 9), "en") for i in range(200)]
+    model = language.train_language_model(spark.createDataFrame(rows, "text string, lang string"), rows_per_language=150)
+    assert language.classify(model, [" ".join(ENGLISH), " ".join(GERMAN)]).lang.tolist() == ["en", "de"]
+
+
 def test_quality_verdicts_do_not_turn_when_a_source_grows_by_one_text(spark):
     def text(i, symbols):
         return " ".join(f"{i}x{k}" for k in range(100, 180)) + " #" * symbols
@@ -415,7 +444,7 @@ def test_url_trees_learn_the_labelled_kind(spark):
     model = urls.train_url_model(spark.createDataFrame(
         [(u, "allow") for u in good[:150]] + [(u, "block") for u in bad[:150]], "url string, verdict string"))
     rows = spark.createDataFrame([(u,) for u in good[150:] + bad[150:]], "url string")
-    judged = {r.url: r.prediction for r in model.trees.transform(urls._assembled(rows, model.suffixes)).collect()}
+    judged = {r.url: r.prediction for r in model.trees.transform(urls._assembled(rows, model.blocked, model.seen)).collect()}
     assert sum(judged[u] == 0 for u in good[150:]) + sum(judged[u] == 1 for u in bad[150:]) >= 98
 
 
