@@ -2,9 +2,11 @@
 
 A menu entry, a notice or a slogan stands on page after page of many sites.
 What marks it is its spread, the number of distinct sites it is found on. A
-page that was copied spreads its lines as well, so each distinct text speaks for
-one site only, and only if most of it is its own: near copies of a page consist
-of shared lines nearly throughout, and don't make boilerplate of one another.
+page that was copied spreads its lines as well, so a page speaks for one site
+only, however many have it. A text that is mostly its own is a page of its own, and so
+is one that shares a single line, if most texts with that line do. Of the others, near
+copies of one page have to be told from pages with much boilerplate: those whose
+first long line begins alike count as one page.
 
 HyperLogLog sketches, which merge across partitions at a bounded size however
 often a line occurs, find the lines that may be widespread. Those few are then
@@ -22,8 +24,10 @@ from sluice.llm.columns import free_name
 SKETCH_BITS = 10
 #: Estimates may be this share below the threshold, over five standard errors, for a line to be counted exactly.
 NEAR = 0.2
-#: Share of a text's characters in lines that may be widespread, up to which it speaks for its site.
-MOST_SHARED = 0.2
+#: Share of a text's characters in lines that may be widespread, up to which it is a page of its own.
+MOSTLY_OWN = 0.4
+#: A line is long if it has this share of the longest one's characters.
+LONG = 0.7
 
 
 def text_lines(text: Column) -> Column:
@@ -41,29 +45,41 @@ def line_key(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
+def opening(text: Column) -> Column:
+    """Hash of the first words of a text's first long line, which small changes seldom touch."""
+    bare = F.transform(text_lines(text), bare_line)
+    longest = F.array_max(F.transform(bare, lambda x: F.length(x)))
+    first = F.get(F.filter(bare, lambda x: F.length(x) >= LONG * longest), F.lit(0))
+    return F.xxhash64(F.substring_index(first, " ", 3))
+
+
 def widespread_lines(docs: DataFrame, *, text: str = "text", site: str = "source", min_sites: int = 10) -> DataFrame:
     """Hashes (``line``) of the lines found on at least ``min_sites`` distinct sites.
 
-    Copies of a text count for one of their sites, and texts that are mostly
-    shared lines for none. Null sites count for nothing.
+    Copies of a page count for one of their sites. Null sites count for nothing.
     """
     own = F.array_distinct(F.filter(
         F.transform(text_lines(F.col(text)), lambda x: F.struct(line_key(x).alias("line"), F.length(bare_line(x)).alias("chars"))),
         lambda x: x["line"].isNotNull()))
     # The least difference from the text's hash picks a site that varies from text to text.
-    texts = docs.filter(F.col(site).isNotNull()).select(own.alias("own"), F.xxhash64(F.col(site).cast("string")).alias("site")).groupBy(
-        "own").agg(F.min(F.col("site").bitwiseXOR(F.xxhash64("own"))).alias("pick")).select(
-        "own", F.xxhash64("own").alias("text"), F.col("pick").bitwiseXOR(F.xxhash64("own")).alias("site"),
+    texts = docs.filter(F.col(site).isNotNull()).select(
+        own.alias("own"), opening(F.col(text)).alias("opening"), F.xxhash64(F.col(site).cast("string")).alias("site")).groupBy(
+        "own").agg(F.min("opening").alias("opening"), F.min(F.col("site").bitwiseXOR(F.xxhash64("own"))).alias("pick")).select(
+        "own", "opening", F.xxhash64("own").alias("text"), F.col("pick").bitwiseXOR(F.xxhash64("own")).alias("site"),
         F.aggregate("own", F.lit(0).cast("bigint"), lambda n, x: n + x["chars"]).alias("total")).checkpoint()
-    seen = texts.select("text", "site", "total", F.inline("own"))
+    seen = texts.select("text", "site", "total", "opening", F.inline("own"))
     candidates = seen.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites")
     ).filter(F.col("sites") >= min_sites * (1 - NEAR)).select("line")
     shared = F.sum("chars").over(Window.partitionBy("text"))
-    speaking = seen.join(candidates, "line").withColumn("shared", shared).filter(
-        F.col("shared") <= MOST_SHARED * F.col("total"))
-    # Distinct pairs first: a line on millions of pages is then one row for each of its sites and tasks.
-    return speaking.select("line", "site").distinct().groupBy("line").agg(
+    found = seen.join(candidates, "line").withColumn("shared", shared).select(
+        "line", "text", "site", "opening", (F.col("shared") <= MOSTLY_OWN * F.col("total")).alias("own"),
+        (F.col("shared") == F.col("chars")).alias("single")).checkpoint()
+    usual = found.groupBy("line").agg((F.avg(F.col("single").cast("int")) >= 0.5).alias("mostly_single"))
+    page = F.when(F.col("own") | (F.col("single") & F.col("mostly_single")), F.col("text")).otherwise(F.col("opening"))
+    # One site for each page of a line, then each site once: a line on millions of pages is so added up in many tasks.
+    pages = found.join(usual, "line").withColumn("page", page).groupBy("line", "page").agg(F.min(F.col("site").bitwiseXOR(F.col("page"))).alias("pick"))
+    return pages.select("line", F.col("pick").bitwiseXOR(F.col("page")).alias("site")).distinct().groupBy("line").agg(
         F.count("*").alias("sites")).filter(F.col("sites") >= min_sites).select("line")
 
 
