@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.columns import free_name
+from sluice.llm.columns import bind, free_name, small_side
 
 #: log2 of a sketch's registers; estimates are off by about 1.04 / sqrt(registers).
 SKETCH_BITS = 10
@@ -26,6 +26,8 @@ SKETCH_BITS = 10
 NEAR = 0.2
 #: Share of a text's characters in lines that may be widespread, up to which it is a page of its own.
 MOSTLY_OWN = 0.4
+#: Up to so many lines are sent to every task.
+BROADCAST_LINES = 500_000
 #: A line is long if it has this share of the longest one's characters.
 LONG = 0.7
 
@@ -47,9 +49,11 @@ def line_key(line: Column) -> Column:
 
 def opening(text: Column) -> Column:
     """Hash of the first words of a text's first long line, which small changes seldom touch."""
-    bare = F.transform(text_lines(text), bare_line)
-    longest = F.array_max(F.transform(bare, lambda x: F.length(x)))
-    first = F.get(F.filter(bare, lambda x: F.length(x) >= LONG * longest), F.lit(0))
+    def first_long(bare: Column) -> Column:
+        return bind(F.array_max(F.transform(bare, lambda x: F.length(x))), lambda longest: F.get(
+            F.filter(bare, lambda x: F.length(x) >= LONG * longest), F.lit(0)))
+
+    first = bind(F.transform(text_lines(text), bare_line), first_long)
     return F.xxhash64(F.substring_index(first, " ", 3))
 
 
@@ -78,7 +82,7 @@ def widespread_lines(docs: DataFrame, *, text: str = "text", site: str = "source
     usual = found.groupBy("line").agg((F.avg(F.col("single").cast("int")) >= 0.5).alias("mostly_single"))
     page = F.when(F.col("own") | (F.col("single") & F.col("mostly_single")), F.col("text")).otherwise(F.col("opening"))
     # One site for each page of a line, then each site once: a line on millions of pages is so added up in many tasks.
-    pages = found.join(usual, "line").withColumn("page", page).groupBy("line", "page").agg(F.min(F.col("site").bitwiseXOR(F.col("page"))).alias("pick"))
+    pages = found.join(small_side(usual, BROADCAST_LINES), "line").withColumn("page", page).groupBy("line", "page").agg(F.min(F.col("site").bitwiseXOR(F.col("page"))).alias("pick"))
     return pages.select("line", F.col("pick").bitwiseXOR(F.col("page")).alias("site")).distinct().groupBy("line").agg(
         F.count("*").alias("sites")).filter(F.col("sites") >= min_sites).select("line")
 

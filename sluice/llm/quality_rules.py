@@ -11,11 +11,11 @@ come at no further pass; the fewer texts a group has, the more they count in its
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.columns import bind
+
 #: White space that parts words, all of it replaced by plain spaces.
 _SPACES = "\t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -29,11 +29,6 @@ GUARD = 0.01
 LEAST, RATIO = 1e-4, 1.01
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def words(text: Column) -> Column:
     """The words of a text, parted by ASCII white space."""
     return F.array_remove(F.split(F.translate(text, _SPACES, " " * len(_SPACES)), " "), "")
