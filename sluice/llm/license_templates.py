@@ -30,6 +30,12 @@ TEMPLATES = {
         following conditions: The above copyright notice and this permission notice
         <<beginOptional>>(including the next paragraph)<<endOptional>> shall be included in
         all copies or substantial portions of the Software.
+        The Software is provided "as is", without warranty of any kind, express or implied,
+        including but not limited to the warranties of merchantability, fitness for a
+        particular purpose and noninfringement. In no event shall the <<var;max=8>> be liable
+        for any claim, damages or other liability, whether in an action of contract, tort or
+        otherwise, arising from, out of or in connection with the Software or the use or other
+        dealings in the Software.
         """,
     ],
     "isc": [
@@ -37,6 +43,12 @@ TEMPLATES = {
         Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute
         this software for any purpose with or without fee is hereby granted, provided that
         the above copyright notice and this permission notice appear in all copies.
+        The software is provided "as is" and <<var;max=8>> disclaims all warranties with regard
+        to this software including all implied warranties of merchantability and fitness. In no
+        event shall <<var;max=8>> be liable for any special, direct, indirect, or consequential
+        damages or any damages whatsoever resulting from loss of use, data or profits, whether
+        in an action of contract, negligence or other tortious action, arising out of or in
+        connection with the use or performance of this software.
         """,
     ],
     "bsd": [
@@ -49,6 +61,40 @@ TEMPLATES = {
         <<beginOptional>>2.<<endOptional>> Redistributions in binary form must reproduce the
         above copyright notice, this list of conditions and the following disclaimer in the
         documentation and/or other materials provided with the distribution.
+        <<beginOptional>>3.<<endOptional>> <<beginOptional>>Neither the name of <<var;max=12>>
+        nor the names of its contributors may be used to endorse or promote products derived
+        from this software without specific prior written permission.<<endOptional>>
+        This software is provided by <<var;max=8>> "as is" and any express or implied
+        warranties, including, but not limited to, the implied warranties of merchantability and
+        fitness for a particular purpose are disclaimed. In no event shall <<var;max=8>> be
+        liable for any direct, indirect, incidental, special, exemplary, or consequential
+        damages (including, but not limited to, procurement of substitute goods or services;
+        loss of use, data, or profits; or business interruption) however caused and on any
+        theory of liability, whether in contract, strict liability, or tort (including
+        negligence or otherwise) arising in any way out of the use of this software, even if
+        advised of the possibility of such damage.
+        """,
+    ],
+    "mpl-2.0": [
+        "under the <<beginOptional>>terms of the<<endOptional>> Mozilla Public License",
+        """
+        This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+        If a copy of the MPL was not distributed with this file, You can obtain one at
+        """,
+    ],
+    "cc0-1.0": [
+        "CC0 1.0 <<beginOptional>>Universal<<endOptional>>",
+        """
+        To the extent possible under law, <<var;max=12>> waived all copyright and related or
+        neighboring rights to
+        """,
+    ],
+    "unlicense": [
+        """
+        This is free and unencumbered software released into the public domain. Anyone is free
+        to copy, modify, publish, use, compile, sell, or distribute this software, either in
+        source code form or as a compiled binary, for any purpose, commercial or non-commercial,
+        and by any means.
         """,
     ],
     "gpl-notice": [

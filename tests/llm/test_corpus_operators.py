@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -233,6 +234,54 @@ def test_search_finds_exactly_the_passages_within_the_edit_budget():
         assert not len(owners) or edits.min() == wanted
 
 
+def one_changed_stretch(item, text):
+    """Letters of the smallest stretch whose exchange turns the item into a part of the text."""
+    return min(max(b - a, e - s - a - len(item) + b)
+               for s in range(len(text)) for a in range(len(item) + 1) if text[s:s + a] == item[:a]
+               for b in range(a, len(item) + 1) for e in range(s + a + len(item) - b, len(text) + 1)
+               if text[e - len(item) + b:e] == item[b:])
+
+
+def test_whole_items_may_differ_by_one_stretch_of_letters():
+    rng = random.Random(16)
+    item = rng.choices(range(97, 101), k=34)
+    block = decontaminate.Block.of([1], [np.array(item, np.uint32)], whole=True)
+    seen = set()
+    for _ in range(24):
+        text = list(item)
+        for _ in range(rng.randrange(3)):
+            at = rng.randrange(len(text))
+            text[at:at + rng.randrange(4)] = rng.choices(range(97, 101), k=rng.randrange(4))
+        text = [120] * 3 + text + [121] * 3
+        owners, _, edits = decontaminate.search(block, np.array(text, np.uint32))
+        wanted = one_changed_stretch(item, text)
+        assert (len(owners) > 0) == (wanted <= block.budgets[0])
+        assert not len(owners) or edits.min() == wanted
+        seen.add(len(owners) > 0)
+    assert seen == {True, False}
+
+
+def test_other_questions_are_no_leaks_and_very_short_items_match_as_words(spark):
+    planet = "Which planet is the largest in the solar system?"
+    texts = [planet.replace("largest", "smallest"), f"Quiz: {planet}", "Is it Oslo?", "Oslos", "os lo", None, ""]
+    benchmark = spark.createDataFrame([(1, planet), (2, "oslo!"), (3, "?")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.benchmark_leaks(documents(spark, texts), benchmark).collect()}
+    assert found == {(1, 1), (2, 2), (4, 2)}
+
+
+@pytest.mark.parametrize("text", ["0" * 1_000_000, "01" * 500_000])
+def test_repetitive_texts_are_searched_in_bounded_memory(text):
+    item = decontaminate.letters(text[:120])[0]
+    tracemalloc.start()
+    for whole, parts in ((False, decontaminate.item_passages(item)), (True, decontaminate.whole_item(item))):
+        block = decontaminate.Block.of([5] * len(parts), parts, whole=whole)
+        [(number, found, passages, edits, first, last)] = decontaminate.leaks_in(block, [text])
+        assert (number, found, passages, edits, first, last) == (0, 5, len(parts), 0, 0, len(text) - 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 500_000_000
+
+
 @pytest.fixture(scope="module")
 def tokenizers():
     if "TOKENIZER_DIR" not in os.environ:
@@ -282,6 +331,30 @@ def test_license_phrases_and_templates():
     assert licenses.scan(mit.replace("without restriction", "with restriction"))[5] == ""
 
 
+@pytest.mark.parametrize("label, last_sentence", [("mit", "The Software is provided"), ("isc", "The software is provided"),
+                                                  ("bsd", "This software is provided")])
+def test_whole_licenses_need_their_disclaimer(label, last_sentence):
+    text = re.sub("<<(begin|end)Optional>>", "", licenses.TEMPLATES[label][-1])
+    text = re.sub("<<var;max=[0-9]+>>", "Some People", text)
+    assert licenses.scan(text)[5] == label
+    assert licenses.scan(text[:text.index(last_sentence)])[5] == ""
+    assert licenses.scan(text.replace("3. Neither", "3. Either"))[5] == ("" if label == "bsd" else label)
+
+
+def test_notices_of_file_headers_and_waivers():
+    for label, text in {
+        "mpl-2.0": "under the terms of the Mozilla Public License, v. 2.0",
+        "cc0-1.0": "To the extent possible under law, Some Person has waived all copyright and related or neighboring rights to it.",
+        "unlicense": licenses.TEMPLATES["unlicense"][0],
+    }.items():
+        assert licenses.scan(f"Some text. {text}")[5] == label
+
+
+def test_license_scan_of_no_documents(spark):
+    none = spark.createDataFrame([], "text string")
+    assert none.select(licenses.license_notices(none.text).alias("found")).collect() == []
+
+
 def test_quality_counts_equal_a_plain_count(spark):
     rng = random.Random(8)
     texts = ODD_TEXTS + ["\n".join(sentence(rng, ENGLISH[:4], rng.randrange(6)) for _ in range(12)) + " #$ <b>" for _ in range(40)]
