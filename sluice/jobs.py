@@ -34,6 +34,7 @@ JOB_NAMES = [
     "window_count_corrections", "sensor_alarms", "volume_batches", "time_weighted_levels",
     "readings_with_marker_activity", "unanswered_readings", "window_reading_samples",
     "past_hour_peaks", "readings_by_sensor_and_time", "most_frequent_words",
+    "daily_sensor_report", "deduplicated_readings",
 ]
 
 

@@ -11,8 +11,8 @@ from sluice.plans.common import (
 from sluice.plans.lateness import PARSED_LINES_SQL
 from sluice.session import new_run_dir
 from sluice.sinks.text import hour_bucket, hourly_text_stream, read_bucketed_text, reading_line
-from sluice.sources.tables import stream_table
-from sluice.streaming.jobs import ACCEPTED, QUARANTINE
+from sluice.sources.tables import READINGS, stream_table
+from sluice.streaming.jobs import ACCEPTED, QUARANTINE, distinct_readings_stream
 
 INGEST_COLS = ["seq", "feed", "arrival_ts", "id", "ts", "vc"]
 
@@ -47,6 +47,13 @@ def hourly_reading_files(spark: SparkSession, root: str) -> DataFrame:
     return read_bucketed_text(spark, f"{run}/files")
 
 
+def deduplicated_readings(spark: SparkSession, root: str) -> DataFrame:
+    """The table of readings that the live feed keeps clean: re-sent measurements stand in it once."""
+    run = new_run_dir(spark, "deduplicated_readings")
+    distinct_readings_stream(stream_table(spark, root, "readings"), f"{run}/readings", f"{run}/checkpoint").awaitTermination()
+    return spark.read.schema(READINGS).parquet(f"{run}/readings")
+
+
 def jdbc_rows(lines: DataFrame) -> DataFrame:
     """The rows a JDBC append of parsed lines writes: id, ts, vc."""
     return lines.select("id", "ts", "vc")
@@ -69,5 +76,9 @@ SELECT strftime(arrival_ts, '%Y-%m-%d %H') AS bucket,
 FROM readings
 """
 
+DEDUPLICATED_READINGS_SQL = """
+SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY id, ts, vc ORDER BY seq) = 1
+"""
+
 INGEST_SENSOR_LINES_SQL = f"SELECT seq, feed, arrival_ts, id, ts, vc FROM ({PARSED_LINES_SQL})"
 JDBC_EXPORT_READINGS_SQL = f"SELECT id, ts, vc FROM ({PARSED_LINES_SQL})"

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from sluice.operators.eventtime import window_bounds, with_tumbling_window
 from sluice.operators.folds import fold_states
-from sluice.operators.scan import block_plan, neighbor
-from sluice.plans.common import readings
+from sluice.operators.scan import block_plan, neighbor, prefix_scan
+from sluice.plans.common import readings, streamed_lines
 from sluice.plans.lateness import PARSED_LINES_SQL, WINDOW_MS
 from sluice.session import new_run_dir
 from sluice.sources.tables import stream_table
@@ -17,6 +17,7 @@ from sluice.streaming.levels import current_levels, sensor_levels_stream
 JUMP_LIMIT = 100
 TOP = 3
 HIGH_LEVEL = 1950
+DAY_MICROS = 86_400_000_000
 #: Where each alarm state leads after a high and after a low reading. States 0 to 2 are off,
 #: after so many high readings in a row; 3 is on, and 4 is on after one low reading.
 ON = 3
@@ -82,6 +83,28 @@ def time_weighted_levels(spark: SparkSession, root: str, size_ms: int = WINDOW_M
         "id", *window_bounds(), "covered_ms", ((F.col("weighed") + rest * F.col("last.vc")) / F.col("covered_ms")).alias("vc_mean"))
 
 
+def daily_sensor_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day of arrival and sensor: its lines, smallest, median and largest value, and longest silence.
+
+    The lines come from the line ingest, which keeps those that do not parse in
+    its quarantine. A day with one line of a sensor has no silence.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("arrival_ts") / DAY_MICROS).cast("int"))
+    lines = streamed_lines(spark, root).select("seq", "id", "vc", "arrival_ts", day.alias("day"))
+    spaced = neighbor(lines, ["day", "id"], ["arrival_ts", "seq"], ["arrival_ts"], direction=-1)
+    silence = F.max(F.unix_micros("arrival_ts") - F.unix_micros("prev_arrival_ts"))
+    report = spaced.groupBy("day", "id").agg(
+        F.count("*").alias("n"), F.min("vc").alias("vc_min"), F.max("vc").alias("vc_max"),
+        F.floor(silence / 1000).alias("silence_ms"))
+    # The median from counted values: the one or two that hold the middle places.
+    counted = lines.groupBy("day", "id", "vc").agg(F.count("*").alias("equal"))
+    placed = prefix_scan(counted, ["day", "id"], ["vc"], {"up_to": ("sum", F.col("equal"))}, blocks=block_plan(lines, "vc"))
+    middle = placed.join(report, ["day", "id"]).where(
+        (2 * F.col("up_to") >= F.col("n")) & (2 * (F.col("up_to") - F.col("equal")) <= F.col("n")))
+    return middle.groupBy("day", "id", "n", "vc_min", "vc_max", "silence_ms").agg(F.avg("vc").alias("vc_median")).select(
+        "day", "id", "n", "vc_min", "vc_median", "vc_max", "silence_ms")
+
+
 def highest_levels_by_window(spark: SparkSession, root: str, size_ms: int = WINDOW_MS, top: int = TOP) -> DataFrame:
     """Per event-time window, the ``top`` sensors by their largest value, equal ones by id."""
     measured = with_tumbling_window(readings(spark, root).where(F.col("vc").isNotNull()), "ts", size_ms)
@@ -107,6 +130,14 @@ SELECT seq, id, ts, vc, prev_seq, vc::BIGINT - prev_vc AS change FROM (
 WHERE abs(vc::BIGINT - prev_vc) > {JUMP_LIMIT}
 """
 
+DAILY_SENSOR_REPORT_SQL = f"""
+SELECT day, id, count(*) AS n, min(vc) AS vc_min, median(vc)::DOUBLE AS vc_median, max(vc) AS vc_max,
+       max(epoch_us(arrival_ts) - epoch_us(before)) // 1000 AS silence_ms
+FROM (SELECT *, arrival_ts::DATE AS day, lag(arrival_ts) OVER (PARTITION BY id, arrival_ts::DATE ORDER BY arrival_ts, seq) AS before
+      FROM ({PARSED_LINES_SQL}))
+GROUP BY day, id
+"""
+
 HIGHEST_LEVELS_BY_WINDOW_SQL = f"""
 SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + {WINDOW_MS}) * 1000) AS window_end,
        row_number() OVER (PARTITION BY ws ORDER BY level DESC, id)::INTEGER AS rank, id, level

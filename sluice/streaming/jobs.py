@@ -44,12 +44,14 @@ def _trigger(writer, trigger: dict | None):
 
 
 def land_once(rows: DataFrame, out_path: str, checkpoint: str, key: list[str], *, number: str,
-              partition_by: str, trigger: dict | None = None) -> StreamingQuery:
+              partition_by: str | None = None, first_by: str | None = None,
+              trigger: dict | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table, each ``key`` once however often it arrives."""
     make_folder(rows.sparkSession, out_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_new(batch, out_path, key, number=number, partition_by=[partition_by])
+        append_new(batch, out_path, key, number=number, partition_by=[partition_by] if partition_by else [],
+                   first_by=first_by)
 
     w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()
@@ -77,6 +79,15 @@ def ingest_sensor_lines_stream(lines: DataFrame, out_path: str, checkpoint: str,
                      trigger=trigger)
 
 
+def distinct_readings_stream(readings: DataFrame, out_path: str, checkpoint: str, *,
+                             trigger: dict | None = None) -> StreamingQuery:
+    """Keep a table of readings in which each measurement (id, ts, vc) stands once, as it first arrived.
+
+    Readings must arrive in ``seq`` order across micro-batches.
+    """
+    return land_once(readings, out_path, checkpoint, ["id", "ts", "vc"], number="ts", first_by="seq", trigger=trigger)
+
+
 def tag_kafka_readings(records: DataFrame) -> DataFrame:
     """Kafka records with parsed ``id, ts, vc``, a ``status`` and a reject ``reason``.
 
