@@ -189,11 +189,14 @@ def language_of(model: ByteConvNet) -> Callable[[Column], Column]:
     return F.pandas_udf(apply, "lang string, score double")
 
 
-def keep_identified(docs: DataFrame, model: ByteConvNet, text: str = "text") -> DataFrame:
+def keep_identified(docs: DataFrame, model: ByteConvNet, text: str = "text", min_score: float = 0.5) -> DataFrame:
     """The rows whose text is in a language the model can name; all columns stay.
 
-    A model that knows no language can reject none: every text with a letter stays.
+    Texts without a letter go, and those, such as dumps of digits and letters,
+    to which the model gives no language with a probability of ``min_score`` or
+    more. A model that knows no language can reject none: every text with a
+    letter stays.
     """
     if not model.languages:
         return docs.filter(F.col(text).rlike(r"\p{L}"))
-    return docs.filter(language_of(model)(F.col(text))["lang"] != UNDETERMINED)
+    return docs.filter(language_of(model)(F.col(text))["score"] >= min_score)

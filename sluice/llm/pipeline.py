@@ -15,7 +15,7 @@ from sluice.session import new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language."""
+    """Drop documents for which no language reaches half of the probability."""
     model = language.train_language_model(docs.filter(fold_of(F.col("doc_id"), 5) != 0))
     return language.keep_identified(docs, model)
 

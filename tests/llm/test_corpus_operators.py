@@ -274,6 +274,7 @@ def test_repetitive_texts_are_searched_in_bounded_memory(text):
     item = decontaminate.letters(text[:120])[0]
     tracemalloc.start()
     for whole, parts in ((False, decontaminate.item_passages(item)), (True, decontaminate.whole_item(item))):
+        parts = list({p.tobytes(): p for p in parts}.values())
         block = decontaminate.Block.of([5] * len(parts), parts, whole=whole)
         [(number, found, passages, edits, first, last)] = decontaminate.leaks_in(block, [text])
         assert (number, found, passages, edits, first, last) == (0, 5, len(parts), 0, 0, len(text) - 1)
