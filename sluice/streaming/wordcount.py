@@ -6,7 +6,8 @@ earlier batches, and published under its batch id:
 
 * ``<out>/batch_id=N``    the token rows of batch N with their running counts;
 * ``<state>/batch_id=N``  the totals after batch N of the words in it; the
-  largest total of a word is its current one.
+  largest total of a word is its current one. Every ``FOLD_EVERY`` batches the
+  totals of all words are written, so that later batches read no older ones.
 
 Both are written to a fresh staging folder and renamed into place only if
 batch N has not been published yet.  A batch replayed after a failure
@@ -24,6 +25,7 @@ from sluice.functions.parsing import java_space_tokens
 from sluice.operators.running import running_count
 from sluice.streaming.publish import exists, publish_once
 
+FOLD_EVERY = 50
 TOTALS_SCHEMA = "word string, total bigint, batch_id bigint"
 
 
@@ -31,7 +33,9 @@ def earlier_totals(spark: SparkSession, state_path: str, batch_id: int) -> DataF
     """Every word's total before the batch; None if no batch came before."""
     if not exists(spark, state_path):
         return None
-    written = spark.read.schema(TOTALS_SCHEMA).parquet(state_path).where(F.col("batch_id") < batch_id)
+    folded = (batch_id - 1) // FOLD_EVERY * FOLD_EVERY
+    written = spark.read.schema(TOTALS_SCHEMA).parquet(state_path).where(
+        (F.col("batch_id") >= folded) & (F.col("batch_id") < batch_id))
     return written.groupBy("word").agg(F.max("total").alias("total"))
 
 
@@ -70,6 +74,8 @@ def running_word_count_batches(lines: DataFrame, out_path: str, state_path: str,
         try:
             totals = earlier_totals(spark, state_path, batch_id)
             rows, new_totals = count_batch(toks, totals)
+            if totals is not None and batch_id % FOLD_EVERY == 0:
+                new_totals = new_totals.unionByName(totals).groupBy("word").agg(F.max("total").alias("total"))
             publish_once(rows, final_out, staging)
             publish_once(new_totals, final_state, staging)
         finally:
