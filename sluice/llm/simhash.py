@@ -87,6 +87,16 @@ def bucket_links(members: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return links
 
 
+def shared_buckets(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Every (fp, mask, key) whose bucket (mask, key) holds other fingerprints too, with its ``size``."""
+    masks = F.lit([signed(m) for m in covering_masks(max_bits)])
+    keys = prints.select("fp", F.posexplode(masks).alias("mask", "bits")).select(
+        "fp", "mask", F.col("fp").bitwiseAND(F.col("bits")).alias("key"))
+    shared = keys.groupBy("mask", "key").agg(F.count("*").alias("size")).filter("size > 1")
+    # Spark's size estimate leaves out that each fingerprint has many keys, and would broadcast them all.
+    return keys.hint("merge").join(shared, ["mask", "key"])
+
+
 def fingerprint_links(prints: DataFrame, max_bits: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """Links (a, b) between the distinct values of bigint column ``fp``.
 
@@ -96,11 +106,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int, bucket_limit: int = BUCK
     that share such a value link: two of them are within the radius exactly if
     they do, so the work grows with the rows and not with their pairs.
     """
-    masks = F.lit([signed(m) for m in covering_masks(max_bits)])
-    keys = prints.select("fp", F.posexplode(masks).alias("mask", "bits")).select(
-        "fp", "mask", F.col("fp").bitwiseAND(F.col("bits")).alias("key"))
-    shared = keys.groupBy("mask", "key").agg(F.count("*").alias("size")).filter("size > 1")
-    met = keys.join(shared, ["mask", "key"]).checkpoint()
+    met = shared_buckets(prints, max_bits).checkpoint()
 
     @F.pandas_udf("array<struct<a: bigint, b: bigint>>")
     def linked(buckets: pd.Series) -> pd.Series:

@@ -116,6 +116,13 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(smallest.values())
 
 
+def test_bucket_keys_are_never_broadcast(spark):
+    prints = spark.createDataFrame([(i,) for i in range(50)], "fp long")
+    met = simhash.shared_buckets(prints, 4)
+    assert met.count() == len(met.collect()) > 50
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("radius, bucket_limit", [(4, 2048), (4, 8), (3, 8)])
 def test_links_join_the_same_groups_as_all_pairs(spark, radius, bucket_limit):
     rng = random.Random(4)
