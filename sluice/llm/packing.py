@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 #: Splits a text into the stretches that are encoded one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LONG_SPACE = regex.compile(r"\p{White_Space}{100000,}")
-#: Tokens that are packed together and make up one matrix, but for a partition's last.
-MATRIX_TOKENS = 1_000_000
+#: Tokens that are packed together, but for a partition's last.
+PACKED_TOKENS = 1_000_000
+#: Most tokens in one matrix of more than one sequence. Writers hold a hundred rows and more, so a row has to be small.
+MATRIX_TOKENS = 1 << 16
 
 PACKED = ("sequences int, length int, ids binary, positions binary, "
           "segment_ends array<int>, doc_ids array<bigint>, doc_offsets array<bigint>")
@@ -79,9 +81,15 @@ def pack(sizes: list[int], length: int) -> list[list[int]]:
     return sequences
 
 
-def packed_matrix(segments: list[tuple[int | None, int, np.ndarray]], length: int, filler: int) -> tuple:
-    """The fields of ``PACKED`` for segments (document, offset in it, ids)."""
-    sequences = pack([len(s[2]) for s in segments], length)
+def packed_matrices(segments: list[tuple[int | None, int, np.ndarray]], length: int, filler: int) -> Iterator[tuple]:
+    """Segments (document, offset in it, ids) packed together, as the fields of ``PACKED`` for each matrix."""
+    sequences, most = pack([len(s[2]) for s in segments], length), max(1, MATRIX_TOKENS // length)
+    for start in range(0, len(sequences), most):
+        yield matrix_of(segments, sequences[start:start + most], length, filler)
+
+
+def matrix_of(segments: list[tuple[int | None, int, np.ndarray]], sequences: list[list[int]], length: int, filler: int) -> tuple:
+    """The fields of ``PACKED`` for sequences, each given as the numbers of its segments."""
     ids = np.full((len(sequences), length), filler, "<i4")
     positions = np.zeros((len(sequences), length), "<i4")
     ends, docs, offsets = [], [], []
@@ -146,12 +154,12 @@ def pack_documents(
         end = encoding.n_vocab
         waiting, tokens = [], 0
 
-        def matrix() -> pa.RecordBatch:
-            fields = packed_matrix(waiting, length, end)
+        def packed() -> Iterator[pa.RecordBatch]:
             types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int32()),
                      pa.list_(pa.int64()), pa.list_(pa.int64())]
-            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(fields, types)],
-                                              names=[f.split()[0] for f in PACKED.split(", ")])
+            for fields in packed_matrices(waiting, length, end):
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(fields, types)],
+                                                 names=[f.split()[0] for f in PACKED.split(", ")])
 
         for batch in batches:
             for doc, value in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -159,11 +167,11 @@ def pack_documents(
                 for start in range(0, len(own), length):
                     waiting.append((doc, start, own[start:start + length]))
                     tokens += len(waiting[-1][2])
-                    if tokens >= MATRIX_TOKENS:
-                        yield matrix()
+                    if tokens >= PACKED_TOKENS:
+                        yield from packed()
                         waiting, tokens = [], 0
         if waiting:
-            yield matrix()
+            yield from packed()
 
     return docs.select(F.col(doc_id).cast("bigint"), F.col(text)).mapInArrow(run, PACKED)
 

@@ -485,6 +485,13 @@ def test_every_token_is_packed_once(spark, tokenizers):
         assert sum((own[0] for _, own in parts), []) == [*encoding.encode_ordinary(text or ""), encoding.n_vocab]
 
 
+def test_packed_rows_stay_small(spark, tokenizers):
+    rng = random.Random(14)
+    texts = [sentence(rng, ENGLISH, 3000) for _ in range(60)]
+    rows = packing.pack_documents(documents(spark, texts).coalesce(1), packing.default_ranks()).collect()
+    assert sum(len(r.ids) for r in rows) > 600_000 and max(len(r.ids) + len(r.positions) for r in rows) <= 1 << 19
+
+
 def test_packing_takes_the_best_fitting_sequence():
     rng = random.Random(12)
     sizes = [rng.randrange(1, 101) for _ in range(500)]
