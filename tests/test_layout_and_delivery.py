@@ -31,6 +31,17 @@ def test_layouts_keep_rows_and_respect_partitions(spark, data_dir):
     assert rep.groupBy("seq").agg(F.countDistinct("partition").alias("k")).where("k != 3").count() == 0
 
 
+def test_copies_of_a_large_table_are_spread_over_tasks(spark, data_dir, monkeypatch):
+    folder = f"{data_dir}/sf0.001"
+    base = layout.readings(spark, folder).count()
+    monkeypatch.setattr(layout, "ROWS_PER_SLICE", base // 4)
+    rep = layout.layout_replicate(spark, folder, n=3)
+    copies = rep.groupBy("partition").agg(F.countDistinct("seq").alias("n")).collect()
+    assert {r.partition: r.n for r in copies} == dict.fromkeys(range(3), base)
+    tasks = rep.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert sum(tasks) == 3 * base and max(tasks) < base / 2
+
+
 @pytest.mark.parametrize("odd", [[], ["", "a\rb,1,2"]], ids=["usual lines", "empty and with a carriage return"])
 def test_hourly_files_names_and_contents(spark, odd):
     root = tempfile.mkdtemp(prefix="hourly-", dir="/tmp")
