@@ -1,8 +1,8 @@
 """Time windows: tumbling, sliding, sessions and unkeyed windows.
 
-Tumbling and sliding windows use Spark's ``F.window``; the grouping runs as
-a partial aggregate before the shuffle, so a hot key only sends one partial
-row per window and task.  Sessions are cut in one pass over the rows and stitched across blocks with
+Tumbling windows use Spark's ``F.window``; the grouping runs as a partial
+aggregate before the shuffle, so a hot key only sends one partial row per
+window and task.  Sliding windows are put together from panes.  Sessions are cut in one pass over the rows and stitched across blocks with
 the blocked scans, which keep a hot key spread over many tasks (Spark's own
 ``session_window`` sorts each key in one task).
 """
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.scan import _numeric, block_plan, neighbor, prefix_scan
+from sluice.operators.scan import _combine, _numeric, block_plan, neighbor, prefix_scan
 
 
 def time_windows(df: DataFrame, keys: Sequence[str], time_col: str, size: str,
@@ -86,6 +86,60 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, tie: str,
     return out.select(*keys, F.col("_session").alias("session_start_us"), "session_last_us", *names)
 
 
+def sliding_windows(df: DataFrame, keys: Sequence[str], time_col: str, size_s: int, slide_s: int,
+                    aggs: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Aggregate per key and window of ``size_s`` seconds, a new window every ``slide_s``.
+
+    ``aggs`` maps output names to ``(kind, expr)`` as for :func:`gap_sessions`.
+    ``size_s`` is a multiple of ``slide_s``; windows without rows are left out.
+    Returns ``keys``, ``window_start``, ``window_end`` and the aggregates.
+
+    Rows are first reduced to panes of one slide, and panes are cut into stretches
+    as long as a window. A window that starts in a stretch is the end of that one
+    and the beginning of the next, so each pane goes to two groups: to the windows
+    of its own stretch, which it leaves one after the other, and to those of the
+    stretch before, which it enters. Between two such changes all windows are
+    alike. They are written out last and never grouped again, so memory grows
+    with the panes and not with the windows that each is in.
+    """
+    keys, n = list(keys), size_s // slide_s
+    if size_s % slide_s:
+        raise ValueError("size_s must be a multiple of slide_s")
+    slide_us = F.lit(slide_s * 1_000_000)
+    at = F.unix_micros(F.col(time_col).cast("timestamp"))
+    parts = {"_rows": ("count", F.lit(1)), **aggs}
+    panes = df.withColumn("_pane", F.call_function("div", at - F.pmod(at, slide_us), slide_us)).groupBy(
+        *keys, "_pane").agg(F.struct(*[_PARTIAL[kind](e).alias(f"v{i}") for i, (kind, e) in enumerate(parts.values())]).alias("_v"))
+    # ``_end`` is the last start of a window before the change.
+    pane, stretch = F.col("_pane"), F.col("_pane") - F.pmod("_pane", F.lit(n))
+    changes = panes.select(*keys, "_v", F.inline(F.array(
+        F.struct(stretch.alias("_stretch"), pane.alias("_end"), F.lit(True).alias("_leaves")),
+        F.struct((stretch - n).alias("_stretch"), (pane - n).alias("_end"), F.lit(False).alias("_leaves")))))
+    up = Window.partitionBy(*keys, "_stretch").orderBy("_end")
+    down = Window.partitionBy(*keys, "_stretch").orderBy(F.desc("_end"))
+
+    def merged(left: Window | None, entered: Window) -> Column:
+        values = []
+        for i, (name, (kind, _)) in enumerate(parts.items()):
+            over = lambda leaves, w: _MERGE[kind](F.when(F.col("_leaves") == leaves, F.col(f"_v.v{i}"))).over(w)
+            inside = over(False, entered)
+            values.append((_combine(kind, over(True, left), inside) if left else inside).alias(name))
+        return F.struct(*values)
+
+    last = F.col("_stretch") + n - 1
+    runs = changes.select(
+        *keys, "_stretch", "_end", F.lag("_end").over(up).alias("_before"), F.lead("_end").over(up).isNull().alias("_is_last"),
+        merged(down, up.rangeBetween(Window.unboundedPreceding, -1)).alias("_own"), merged(None, up).alias("_after"))
+    found = runs.select(*keys, F.inline(F.array(
+        F.struct((F.coalesce("_before", F.col("_stretch") - 1) + 1).alias("_from"), F.col("_end").alias("_to"), F.col("_own").alias("_of")),
+        F.struct((F.col("_end") + 1).alias("_from"), F.when(F.col("_is_last"), last).alias("_to"), F.col("_after").alias("_of"))))).where(
+        (F.col("_from") <= F.col("_to")) & (F.col("_of._rows") > 0))
+    start = F.col("_start") * slide_us
+    return found.select(*keys, "_of", F.explode(F.sequence("_from", "_to")).alias("_start")).select(
+        *keys, F.timestamp_micros(start).alias("window_start"), F.timestamp_micros(start + size_s * 1_000_000).alias("window_end"),
+        *[F.col("_of")[name].alias(name) for name in aggs])
+
+
 def sliding_maximum(df: DataFrame, keys: Sequence[str], time_col: str, value: str, size_s: int, slide_s: int) -> DataFrame:
     """Largest ``value`` per key and window of ``size_s`` seconds, a new window every ``slide_s``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.windows import gap_sessions, sliding_maximum, time_windows, window_samples
+from sluice.operators.windows import gap_sessions, sliding_maximum, sliding_windows, time_windows, window_samples
 from sluice.plans.common import readings, streamed_lines
 from sluice.plans.lateness import PARSED_LINES_SQL
 
@@ -16,14 +16,14 @@ def _n_and_sum():
     return [F.count(F.lit(1)).alias("n"), F.sum(F.col("vc").cast("bigint")).alias("vc_sum")]
 
 
-def _session_n_and_sum():
+def _mergeable_n_and_sum():
     return {"n": ("count", F.lit(1)), "vc_sum": ("sum", F.col("vc").cast("bigint"))}
 
 
 def window_sliding_counts(spark: SparkSession, root: str) -> DataFrame:
     """Count and vc sum per sensor in 10 s arrival-time windows every 2 s."""
     r = readings(spark, root).select("id", "arrival_ts", "vc")
-    return time_windows(r, ["id"], "arrival_ts", "10 seconds", _n_and_sum(), slide="2 seconds")
+    return sliding_windows(r, ["id"], "arrival_ts", 10, 2, _mergeable_n_and_sum())
 
 
 def past_hour_peaks(spark: SparkSession, root: str, size_s: int = 3600, slide_s: int = 10) -> DataFrame:
@@ -47,7 +47,7 @@ def window_all_counts(spark: SparkSession, root: str) -> DataFrame:
 def window_session_counts(spark: SparkSession, root: str, gap_ms: int = GAP_MS) -> DataFrame:
     """Per sensor, arrival-time sessions split by more than 10 s of silence."""
     r = readings(spark, root).select("seq", "id", "arrival_ts", "vc")
-    s = gap_sessions(r, ["id"], "arrival_ts", "seq", gap_ms, _session_n_and_sum())
+    s = gap_sessions(r, ["id"], "arrival_ts", "seq", gap_ms, _mergeable_n_and_sum())
     return s.select("id", F.timestamp_micros("session_start_us").alias("session_start"),
                     F.timestamp_micros(F.col("session_last_us") + F.lit(gap_ms * 1000))
                     .alias("session_end"), "n", "vc_sum")
@@ -57,7 +57,7 @@ def session_windows_event_time(spark: SparkSession, root: str,
                                gap_ms: int = GAP_MS) -> DataFrame:
     """Per sensor, event-time sessions split by gaps of more than 10 s."""
     r = readings(spark, root).select("seq", "id", "ts", "vc")
-    s = gap_sessions(r, ["id"], "ts", "seq", gap_ms, _session_n_and_sum())
+    s = gap_sessions(r, ["id"], "ts", "seq", gap_ms, _mergeable_n_and_sum())
     return s.select("id", F.timestamp_micros("session_start_us").alias("session_start"),
                     F.timestamp_micros(F.col("session_last_us") + F.lit(gap_ms * 1000))
                     .alias("session_end"), "n", "vc_sum")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from sluice.operators.folds import batches_by_sum, fold_states
 from sluice.operators.frequent import most_frequent
 from sluice.operators.layout import grid_layout
-from sluice.operators.windows import sliding_maximum, window_samples
+from sluice.operators.windows import sliding_maximum, sliding_windows, window_samples
+from sluice.plans import windows
 
 
 def sensor_rows(seed, n=1500, low=-300, high=2000):
@@ -96,6 +97,26 @@ def test_sliding_maximum_equals_all_windows(spark):
     assert {(r.id, r.s): r.v for r in got} == expected and len(got) == len(expected)
 
 
+def test_sliding_sums_equal_all_windows_and_are_grouped_once(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice("ab"), rng.choice([rng.randint(-50, 50), rng.randint(300, 310)]), rng.choice([None, 1, 5])) for _ in range(120)]
+    df = spark.createDataFrame(rows, "id string, s long, v int").withColumn("t", F.timestamp_seconds("s"))
+    expected = defaultdict(list)
+    for sensor, s, v in rows:
+        for start in range(s // 2 * 2 - 8, s // 2 * 2 + 2, 2):
+            expected[sensor, start].append(v)
+    found = sliding_windows(df, ["id"], "t", 10, 2, {"n": ("count", F.lit(1)), "total": ("sum", F.col("v").cast("bigint"))})
+    got = {(r.id, r.s): (r.n, r.total) for r in found.select("id", F.unix_seconds("window_start").alias("s"), "n", "total").collect()}
+    assert got == {k: (len(v), sum(x for x in v if x) if any(v) else None) for k, v in expected.items()}
+    assert found.count() == len(expected)
+
+
+@pytest.mark.parametrize("job", [windows.window_sliding_counts])
+def test_windows_that_overlap_are_written_out_last(spark, data_dir, job):
+    plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Window")] and "Expand" not in plan
+
+
 def test_frequent_values_are_exact_with_tiny_tables(spark):
     rng = random.Random(7)
     words = [str(int(rng.paretovariate(0.6))) for _ in range(20_000)]
