@@ -141,36 +141,8 @@ def sliding_windows(df: DataFrame, keys: Sequence[str], time_col: str, size_s: i
 
 
 def sliding_maximum(df: DataFrame, keys: Sequence[str], time_col: str, value: str, size_s: int, slide_s: int) -> DataFrame:
-    """Largest ``value`` per key and window of ``size_s`` seconds, a new window every ``slide_s``.
-
-    Rows are first reduced to panes of one slide. Panes are cut into stretches as
-    long as a window, so a window is the end of one stretch and the beginning of
-    the next: a maximum from each side is enough, and nothing is copied into
-    all the windows it belongs to. ``size_s`` is a multiple of ``slide_s``. Windows
-    without rows are left out. Returns ``keys``, ``window_start``, ``window_end``
-    and ``value``.
-    """
-    keys, n = list(keys), size_s // slide_s
-    if size_s % slide_s:
-        raise ValueError("size_s must be a multiple of slide_s")
-    slide_us = F.lit(slide_s * 1_000_000)
-    at = F.unix_micros(F.col(time_col).cast("timestamp"))
-    panes = df.withColumn("_pane", F.call_function("div", at - F.pmod(at, slide_us), slide_us)).groupBy(
-        *keys, "_pane").agg(F.max(value).alias("_v"))
-    stretch = F.col("_pane") - F.pmod(F.col("_pane"), F.lit(n))
-    rows = panes.withColumn("_stretch", stretch)
-    up = Window.partitionBy(*keys, "_stretch").orderBy("_pane")
-    down = Window.partitionBy(*keys, "_stretch").orderBy(F.desc("_pane"))
-    seen = rows.select(
-        *keys, "_pane", F.max("_v").over(up).alias("_so_far"), F.max("_v").over(down).alias("_to_come"),
-        F.coalesce(F.lead("_pane").over(up), F.col("_stretch") + n).alias("_next"),
-        F.coalesce(F.lag("_pane").over(up), F.col("_stretch") - 1).alias("_last"))
-    ending = F.transform(F.sequence("_pane", F.col("_next") - 1), lambda p: F.struct((p - (n - 1)).alias("start"), F.col("_so_far").alias("v")))
-    starting = F.transform(F.sequence(F.col("_last") + 1, "_pane"), lambda p: F.struct(p.alias("start"), F.col("_to_come").alias("v")))
-    found = seen.select(*keys, F.inline(F.concat(ending, starting))).groupBy(*keys, "start").agg(F.max("v").alias(value))
-    start = F.col("start") * slide_us
-    return found.select(*keys, F.timestamp_micros(start).alias("window_start"),
-                        F.timestamp_micros(start + size_s * 1_000_000).alias("window_end"), value)
+    """Largest ``value`` per key and sliding window; see :func:`sliding_windows`."""
+    return sliding_windows(df, keys, time_col, size_s, slide_s, {value: ("max", F.col(value))})
 
 
 def window_samples(df: DataFrame, time_col: str, size: str, k: int, unique: str, seed: int = 0) -> DataFrame:

@@ -111,7 +111,7 @@ def test_sliding_sums_equal_all_windows_and_are_grouped_once(spark):
     assert found.count() == len(expected)
 
 
-@pytest.mark.parametrize("job", [windows.window_sliding_counts])
+@pytest.mark.parametrize("job", [windows.window_sliding_counts, windows.past_hour_peaks])
 def test_windows_that_overlap_are_written_out_last(spark, data_dir, job):
     plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[:plan.index("Window")] and "Expand" not in plan
