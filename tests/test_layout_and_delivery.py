@@ -31,9 +31,10 @@ def test_layouts_keep_rows_and_respect_partitions(spark, data_dir):
     assert rep.groupBy("seq").agg(F.countDistinct("partition").alias("k")).where("k != 3").count() == 0
 
 
-def test_copies_of_a_large_table_are_spread_over_tasks(spark, data_dir, monkeypatch):
-    folder = f"{data_dir}/sf0.001"
-    base = layout.readings(spark, folder).count()
+def test_copies_of_a_large_table_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    folder, base = str(tmp_path), 2000
+    spark.range(base).selectExpr("id AS seq", "'s1' AS id", "id AS ts", "1 AS vc", "0 AS feed", "timestamp_seconds(id) AS arrival_ts").write.parquet(
+        f"{folder}/readings.parquet")
     monkeypatch.setattr(layout, "ROWS_PER_SLICE", base // 4)
     rep = layout.layout_replicate(spark, folder, n=3)
     copies = rep.groupBy("partition").agg(F.countDistinct("seq").alias("n")).collect()
