@@ -112,8 +112,10 @@ def test_sliding_sums_equal_all_windows_and_are_grouped_once(spark):
 
 
 @pytest.mark.parametrize("job", [windows.window_sliding_counts, windows.past_hour_peaks])
-def test_windows_that_overlap_are_written_out_last(spark, data_dir, job):
-    plan = job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+def test_windows_that_overlap_are_written_out_last(spark, tmp_path, job):
+    spark.range(9).selectExpr("id AS seq", "'s1' AS id", "id AS ts", "1 AS vc", "0 AS feed", "timestamp_seconds(id) AS arrival_ts").write.parquet(
+        f"{tmp_path}/readings.parquet")
+    plan = job(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan[:plan.index("Window")] and "Expand" not in plan
 
 
