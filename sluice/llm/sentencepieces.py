@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import chain
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -162,38 +163,50 @@ class Codec:
         self.plain_bytes_of = self.bytes_of - [(len(SPACE.encode()) - 1) * n.count(SPACE) for n in names]
         #: Without pieces that run over a word's end, every word has the same pieces everywhere.
         self.by_word = not any(regex.search(f"[^{SPACE}]{SPACE}", n) for n in names)
-        self.recent: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        self.decimals = list(map(str, range(len(names))))
+        #: Words with their ids, as the bytes of 32-bit integers.
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def ids(self, normalized: str) -> list[int]:
-        """Piece ids of a text that is normalised already."""
+    def ids(self, normalized: list[str]) -> list[np.ndarray]:
+        """Piece ids of each text; the texts are normalised already.
+
+        Words that are not remembered go to the library in one call for all texts.
+        """
         if not self.by_word:
-            return self.pieces.encode(normalized)
-        words = _UNITS.findall(normalized)
+            return [np.array(i, np.int32) for i in self.pieces.encode(normalized, num_threads=1)]
+        words = list(map(words_of, normalized))
         if len(self.recent) > REMEMBERED_WORDS:
             self.older, self.recent = self.recent, {}
-        unseen = [w for w in set(words) if w not in self.recent]
+        unseen = set().union(*words).difference(self.recent)
         self.recent.update((w, self.older[w]) for w in unseen if w in self.older)
         if new := [w for w in unseen if w not in self.older]:
-            self.recent.update(zip(new, self.pieces.encode(new, num_threads=1)))
-        return list(chain.from_iterable(map(self.recent.__getitem__, words)))
+            found = self.pieces.encode(new, num_threads=1)
+            self.recent.update((w, array("i", i).tobytes()) for w, i in zip(new, found))
+        return [np.frombuffer(b"".join(map(self.recent.__getitem__, w)), np.int32) for w in words]
 
-    def encode(self, text: str | None) -> tuple[list[int], np.ndarray, np.ndarray]:
-        """Ids of a text, and the first and past-the-last byte of the text that each stands for.
+    def encode(self, texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Ids of each text, and the first and past-the-last byte of the text that each id stands for.
 
         Where normalisation replaced characters by others of another length, a
         piece that holds a part of the replacement stands for all of them.
         """
-        text = text or ""
-        if self.normalize.marks_spaces_only and SPACE not in text:
-            ids = self.ids(self.normalize.marked(text))
-            sizes = self.plain_bytes_of[np.array(ids, np.int32)]
-            ends = np.cumsum(sizes) - self.normalize.prefix
-            return ids, np.maximum(ends - sizes, 0).astype(np.int32), ends.astype(np.int32)
-        normalized, starts, stops = self.normalize(text)
-        ids = self.ids(normalized)
-        if not ids:
-            return ids, np.empty(0, np.int32), np.empty(0, np.int32)
+        texts = [t or "" for t in texts]
+        marks_only = [self.normalize.marks_spaces_only and SPACE not in t for t in texts]
+        forms = [(self.normalize.marked(t),) if m else self.normalize(t) for t, m in zip(texts, marks_only)]
+        for text, (normalized, *ranges), ids in zip(texts, forms, self.ids([f[0] for f in forms])):
+            if ranges:
+                yield ids, *self.spans(text, normalized, *ranges, ids)
+            else:
+                sizes = self.plain_bytes_of[ids]
+                ends = np.cumsum(sizes) - self.normalize.prefix
+                yield ids, np.maximum(ends - sizes, 0).astype(np.int32), ends.astype(np.int32)
+
+    def spans(self, text: str, normalized: str, starts: np.ndarray, stops: np.ndarray,
+              ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Byte spans of the text for the ids of its normalised form, whose characters stand for the given ranges."""
+        if not len(ids):
+            return np.empty(0, np.int32), np.empty(0, np.int32)
         own = np.concatenate([[0], np.cumsum(utf8_sizes(text))])
         sizes = utf8_sizes(normalized)
         char_of = np.repeat(np.arange(len(sizes)), sizes)  # of each normalised byte
@@ -202,13 +215,20 @@ class Codec:
         began = np.cumsum(sizes) - sizes
         moved = own[stops] - own[starts] != sizes
         a, b = char_of[first], char_of[last]
-        return (ids, np.where(moved[a], own[starts[a]], own[starts[a]] + first - began[a]).astype(np.int32),
+        return (np.where(moved[a], own[starts[a]], own[starts[a]] + first - began[a]).astype(np.int32),
                 np.where(moved[b], own[stops[b]], own[starts[b]] + last - began[b] + 1).astype(np.int32))
 
     def decode(self, ids: list[int]) -> str:
         return self.library.decode(ids)
 
 
+def words_of(normalized: str) -> list[str]:
+    """The words of a normalised text, each with the marks for the spaces before it."""
+    if " " in normalized or SPACE * 2 in normalized or normalized.endswith(SPACE):
+        return _UNITS.findall(normalized)
+    return normalized.replace(SPACE, " " + SPACE).split(" ")  # much faster; an empty word has no ids
+
+
 def utf8_sizes(text: str) -> np.ndarray:
     """Bytes that each character of a text takes in UTF-8."""
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -232,7 +252,7 @@ def encode_documents(docs: DataFrame, model_file: str, *, doc_id: str = "doc_id"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(model)
         for ids, texts in _runs(batches):
-            columns = zip(*map(codec.encode, texts))
+            columns = zip(*codec.encode(texts))
             yield pa.RecordBatch.from_arrays(
                 [ids, *(pa.array(list(c), pa.list_(pa.int32())) for c in columns)],
                 names=["doc_id", "ids", "starts", "ends"])
@@ -251,17 +271,17 @@ def round_trip_digests(docs: DataFrame, model_file: str, *, doc_id: str = "doc_i
     """
     model = _read(model_file)
 
-    def digests(codec: Codec, text: str | None) -> tuple[int, str, str, bool]:
-        ids, starts, ends = codec.encode(text)
+    def digests(codec: Codec, text: str | None, found: tuple[np.ndarray, ...]) -> tuple[int, str, str, bool]:
+        ids, starts, ends = found[0].tolist(), *found[1:]
         size = len((text or "").encode())
         covers = bool((starts[1:] <= ends[:-1]).all() and starts[0] == 0 and ends[-1] == size) if ids else size == 0
-        return (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
+        return (len(ids), hashlib.sha256(",".join(map(codec.decimals.__getitem__, ids)).encode()).hexdigest(),
                 hashlib.sha256(codec.decode(ids).encode()).hexdigest(), covers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(model)
         for ids, texts in _runs(batches):
-            n, of_ids, of_text, covers = zip(*(digests(codec, t) for t in texts))
+            n, of_ids, of_text, covers = zip(*map(digests, repeat(codec), texts, codec.encode(texts)))
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(n, pa.int64()), pa.array(of_ids), pa.array(of_text), pa.array(covers)],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "spans_cover"])

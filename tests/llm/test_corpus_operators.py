@@ -311,6 +311,23 @@ def test_sentencepiece_ids_equal_the_library_and_spans_cover_the_text(spark, tok
     assert sentencepieces.round_trip_digests(docs, model).filter("NOT spans_cover").count() == 0
 
 
+def test_new_words_of_many_texts_are_encoded_in_one_call(tokenizers, monkeypatch):
+    codec = sentencepieces.Codec(sentencepieces._read(sentencepieces.default_model()))
+    library, asked = codec.pieces, []
+
+    class Counted:
+        def encode(self, words, **options):
+            asked.append(words)
+            return library.encode(words, **options)
+
+    monkeypatch.setattr(codec, "pieces", Counted())
+    monkeypatch.setattr(sentencepieces, "REMEMBERED_WORDS", 3)
+    texts = ["one two  three", "two one", None, " two ", "three\none ▁ two"]
+    for _ in range(3):
+        assert [ids.tolist() for ids, *_ in codec.encode(texts)] == [codec.library.encode(t or "") for t in texts]
+    assert len(asked) == 1 and len(set(asked[0])) == len(asked[0])
+
+
 @pytest.mark.parametrize("rules", ["identity", "nmt_nfkc"])
 def test_normalisation_equals_the_library_and_keeps_the_alignment(rules):
     library = sentencepiece.SentencePieceNormalizer(rule_name=rules)
