@@ -34,4 +34,5 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Each link (node, other) with the smallest of the node and its neighbours."""
     low = links.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-    return links.join(low, "a").select(F.col("a").alias("node"), F.col("b").alias("other"), "low")
+    # Broadcast tables of all steps would add up in the driver.
+    return links.hint("merge").join(low, "a").select(F.col("a").alias("node"), F.col("b").alias("other"), "low")

@@ -143,7 +143,7 @@ def near_duplicate_groups(
     stay repeated. A null id is never the smallest unless its group has no other.
     """
     rows, classes, _ = _grouped(docs, doc_id, text, shingle_words, max_bits)
-    return rows.join(classes, "fp").select("doc_id", "fp", F.col("first.doc_id").alias("component_id"))
+    return rows.hint("merge").join(classes, "fp").select("doc_id", "fp", F.col("first.doc_id").alias("component_id"))
 
 
 def keep_one_of_each_group(
@@ -179,6 +179,8 @@ def _grouped(
     classes = rows.groupBy("fp").agg(
         F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "text")).alias("first"))
     roots = smallest_reachable(fingerprint_links(classes, max_bits)).withColumnsRenamed({"node": "fp"})
-    rooted = classes.join(roots, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    # All of these tables grow with the documents, so none is broadcast.
+    rooted = classes.hint("merge").join(roots, "fp", "left").select(
+        "fp", "first", F.coalesce("root", "fp").alias("root"))
     groups = rooted.groupBy("root").agg(F.min("first").alias("first"))
-    return rows, rooted.select("fp", "root").join(groups, "root"), groups
+    return rows, rooted.select("fp", "root").hint("merge").join(groups, "root"), groups

@@ -13,7 +13,8 @@ import sentencepiece
 import xxhash
 
 from sluice.llm import (
-    decontaminate, language, licenses, lines, packing, quality_rules, quality_score, sentencepieces, simhash, urls)
+    components, decontaminate, language, licenses, lines, packing, quality_rules, quality_score, sentencepieces,
+    simhash, urls)
 
 DOCS = "doc_id long, text string, lang string, source string, fp string, n_words string"
 ODD_TEXTS = [None, "", " ", "\n\n", "x", "a\tb\x0bc  d", "é ß ﬁ 🎉", "▁ ▁x ", "###", "12 34", "word " * 5000]
@@ -123,6 +124,14 @@ def test_bucket_keys_are_never_broadcast(spark):
     assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
 
 
+def test_near_duplicate_groups_are_put_together_without_broadcasts(spark):
+    docs = documents(spark, ["one text", "one text", "another text"])
+    links = spark.createDataFrame([(2, 1), (3, 2)], "a long, b long")
+    for table in (simhash.near_duplicate_groups(docs), components._to_smallest(links)):
+        assert table.collect()
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("radius, bucket_limit", [(4, 2048), (4, 8), (3, 8)])
 def test_links_join_the_same_groups_as_all_pairs(spark, radius, bucket_limit):
     rng = random.Random(4)
