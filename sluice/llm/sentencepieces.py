@@ -28,8 +28,8 @@ from sluice.llm.columns import slices_of
 SPACE = "▁"
 #: Words whose pieces a task remembers; as many that it used before them stay at hand.
 REMEMBERED_WORDS = 100_000
-#: Characters of text that are encoded and returned at once.
-RUN_CHARS = 2_000_000
+#: Characters of text that are encoded and returned at once. A worker keeps the memory that this takes, about 100 MB.
+RUN_CHARS = 500_000
 
 #: Fields of the model file and of its normaliser settings.
 PIECES, NORMALIZER = 1, 3
@@ -292,11 +292,11 @@ def round_trip_digests(docs: DataFrame, model_file: str, *, doc_id: str = "doc_i
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str | None]]]:
-    """Ids and texts in runs of a bounded number of characters."""
+    """Ids and texts in runs of a bounded number of characters; only one run's texts are held as strings."""
     for batch in batches:
-        texts = batch.column(1).to_pylist()
-        for run in slices_of([len(t or "") for t in texts], RUN_CHARS):
-            yield batch.column(0).slice(run.start, run.stop - run.start), texts[run]
+        for run in slices_of([len(t.as_py() or "") for t in batch.column(1)], RUN_CHARS):
+            part = batch.slice(run.start, run.stop - run.start)
+            yield part.column(0), part.column(1).to_pylist()
 
 
 def _read(model_file: str) -> bytes:

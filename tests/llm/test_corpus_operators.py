@@ -8,6 +8,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -337,6 +338,23 @@ def test_new_words_of_many_texts_are_encoded_in_one_call(tokenizers, monkeypatch
     assert len(asked) == 1 and len(set(asked[0])) == len(asked[0])
 
 
+def test_encoding_a_large_batch_holds_only_a_part_of_it_as_strings(tokenizers):
+    codec = sentencepieces.Codec(sentencepieces._read(sentencepieces.default_model()))
+    texts = ["some plain words " * 600] * 800
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    seen = []
+    tracemalloc.start()
+    try:
+        for ids, part in sentencepieces._runs(iter([batch])):
+            assert sum(1 for _ in codec.encode(part)) == len(ids)
+            seen += ids.to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert seen == list(range(len(texts)))
+    assert peak < 20e6
+
+
 @pytest.mark.parametrize("rules", ["identity", "nmt_nfkc"])
 def test_normalisation_equals_the_library_and_keeps_the_alignment(rules):
     library = sentencepiece.SentencePieceNormalizer(rule_name=rules)
