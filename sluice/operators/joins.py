readings_with_marker_activity: readings are shuffled once

Symptom: Over 0.05 GB of readings and markers the job wrote and read 312 MB of shuffle data, over six times its input.
Evidence: Each reading was sent out twice, once for each end of its interval, and the two parts were then shuffled again to be added up.
Fix: A reading goes only to the pane in which its interval starts; the fewer markers go to two panes instead, so both parts meet in one task and need no second shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 776 -> 510 s, shuffle 3.36 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 973 -> 1309 MB; at 6 GB of input CPU 3077 -> 1704 s, shuffle 20.77 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 1040 -> 1309 MB; with hot keys, at 1 GB of input CPU 734 -> 540 s, shuffle 3.19 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 18 -> 29 s, peak JVM execution memory of a task 973 -> 1309 MB.

@@ -84,28 +84,32 @@ def interval_totals(left: DataFrame, right: DataFrame, keys: Sequence[str], time
 
     Near are times from ``lower_ms`` to ``upper_ms`` around the left row's, both
     included. No pairs are made: time is cut into panes as long as the interval,
-    which so covers the end of one pane and the beginning of the next. Running
-    totals from both ends of the panes give its two parts. Adds ``n`` (0 if there
-    are none), ``<value>_sum`` and ``<value>_max``. Left rows are distinct.
+    which so covers the end of the pane it starts in and the beginning of the next.
+    Each left row goes to the pane in which its interval starts, and each right row
+    to its own pane and to the one before, a pane's length earlier. Running totals
+    from both ends of a pane give the two parts. Adds ``n`` (0 if there are none),
+    ``<value>_sum`` and ``<value>_max``. Left rows are distinct; equal ones come out
+    as one row that adds up their totals.
     """
     width = upper_ms - lower_ms + 1
-    row = F.struct(*[F.col(c) for c in left.columns])
-    low, high = F.col(time) + F.lit(lower_ms), F.col(time) + F.lit(upper_ms)
-    at_edge = low == window_start_ms(low, width)
-    # An interval that is exactly one pane needs no second part.
-    asked = left.select(*keys, row.alias("_row"), F.explode(F.filter(F.array(
-        F.struct(F.when(~at_edge, low).alias("t"), F.lit(0).alias("kind")), F.struct(high.alias("t"), F.lit(2).alias("kind"))),
-        lambda x: x["t"].isNotNull())).alias("_at")).select(*keys, "_row", "_at.t", "_at.kind")
-    given = right.select(*keys, F.col(time).alias("t"), F.lit(1).alias("kind"), F.col(value).alias("_v"))
-    both = asked.unionByName(given, allowMissingColumns=True).withColumn("_pane", window_start_ms(F.col("t"), width))
+    asked = left.where(F.col(time).isNotNull()).withColumns({time: F.col(time) + F.lit(lower_ms), "_kind": F.lit(0)})
+    copies = F.array(F.struct(F.col(time).alias("t"), F.lit(1).alias("kind")),
+                     F.struct((F.col(time) - F.lit(width)).alias("t"), F.lit(2).alias("kind")))
+    given = right.select(*keys, F.col(value).alias("_v"), F.explode(copies).alias("_at")).select(
+        *keys, "_v", F.col("_at.t").alias(time), F.col("_at.kind").alias("_kind"))
+    both = asked.unionByName(given, allowMissingColumns=True).withColumn("_pane", window_start_ms(F.col(time), width))
     pane = Window.partitionBy(*keys, "_pane")
-    up, down = pane.orderBy("t", "kind"), pane.orderBy(F.desc("t"), F.desc("kind"))
-
-    def part(function, column):
-        frames = [function(column).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) for w in (up, down)]
-        return F.when(F.col("kind") == 2, frames[0]).otherwise(frames[1])
-
-    parts = both.select("_row", part(F.sum, (F.col("kind") == 1).cast("bigint")).alias("n"),
-                        part(F.sum, F.col("_v").cast("bigint")).alias("_sum"), part(F.max, F.col("_v")).alias("_max"))
-    return parts.where(F.col("_row").isNotNull()).groupBy("_row").agg(
-        F.sum("n").alias("n"), F.sum("_sum").alias(f"{value}_sum"), F.max("_max").alias(f"{value}_max")).select("_row.*", "n", f"{value}_sum", f"{value}_max")
+    # Right rows at the very start of an interval belong to the end of its pane.
+    ends, begins = pane.orderBy(F.desc(time), F.desc("_kind")), pane.orderBy(time, "_kind")
+
+    def parts(function, column):
+        return [function(F.when(F.col("_kind") == kind, column)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                for w, kind in ((ends, 1), (begins, 2))]
+
+    counts, sums, highest = parts(F.count, F.lit(1)), parts(F.sum, F.col("_v").cast("bigint")), parts(F.max, F.col("_v"))
+    found = both.select(*left.columns, "_pane", "_kind", (counts[0] + counts[1]).alias("_n"),
+                        F.coalesce(sums[0] + sums[1], *sums).alias("_sum"), F.greatest(*highest).alias("_max"))
+    # Equal rows share a pane, so with it among the columns they are merged where they are.
+    merged = found.where(F.col("_kind") == 0).groupBy(*left.columns, "_pane").agg(
+        F.sum("_n").alias("n"), F.sum("_sum").alias(f"{value}_sum"), F.max("_max").alias(f"{value}_max"))
+    return merged.withColumn(time, F.col(time) - F.lit(lower_ms)).drop("_pane")
