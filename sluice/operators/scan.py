sensor_alarms: readings are shuffled and folded once

Symptom: Over 0.04 GB of readings the job wrote 187 MB and read 305 MB of shuffle data, about five and eight times its input.
Evidence: Readings were shuffled to drop copies, shuffled again to be folded by sensor and block, and then, each with its table of states, a third time to be joined to their block's start; the Python fold ran over all of them twice.
Fix: Copies are dropped in the task that folds their block, rows that cannot turn an alarm on or off from any state leave before the join, and the summaries of the blocks are read from the same shuffle as the rows that stay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 900 -> 524 s, shuffle 2.00 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 738 -> 470 MB; at 6 GB of input CPU 3510 -> 1740 s, shuffle 13.00 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 17 -> 33 s, peak JVM execution memory of a task 915 -> 839 MB; with hot keys, at 1 GB of input CPU 856 -> 562 s, shuffle 1.99 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 772 -> 503 MB.

@@ -99,6 +99,11 @@ def _with_block(df: DataFrame, order: Sequence[str | Column],
     return df.withColumn(BLOCK, F.floor((x - F.lit(lo)) / F.lit(width)).cast("bigint"))
 
 
+def with_blocks(df: DataFrame, on: str, blocks: tuple[int, int]) -> DataFrame:
+    """Add the block of every row, for work that has to bring a block's rows together before a scan or fold."""
+    return _with_block(df, [on], None, blocks)
+
+
 _WINDOW_FN = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _MERGE_FN = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.eventtime import window_bounds, with_tumbling_window
 from sluice.operators.folds import fold_states
-from sluice.operators.scan import block_plan, neighbor, prefix_scan
+from sluice.operators.scan import BLOCK, block_plan, neighbor, prefix_scan, with_blocks
 from sluice.plans.common import readings, streamed_lines
 from sluice.plans.lateness import PARSED_LINES_SQL, WINDOW_MS
 from sluice.session import new_run_dir
@@ -53,10 +53,10 @@ def sensor_alarms(spark: SparkSession, root: str, limit: int = HIGH_LEVEL) -> Da
     """
     measured = readings(spark, root).where(F.col("vc").isNotNull())
     blocks = block_plan(measured, "ts")
-    once = measured.groupBy("id", "ts", "vc").agg(F.min("seq").alias("seq"))
+    # Copies have one time and so one block: they are dropped in the task that folds it.
+    once = with_blocks(measured, "ts", blocks).repartition("id", BLOCK).groupBy("id", BLOCK, "ts", "vc").agg(F.min("seq").alias("seq"))
     step = F.when(F.col("vc") > limit, F.lit(AFTER_HIGH)).otherwise(F.lit(AFTER_LOW))
-    seen = fold_states(once, ["id"], ["ts", "seq"], step, blocks=blocks)
-    turns = seen.where((F.col("state_before") >= ON) != (F.col("state_after") >= ON))
+    turns = fold_states(once, ["id"], ["ts", "seq"], step, where=lambda before, after: (before >= ON) != (after >= ON))
     # An alarm's end is the sensor's next turn.
     spans = neighbor(turns, ["id"], ["ts", "seq"], ["seq", "ts"], blocks=blocks)
     return spans.where(F.col("state_after") >= ON).select(

@@ -13,7 +13,7 @@ from sluice.operators.folds import batches_by_sum, fold_states
 from sluice.operators.frequent import most_frequent
 from sluice.operators.layout import grid_layout
 from sluice.operators.windows import sliding_maximum, sliding_windows, window_samples
-from sluice.plans import windows
+from sluice.plans import levels, windows
 
 
 def sensor_rows(seed, n=1500, low=-300, high=2000):
@@ -47,6 +47,49 @@ def test_state_machine_equals_a_loop(spark, blocks):
     assert got == expected
 
 
+def test_a_condition_on_states_leaves_the_other_rows_out(spark):
+    df = spark.createDataFrame(sensor_rows(6), "seq long, id string, vc int")
+    step = F.when(F.col("vc") > 900, F.array(F.lit(1), F.lit(1))).otherwise(F.array(F.lit(0), F.lit(0)))
+    every = fold_states(df, ["id"], ["seq"], step, blocks=(0, 90))
+    some = fold_states(df, ["id"], ["seq"], step, blocks=(0, 90), where=lambda before, after: before < after)
+    wanted = [tuple(r) for r in every.where("state_before < state_after").collect()]
+    assert wanted and sorted(map(tuple, some.collect())) == sorted(wanted)
+
+
+def alarms(readings, limit):
+    """The alarms as a loop over each sensor's readings finds them."""
+    first = {}
+    for seq, sensor, ts, vc in readings:
+        if None not in (sensor, ts, vc):
+            first[sensor, ts, vc] = min(seq, first.get((sensor, ts, vc), seq))
+    found = []
+    for sensor in {key[0] for key in first}:
+        on, row = None, 0
+        for ts, seq, high in sorted((ts, seq, vc > limit) for (i, ts, vc), seq in first.items() if i == sensor):
+            row = row + 1 if high == (on is None) else 0
+            if on is None and row == 3:
+                on, row = (seq, ts), 0
+            elif on and row == 2:
+                found.append((sensor, *on, seq, ts))
+                on, row = None, 0
+        if on:
+            found.append((sensor, *on, None, None))
+    return found
+
+
+def test_alarms_equal_a_loop_and_fold_all_readings_once(spark, tmp_path):
+    rng = random.Random(7)
+    readings = [(i, rng.choice(["s1"] * 8 + ["s2", "", None]), rng.choice([None, *range(900)]), rng.choice([None, 1, 2, 3, 4])) for i in range(3000)]
+    # Some readings are sent again under a new number, and some rows come twice.
+    readings += [(3000 + i, *rng.choice(readings)[1:]) for i in range(300)] + readings[:100]
+    spark.createDataFrame(readings, "seq long, id string, ts long, vc int").write.parquet(f"{tmp_path}/readings.parquet")
+    found = levels.sensor_alarms(spark, str(tmp_path), limit=2)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(alarms(readings, 2), key=str)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    # One pass over the readings and one over the summaries of the blocks; the rest is reused.
+    assert plan.count("MapInArrow") == 2
+
+
 @pytest.mark.parametrize("seed, low, high, limit", [(2, -300, 2000, 3000), (3, -2000, 2100, 5000), (4, 0, 10, 1), (5, -10, 0, 50)])
 def test_batches_equal_a_loop(spark, seed, low, high, limit):
     rows = sensor_rows(seed, low=low, high=high)
