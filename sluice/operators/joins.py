unanswered_readings: readings and markers are shuffled once

Symptom: Over 0.05 GB of readings and markers the job wrote and read 179 MB of shuffle data, more than three times its input.
Evidence: Both tables were shuffled to drop copies, once to size the blocks of the search and once more for the search, which then shuffled all rows again.
Fix: Blocks are sized on the stored times, copies take part in the one shuffle of the search, and equal timers are told apart afterwards in the task that holds their block.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 759 -> 457 s, shuffle 1.92 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.48 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 671 -> 575 MB; at 6 GB of input CPU 3606 -> 1472 s, shuffle 13.36 -> 2.60 GB, spill 0.00 -> 0.94 GB, read 3.20 -> 2.86 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 1074 -> 1149 MB; with hot keys, at 1 GB of input CPU 842 -> 451 s, shuffle 1.92 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.47 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 671 -> 575 MB.

@@ -62,18 +62,19 @@ def interval_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_m
 
 
 def last_before_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, order: str,
-                     cols: Sequence[str], prefix: str) -> DataFrame:
+                     cols: Sequence[str], prefix: str, *, blocks: tuple[int, int] | None = None) -> DataFrame:
     """Every left row with the newest right row of its key at or before its ``time``.
 
     Among right rows of one time the one with the highest ``order`` counts. Both
     sides have ``keys``, ``time`` and ``order``. Adds ``<prefix><col>`` for each
     of ``cols``, null where no right row is old enough. Both sides are scanned
-    as one sequence, so old matches cost no more than new ones.
+    as one sequence, so old matches cost no more than new ones. ``blocks`` are
+    those of ``time`` on both sides, if they are known.
     """
     found = F.struct(time, order, *[F.col(c) for c in cols if c not in (time, order)])
     both = left.withColumn("_side", F.lit(1)).unionByName(
         right.select(*keys, time, order, F.lit(0).alias("_side"), found.alias("_r")), allowMissingColumns=True)
-    scanned = prefix_scan(both, keys, [time, "_side", order], {"_last": ("max", F.col("_r"))})
+    scanned = prefix_scan(both, keys, [time, "_side", order], {"_last": ("max", F.col("_r"))}, blocks=blocks)
     return scanned.where(F.col("_side") == 1).select(
         *left.columns, *[F.col("_last")[c].alias(f"{prefix}{c}") for c in cols])
 

@@ -18,12 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.operators.eventtime import with_watermark_columns
 from sluice.operators.joins import last_before_join
-from sluice.operators.scan import block_plan, blocks_for_range, bulk_range, neighbor, prefix_scan
+from sluice.operators.scan import BLOCK, block_plan, blocks_for_range, bulk_range, neighbor, prefix_scan, with_blocks
 
 
 def event_time_timer_firings(df: DataFrame, *, key: str, order: str, event_ms: str,
@@ -109,7 +109,11 @@ def unanswered_timers(df: DataFrame, answers: DataFrame, keys: Sequence[str], ti
     ``keys``, ``time_ms`` and ``timer_ms``.
     """
     # Seen from the end, the next answer is the last one before the row.
-    ahead = [side.select(*keys, (-F.col(time_ms)).alias("_back"), F.lit(0).alias("_one")).distinct() for side in (df, answers)]
-    met = last_before_join(*ahead, keys, "_back", "_one", ["_back"], "_next")
+    rows, given = [side.select(*keys, (-F.col(time_ms)).alias("_back"), F.lit(0).alias("_one")) for side in (df, answers)]
+    blocks = block_plan(rows.select("_back").union(given.select("_back")), "_back")
+    met = last_before_join(with_blocks(rows, "_back", blocks), given, keys, "_back", "_one", ["_back"], "_next", blocks=blocks)
     missing = F.col("_next_back").isNull() | (F.col("_back") - F.col("_next_back") >= timeout_ms)
-    return met.where(missing).select(*keys, (-F.col("_back")).alias(time_ms), (-F.col("_back") + timeout_ms).alias("timer_ms"))
+    # Equal timers find the same answer and have one block: with it among the columns they are told apart where they are.
+    copy = F.row_number().over(Window.partitionBy(*keys, BLOCK, "_back").orderBy("_one"))
+    fired = met.where(missing).select(*keys, "_back", copy.alias("_copy")).where(F.col("_copy") == 1)
+    return fired.select(*keys, (-F.col("_back")).alias(time_ms), (-F.col("_back") + timeout_ms).alias("timer_ms"))

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from sluice.operators.joins import interval_totals
+from sluice.operators.timers import unanswered_timers
 from tests.conftest import rows
 
 
@@ -41,3 +42,18 @@ def test_interval_totals_shuffle_rows_once(spark):
     _, _, left, right = sides(spark)
     plan = interval_totals(left, right, ["id"], "ts", "payload", -5, 5)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_unanswered_timers_equal_a_loop(spark):
+    readings, markers, left, right = sides(spark, seed=2)
+    expected = {(i, ts, None if ts is None else ts + 3) for _, i, ts in readings if i is not None
+                and not any(i == sensor and None not in (t, ts) and ts <= t < ts + 3 for sensor, t, _ in markers)}
+    got = unanswered_timers(left.where("id IS NOT NULL"), right, ["id"], "ts", 3)
+    assert rows(got) == sorted(expected, key=lambda r: tuple((v is not None, v) for v in r))
+
+
+def test_unanswered_timers_shuffle_rows_once(spark):
+    _, _, left, right = sides(spark)
+    plan = unanswered_timers(left, right, ["id"], "ts", 3)._jdf.queryExecution().executedPlan().toString()
+    # One for the rows of both sides together, three for the summaries of their blocks.
+    assert plan.count("Exchange") == 4
