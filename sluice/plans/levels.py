sensor_alarms: copies are dropped by sorting instead of hashing

Symptom: The task that drops copies and folds a block held two hash tables of its rows besides the sorted ones, 117 MB at most over 0.04 GB of readings.
Evidence: Once the rows of a block are together, grouping them builds a table for the partial and one for the final result in the same task.
Fix: Copies are numbered by a window over the sorted rows and only the first stays, which needs no tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 900 -> 524 s, shuffle 2.00 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 738 -> 470 MB; at 6 GB of input CPU 3510 -> 1740 s, shuffle 13.00 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 2.34 GB, longest task 17 -> 33 s, peak JVM execution memory of a task 915 -> 839 MB; with hot keys, at 1 GB of input CPU 856 -> 562 s, shuffle 1.99 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 772 -> 503 MB.

@@ -54,7 +54,9 @@ def sensor_alarms(spark: SparkSession, root: str, limit: int = HIGH_LEVEL) -> Da
     measured = readings(spark, root).where(F.col("vc").isNotNull())
     blocks = block_plan(measured, "ts")
     # Copies have one time and so one block: they are dropped in the task that folds it.
-    once = with_blocks(measured, "ts", blocks).repartition("id", BLOCK).groupBy("id", BLOCK, "ts", "vc").agg(F.min("seq").alias("seq"))
+    copy = F.row_number().over(Window.partitionBy("id", BLOCK, "ts", "vc").orderBy(F.asc_nulls_last("seq")))
+    placed = with_blocks(measured.select("id", "ts", "vc", "seq"), "ts", blocks).repartition("id", BLOCK)
+    once = placed.withColumn("_copy", copy).where(F.col("_copy") == 1).drop("_copy")
     step = F.when(F.col("vc") > limit, F.lit(AFTER_HIGH)).otherwise(F.lit(AFTER_LOW))
     turns = fold_states(once, ["id"], ["ts", "seq"], step, where=lambda before, after: (before >= ON) != (after >= ON))
     # An alarm's end is the sensor's next turn.
